@@ -221,3 +221,77 @@ def status_transitions(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFram
 
 
 DEDUP_COLUMNS = ["feed", "object_key", "snapshot_ts", *CALL_FIELDS]
+
+
+def snapshot_rejects(manifest: DataFrame, entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Broken documents and entries without a full key, each with a reason."""
+    broken = manifest.where(F.col("state") == "broken").select(
+        "object_key",
+        "snapshot_ts",
+        F.lit(None).cast("int").alias("pos"),
+        F.lit("broken_document").alias("reason"),
+        F.lit(None).cast("string").alias("entry_json"),
+    )
+    unkeyed = null_key_entries(entries, spec).select(
+        "object_key",
+        "snapshot_ts",
+        "pos",
+        F.lit("null_key").alias("reason"),
+        F.to_json(F.struct(*spec.fields), {"ignoreNullFields": "false"}).alias("entry_json"),
+    )
+    return broken.unionByName(unkeyed)
+
+
+def snapshot_gaps(manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Consecutive valid snapshots further apart than the poll interval plus a margin.
+
+    ``broken_between`` counts the feed's broken documents fetched strictly
+    between the two. Counting uses running sums over the light manifest rows of
+    one feed ordered by fetch time.
+    """
+    limit = spec.poll_seconds + spec.gap_margin_seconds
+    micros = F.unix_micros(F.col("snapshot_ts"))
+    broken = (F.col("state") == "broken").cast("long")
+    by_time = Window.partitionBy("feed").orderBy(micros)
+    counted = manifest.select(
+        "*",
+        F.coalesce(F.sum(broken).over(by_time.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lt"),
+        F.sum(broken).over(by_time.rangeBetween(Window.unboundedPreceding, 0)).alias("_le"),
+    ).where(F.col("state") == "valid")
+    by_seq = Window.partitionBy("feed").orderBy("snapshot_seq")
+    paired = counted.select("*", F.lag("_le").over(by_seq).alias("_prev_le"))
+    gap_micros = F.unix_micros(F.col("snapshot_ts")) - F.unix_micros(F.col("prev_snapshot_ts"))
+    return paired.where(F.col("prev_snapshot_ts").isNotNull() & (gap_micros > F.lit(limit * 1_000_000))).select(
+        "feed",
+        "snapshot_seq",
+        "prev_snapshot_ts",
+        "snapshot_ts",
+        F.floor(gap_micros / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
+        (F.col("_lt") - F.col("_prev_le")).cast("long").alias("broken_between"),
+    )
+
+
+def change_counts(manifest: DataFrame, diff: DataFrame, dedup: DataFrame, cache: DataFrame,
+                  spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Adds, updates, deletes and uncached addresses per valid snapshot, zeros included."""
+    snaps = manifest.where(F.col("state") == "valid").select("feed", "snapshot_seq", "snapshot_ts")
+
+    def n(kind: str) -> Column:
+        return F.count(F.when(F.col("change_type") == kind, True)).alias(kind + "s")
+
+    changes = diff.groupBy("feed", "snapshot_seq").agg(n("add"), n("update"), n("delete"))
+    addr = address_columns(F.col("block"), F.col("location"), spec.city, spec.state)["address_id"]
+    seen = dedup.select("feed", "snapshot_seq", addr.alias("address_id")).where(F.col("address_id").isNotNull())
+    uncached = (
+        seen.distinct()
+        .join(cache.select("address_id"), "address_id", "left_anti")
+        .groupBy("feed", "snapshot_seq")
+        .agg(F.count("*").alias("new_addresses"))
+    )
+    out = snaps.join(changes, ["feed", "snapshot_seq"], "left").join(uncached, ["feed", "snapshot_seq"], "left")
+    return out.select(
+        "feed",
+        "snapshot_seq",
+        "snapshot_ts",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["adds", "updates", "deletes", "new_addresses"]],
+    )

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from ..operators import addresses as addr_ops
 from ..operators import diff as diff_ops
 from ..schemas import CALL_FIELDS, DIFF_COLUMNS
-from ..session import use_utc
+from ..session import job_dir, use_utc
+from ..sinks.archive import apply_retention, archive_by_minute, read_archive, write_archive
+from ..sinks.tables import append_new
 from ..sources import snapshots as snap
+from ..sources.snapshots import feed_of, local_label_of
 from ..sources.tables import read_table
 from ..spec import CALL_FEED, FeedSpec
+from .history import REPORT_AS_OF
 
 
 class FeedFrames:
@@ -131,3 +135,90 @@ def snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return diff_ops.status_transitions(FeedFrames.load(spark, root).dedup)
+
+
+def snapshot_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write unreadable documents and unkeyed entries to the rejects table."""
+    out = out or job_dir(spark, "snapshot_rejects")
+    f = FeedFrames.load(spark, root)
+    diff_ops.snapshot_rejects(f.manifest, f.entries).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return diff_ops.snapshot_gaps(FeedFrames.load(spark, root).manifest)
+
+
+def change_counts(spark: SparkSession, root: str) -> DataFrame:
+    f = FeedFrames.load(spark, root)
+    return diff_ops.change_counts(f.manifest, f.diff, f.dedup, read_table(spark, root, "address_cache"))
+
+
+def run_change_log(frames: FeedFrames, changes_path: str, rejects_path: str) -> None:
+    """The feed's main job: diff valid snapshots, append new changes, quarantine rejects.
+
+    Appends only changes whose ``(feed, call_id, update_date, change_type)`` is
+    not already in the change table, so rerunning over the same archive adds no
+    rows. Broken documents never take part, so they delete nothing.
+    """
+    spark = frames.raw.sparkSession
+    changes = diff_ops.change_log(frames.diff, frames.spec)
+    append_new(spark, changes, changes_path, ["feed", "call_id", "update_date", "change_type"])
+    rejects = diff_ops.snapshot_rejects(frames.manifest, frames.entries, frames.spec)
+    append_new(spark, rejects, rejects_path, ["object_key", "snapshot_ts", "pos", "reason"])
+
+
+def snapshot_change_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_dir(spark, "snapshot_change_log")
+    run_change_log(FeedFrames.load(spark, root), f"{folder}/changes", f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/changes")
+
+
+def snapshot_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archive every fetch under its feed and UTC minute, partitioned by UTC day."""
+    use_utc(spark)
+    out = out or job_dir(spark, "snapshot_archive")
+    write_archive(archive_by_minute(read_table(spark, root, "feed_snapshots")), out)
+    return read_archive(spark, out).select(
+        "feed", "minute_utc", "local_label", "archive_day", "fetched_at", "payload"
+    )
+
+
+def snapshot_retention(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 3,
+                       folder: str | None = None) -> DataFrame:
+    """Keep the archive's last ``days`` days before ``as_of``; expired days are removed.
+
+    Distinct fetches are archived by fetch day, then the archive is rewritten
+    with only the rows inside the window.
+    """
+    use_utc(spark)
+    folder = folder or job_dir(spark, "snapshot_retention")
+    fetches = read_table(spark, root, "feed_snapshots").select("object_key", "fetched_at", "payload").distinct()
+    by_day = fetches.select(
+        feed_of(F.col("object_key")).alias("feed"),
+        "object_key",
+        local_label_of(F.col("object_key")).alias("local_label"),
+        F.date_trunc("minute", "fetched_at").alias("minute_utc"),
+        "fetched_at",
+        "payload",
+        F.to_date("fetched_at").alias("archive_day"),
+    )
+    write_archive(by_day, f"{folder}/archive")
+    kept = apply_retention(spark, f"{folder}/archive", as_of, days, f"{folder}/staging")
+    return kept.select("object_key", "fetched_at", "payload")
+
+
+def change_log_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Stamped changes of a feed given as snapshot rows plus a manifest of snapshots."""
+    entries = snap.entries_from_rows(rows, manifest)
+    return diff_ops.change_log(diff_ops.snapshot_diff(diff_ops.dedup_entries(entries, spec), spec), spec)
+
+
+def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Current active calls of a feed given as snapshot rows: diff, stamp, then report."""
+    from ..operators.history import current_active_calls
+
+    changes = change_log_from_rows(rows, manifest, spec).drop("feed")
+    return current_active_calls(changes).select(
+        "call_id", "update_date", "change_type", "incident_number", "unit_number", "status", "address_id", "r"
+    )

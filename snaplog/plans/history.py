@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.clock import epoch_of
 from ..operators import history as ops
-from ..session import use_utc
+from ..session import job_dir, use_utc
 from ..sources.tables import read_table
 
 # Instant at which the live views and expiry reports are evaluated (UTC).
@@ -24,6 +24,15 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "change_history")
 
 
+def ttl_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out: str | None = None) -> DataFrame:
+    """Drop expired change rows and write the survivors back as the live change table."""
+    out = out or job_dir(spark, "ttl_expiry")
+    ops.ttl_expiry(_changes(spark, root), epoch_of(as_of)).write.mode("overwrite").parquet(out)
+    live = spark.read.parquet(out)
+    return live.select("call_id", "update_date", "change_type", "expires_on", "incident_number", "unit_number",
+                       "status")
+
+
 def current_active_calls(spark: SparkSession, root: str) -> DataFrame:
     return ops.current_active_calls(_changes(spark, root))
 

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from ..operators import diff as diff_ops
 from ..operators import staging as ops
-from ..session import use_utc
-from ..sources.tables import read_table
+from ..schemas import CHANGE_SCHEMA, LATEST_COLUMNS, LATEST_SCHEMA, STAGE_SCHEMA
+from ..session import job_dir, use_utc
+from ..sinks import latest_table as latest
+from ..sources.catalog import register_external
+from ..sources.tables import read_table, table_path
 
 # Day whose merge window (that day and the one before) the packaged reports use.
 RUN_DATE = "2024-11-04"
@@ -85,3 +90,91 @@ def duplicate_latest_keys(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+
+
+def stage_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Set aside staged rows the latest-version job cannot use, in their own table."""
+    out = out or job_dir(spark, "stage_quarantine")
+    ops.stage_quarantine(_stage(spark, root)).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def coalesce_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert all staged latest versions into the existing table, column by column."""
+    old = latest.one_per_key(read_table(spark, root, "latest_calls"))
+    new = latest.one_per_key(ops.latest_version(ops.stage_clean(_stage(spark, root))))
+    return latest.coalesce_merge(old, new)
+
+
+def _run_database(spark: SparkSession, folder: str) -> str:
+    """A database of this run's own, so its table names cannot meet another run's."""
+    name = "snaplog_" + uuid.uuid4().hex[:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{folder}/warehouse'")
+    return name
+
+
+def _existing_latest_table(spark: SparkSession, root: str, folder: str) -> str:
+    """The latest-version table as earlier runs left it, registered by name."""
+    location = f"{folder}/transformed"
+    latest.write_partitioned(read_table(spark, root, "latest_calls"), location)
+    name = f"{_run_database(spark, folder)}.transformed"
+    latest.register_latest_table(spark, name, location)
+    return name
+
+
+def stage_incremental_merge(spark: SparkSession, root: str, run_date: str = RUN_DATE, full_refresh: bool = False,
+                            folder: str | None = None) -> DataFrame:
+    """The latest-version job: merge recent staged versions, or rebuild with ``full_refresh``.
+
+    Incremental runs take staged latest versions from the day before
+    ``run_date`` on and rewrite only the partitions they touch; a full refresh
+    overwrites the whole table. Returns the table as it is afterwards.
+    """
+    folder = folder or job_dir(spark, "stage_incremental_merge")
+    name = _existing_latest_table(spark, root, folder)
+    versions = ops.latest_version(ops.stage_clean(_stage(spark, root)))
+    if full_refresh:
+        latest.full_refresh(spark, name, versions)
+    else:
+        recent = ops.recent_updates(versions, run_date)
+        latest.incremental_merge(spark, name, recent, f"{folder}/staging/{uuid.uuid4().hex}")
+    return spark.table(name).select(*LATEST_COLUMNS)
+
+
+def stage_full_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return stage_incremental_merge(spark, root, full_refresh=True,
+                                   folder=folder or job_dir(spark, "stage_full_refresh"))
+
+
+def partition_scan(spark: SparkSession, root: str, run_date: str = RUN_DATE, folder: str | None = None) -> DataFrame:
+    """Rows of the run date's and the previous day's partitions, partition column kept.
+
+    Reads the partitioned table by predicate, so only those partitions are
+    listed and scanned and a missing one is simply empty.
+    """
+    folder = folder or job_dir(spark, "partition_scan")
+    name = _existing_latest_table(spark, root, folder)
+    day = F.to_date(F.lit(run_date))
+    rows = spark.table(name).where(F.col("partition_key").between(F.date_sub(day, 1), day))
+    return rows.select("incident_number", "unit_number", "status", "download_datetime", "partition_key")
+
+
+def external_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Register stage, change_history and transformed by name (if absent) and count through the names."""
+    folder = folder or job_dir(spark, "external_tables")
+    db = _run_database(spark, folder)
+    location = f"{folder}/transformed"
+    latest.write_partitioned(read_table(spark, root, "latest_calls"), location)
+    specs = [
+        ("stage", table_path(root, "stage_rows"), STAGE_SCHEMA, []),
+        ("change_history", table_path(root, "change_history"), CHANGE_SCHEMA, []),
+        ("transformed", location, LATEST_SCHEMA, ["partition_key"]),
+    ]
+    for _ in range(2):  # registering again must change nothing
+        for name, path, schema, parts in specs:
+            register_external(spark, f"{db}.{name}", schema, path, parts)
+    rows = []
+    for name, _, _, parts in specs:
+        cols = spark.catalog.listColumns(f"{db}.{name}")
+        rows.append((name, spark.table(f"{db}.{name}").count(), [c.name for c in cols if c.isPartition]))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, partition_columns array<string>")

@@ -76,9 +76,9 @@ def manifest_from_documents(docs: DataFrame) -> DataFrame:
         "snapshot_ts",
         "state",
         "n_calls",
-        F.when(is_valid, F.sum(is_valid.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))).alias(
-            "snapshot_seq"
-        ),
+        F.when(is_valid, F.sum(is_valid.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .cast("int")
+        .alias("snapshot_seq"),
         local_label_of(F.col("object_key")).alias("local_label"),
         F.when(is_valid, prev["object_key"]).alias("prev_object_key"),
         F.when(is_valid, prev["snapshot_ts"]).alias("prev_snapshot_ts"),
@@ -121,3 +121,33 @@ def snapshot_entries(docs: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 SCAN_COLUMNS = ["feed", "object_key", "snapshot_ts", "pos", *CALL_FIELDS]
+
+
+def entries_from_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Entries from a flat table of snapshot rows plus a manifest of snapshots.
+
+    For feeds whose snapshots arrive as rows (Parquet or JSON lines) rather than
+    one document each: ``rows`` holds ``feed, snapshot_seq`` and the call
+    fields; ``manifest`` lists every valid snapshot ``(feed, snapshot_seq,
+    snapshot_ts)``, empty ones included, because an empty snapshot has no rows
+    to say it exists.
+    """
+    w = Window.partitionBy("feed").orderBy("snapshot_seq")
+    linked = manifest.select(
+        "feed",
+        F.col("snapshot_seq").cast("int").alias("snapshot_seq"),
+        "snapshot_ts",
+        F.lead("snapshot_ts").over(w).alias("next_snapshot_ts"),
+    )
+    joined = rows.withColumn("snapshot_seq", F.col("snapshot_seq").cast("int")).join(
+        linked, ["feed", "snapshot_seq"], "inner"
+    )
+    return joined.select(
+        "feed",
+        F.concat_ws("/", F.lit("rows"), F.col("feed"), F.col("snapshot_seq").cast("string")).alias("object_key"),
+        "snapshot_ts",
+        "snapshot_seq",
+        "next_snapshot_ts",
+        F.lit(0).alias("pos"),
+        *CALL_FIELDS,
+    )
