@@ -178,3 +178,115 @@ def external_tables(spark: SparkSession, root: str, folder: str | None = None) -
         cols = spark.catalog.listColumns(f"{db}.{name}")
         rows.append((name, spark.table(f"{db}.{name}").count(), [c.name for c in cols if c.isPartition]))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, partition_columns array<string>")
+
+
+# The same results stated in DuckDB SQL over tables registered under their names.
+# They are independent restatements, used to check the Spark plans above.
+
+_CLEAN_CTE = """
+clean AS (
+  SELECT trim(incident_number, ' ') AS incident_number, trim(division, ' ') AS division,
+    trim(nature_of_call, ' ') AS nature_of_call,
+    CASE WHEN regexp_full_match(trim(priority, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(priority, ' ') AS INTEGER) END
+      AS priority,
+    trim(unit_number, ' ') AS unit_number, trim(block, ' ') AS block, trim(location, ' ') AS location,
+    trim(beat, ' ') AS beat, trim(reporting_area, ' ') AS reporting_area, trim(status, ' ') AS status,
+    CASE WHEN time IS NULL THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d')
+         ELSE try_strptime(substr(date, 1, 10) || ' ' || time, '%Y-%m-%d %H:%M:%S') END AS incident_datetime,
+    try_strptime(download_date, '%Y-%m-%d %H:%M') AS download_datetime
+  FROM stage_rows
+)"""
+
+STAGE_CLEAN_SQL = f"WITH {_CLEAN_CTE} SELECT * FROM clean"
+
+NEWEST_DOWNLOAD_SQL = f"""
+WITH {_CLEAN_CTE}
+SELECT incident_number, unit_number, max(download_datetime) AS download_datetime
+FROM clean GROUP BY incident_number, unit_number
+"""
+
+_LATEST_CTE = f"""{_CLEAN_CTE},
+usable AS (
+  SELECT * FROM clean
+  WHERE incident_number IS NOT NULL AND unit_number IS NOT NULL AND download_datetime IS NOT NULL
+),
+latest AS (
+  SELECT u.*, CAST(u.download_datetime AS DATE) AS partition_key FROM usable u
+  WHERE (incident_number, unit_number, download_datetime) IN (
+    SELECT (incident_number, unit_number, max(download_datetime)) FROM usable GROUP BY incident_number, unit_number
+  )
+)"""
+
+LATEST_VERSION_SQL = f"WITH {_LATEST_CTE} SELECT * FROM latest"
+
+RECENT_UPDATES_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT incident_number, unit_number, priority, status, download_datetime, partition_key
+FROM latest WHERE partition_key >= DATE '2024-11-03'
+"""
+
+_LOCALIZED_CTE = """
+localized AS (
+  SELECT incident_number, division, nature_of_call, priority,
+    CAST(TRY_CAST(date AS TIMESTAMP) AS DATE) AS incident_date, time AS incident_time,
+    unit_number, block, location, beat, reporting_area, status,
+    ((try_strptime(download_date, '%Y-%m-%d %H:%M') AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago')
+      + INTERVAL 5 HOUR AS download_date
+  FROM stage_rows
+)"""
+
+STAGE_LOCALIZE_SQL = f"WITH {_LOCALIZED_CTE} SELECT * FROM localized"
+
+LATEST_STAGE_ROWS_SQL = f"""
+WITH {_LOCALIZED_CTE}
+SELECT * FROM localized
+WHERE incident_number IS NOT NULL AND unit_number IS NOT NULL AND download_date IS NOT NULL
+  AND (incident_number, unit_number, download_date) IN (
+  SELECT (incident_number, unit_number, max(download_date)) FROM localized GROUP BY incident_number, unit_number
+)
+"""
+
+STAGE_QUARANTINE_SQL = """
+WITH flagged AS (
+  SELECT *, list_sort(list_filter([
+    CASE WHEN incident_number IS NULL OR trim(incident_number, ' ') = '' OR unit_number IS NULL
+              OR trim(unit_number, ' ') = '' THEN 'null_key' END,
+    CASE WHEN try_strptime(download_date, '%Y-%m-%d %H:%M') IS NULL THEN 'bad_download_date' END,
+    CASE WHEN priority IS NOT NULL AND trim(priority, ' ') <> ''
+              AND NOT regexp_full_match(trim(priority, ' '), '[+-]?[0-9]+') THEN 'bad_priority' END,
+    CASE WHEN (CASE WHEN time IS NULL THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d')
+                    ELSE try_strptime(substr(date, 1, 10) || ' ' || time, '%Y-%m-%d %H:%M:%S') END) IS NULL
+         THEN 'bad_incident_time' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM stage_rows
+)
+SELECT * FROM flagged WHERE len(reasons) > 0
+"""
+
+INCIDENT_SUMMARY_SQL = f"""
+WITH {_CLEAN_CTE}
+SELECT incident_number,
+  CAST(count(DISTINCT CASE WHEN unit_number <> '' THEN unit_number END) AS BIGINT) AS units,
+  min(download_datetime) AS first_seen, max(download_datetime) AS last_seen, CAST(count(*) AS BIGINT) AS row_count
+FROM clean WHERE incident_number IS NOT NULL AND incident_number <> '' GROUP BY incident_number
+"""
+
+DUPLICATE_LATEST_KEYS_SQL = """
+SELECT incident_number, unit_number, CAST(count(*) AS BIGINT) AS row_count,
+  CAST(count(DISTINCT partition_key) AS BIGINT) AS partitions, max(download_datetime) AS newest
+FROM latest_calls GROUP BY incident_number, unit_number HAVING count(*) > 1
+"""
+
+PARTITION_SCAN_SQL = """
+SELECT incident_number, unit_number, status, download_datetime, partition_key FROM latest_calls
+WHERE partition_key BETWEEN DATE '2024-11-03' AND DATE '2024-11-04'
+"""
+
+STAGE_FULL_REFRESH_SQL = LATEST_VERSION_SQL
+
+EXTERNAL_TABLES_SQL = """
+SELECT 'stage' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST([] AS VARCHAR[]) AS partition_columns
+FROM stage_rows
+UNION ALL SELECT 'change_history', CAST(count(*) AS BIGINT), CAST([] AS VARCHAR[]) FROM change_history
+UNION ALL SELECT 'transformed', CAST(count(*) AS BIGINT), ['partition_key'] FROM latest_calls
+"""

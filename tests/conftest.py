@@ -45,3 +45,9 @@ def small_root():
 @pytest.fixture(scope="session")
 def medium_root():
     return data_root("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_root("odd")
