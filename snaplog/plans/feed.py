@@ -222,3 +222,187 @@ def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec
     return current_active_calls(changes).select(
         "call_id", "update_date", "change_type", "incident_number", "unit_number", "status", "address_id", "r"
     )
+
+
+# The same results stated in DuckDB SQL over tables registered under their names.
+# They are independent restatements, used to check the Spark plans above.
+
+_FIELDS = (
+    "incident_number", "division", "nature_of_call", "priority", "date", "time", "unit_number", "block",
+    "location", "beat", "reporting_area", "status",
+)
+_VALUES = [f for f in _FIELDS if f not in ("incident_number", "unit_number")]
+_FIELD_SELECT = ", ".join(f"v->>'{f}' AS {f}" for f in _FIELDS)
+# Blanks a general-purpose string strip removes: Unicode white space and U+001C..U+001F.
+_BLANKS = r"[\s\x{0085}\x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{000b}\x{001c}-\x{001f}]"
+
+
+def _address_sql(block: str, location: str) -> tuple[str, str, str, str]:
+    a_type = f"CASE WHEN {block} IS NOT NULL AND length({block}) > 0 THEN 'exact' ELSE 'intersection' END"
+    a_block = f"coalesce(lower({block}), '')"
+    a_loc = (
+        f"array_to_string(list_transform(string_split({location}, '/'), "
+        f"lambda s: lower(regexp_replace(s, '^{_BLANKS}+|{_BLANKS}+$', '', 'g'))), ',')"
+    )
+    a_id = f"CASE WHEN {location} IS NOT NULL THEN sha1({a_type} || '|' || {a_block} || '|' || {a_loc} || '|dallas|tx') END"
+    return a_type, a_block, a_loc, a_id
+
+
+_FEED_CTES = f"""
+docs AS (SELECT DISTINCT object_key, fetched_at, payload FROM feed_snapshots),
+parsed AS (
+  SELECT nullif(regexp_extract(object_key, '^raw/([^/]+)/', 1), '') AS feed, object_key, fetched_at, payload,
+    CASE WHEN coalesce(try(json_type(payload, '$.body')), '') = 'ARRAY'
+              AND coalesce(try(json_type(payload)), '') = 'OBJECT' THEN 'valid' ELSE 'broken' END AS state
+  FROM docs
+),
+manifest AS (
+  SELECT feed, object_key, fetched_at AS snapshot_ts, state,
+    CASE WHEN state = 'valid' THEN CAST(json_array_length(payload, '$.body') AS INTEGER) END AS n_calls,
+    CASE WHEN state = 'valid' THEN CAST(row_number() OVER (PARTITION BY feed, state ORDER BY fetched_at, object_key)
+      AS INTEGER) END AS snapshot_seq,
+    nullif(regexp_extract(object_key, '(\\d{{12}})\\.json$', 1), '') AS local_label, payload
+  FROM parsed
+),
+valid AS (SELECT * FROM manifest WHERE state = 'valid'),
+scan AS (
+  SELECT m.feed, m.object_key, m.snapshot_ts, m.snapshot_seq, CAST(j.key AS INTEGER) AS pos, {_FIELD_SELECT}
+  FROM valid m, json_each(m.payload, '$.body') j(key, v)
+),
+dedup AS (
+  SELECT * FROM scan WHERE incident_number IS NOT NULL AND unit_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feed, snapshot_seq, incident_number, unit_number ORDER BY pos DESC) = 1
+),
+last_seq AS (SELECT feed, max(snapshot_seq) AS last_seq FROM valid GROUP BY feed),
+prev AS (
+  SELECT d.*, d.snapshot_seq + 1 AS target FROM dedup d JOIN last_seq l ON d.feed = l.feed
+  WHERE d.snapshot_seq < l.last_seq
+),
+adds AS (
+  SELECT c.* FROM dedup c LEFT JOIN prev p ON c.feed = p.feed AND c.snapshot_seq = p.target
+    AND c.incident_number = p.incident_number AND c.unit_number = p.unit_number
+  WHERE p.feed IS NULL
+),
+deletes AS (
+  SELECT p.* REPLACE (p.target AS snapshot_seq) FROM prev p LEFT JOIN dedup c ON c.feed = p.feed
+    AND c.snapshot_seq = p.target AND c.incident_number = p.incident_number AND c.unit_number = p.unit_number
+  WHERE c.feed IS NULL
+),
+updates AS (
+  SELECT c.* FROM dedup c JOIN prev p ON c.feed = p.feed AND c.snapshot_seq = p.target
+    AND c.incident_number = p.incident_number AND c.unit_number = p.unit_number
+  WHERE {" OR ".join(f"lower(c.{v}) IS DISTINCT FROM lower(p.{v})" for v in _VALUES)}
+),
+diff AS (
+  SELECT 'add' AS change_type, * FROM adds
+  UNION ALL SELECT 'delete', * EXCLUDE (target) FROM deletes
+  UNION ALL SELECT 'update', * FROM updates
+)"""
+
+_DIFF_OUT = "feed, snapshot_seq, change_type, incident_number, unit_number, " + ", ".join(_VALUES)
+_KEYED_OUT = "feed, snapshot_seq, incident_number, unit_number, " + ", ".join(_VALUES)
+_A_TYPE, _A_BLOCK, _A_LOC, _A_ID = _address_sql("block", "location")
+
+SNAPSHOT_MANIFEST_SQL = f"""WITH {_FEED_CTES}
+SELECT feed, object_key, snapshot_ts, state, n_calls, snapshot_seq, local_label FROM manifest"""
+
+PREVIOUS_SNAPSHOT_SQL = f"""WITH {_FEED_CTES}
+SELECT c.feed, c.snapshot_seq, c.object_key, c.snapshot_ts, p.object_key AS prev_object_key,
+       p.snapshot_ts AS prev_snapshot_ts
+FROM valid c LEFT JOIN valid p ON c.feed = p.feed AND p.snapshot_seq = c.snapshot_seq - 1"""
+
+SNAPSHOT_SCAN_SQL = f"""WITH {_FEED_CTES}
+SELECT feed, object_key, snapshot_ts, pos, {", ".join(_FIELDS)} FROM scan"""
+
+SNAPSHOT_DEDUP_SQL = f"""WITH {_FEED_CTES}
+SELECT feed, object_key, snapshot_ts, {", ".join(_FIELDS)} FROM dedup"""
+
+SNAPSHOT_ADDS_SQL = f"WITH {_FEED_CTES} SELECT {_KEYED_OUT} FROM adds"
+SNAPSHOT_DELETES_SQL = f"WITH {_FEED_CTES} SELECT {_KEYED_OUT} FROM deletes"
+SNAPSHOT_UPDATES_SQL = f"WITH {_FEED_CTES} SELECT {_KEYED_OUT} FROM updates"
+SNAPSHOT_DIFF_SQL = f"WITH {_FEED_CTES} SELECT {_DIFF_OUT} FROM diff"
+CHANGE_UNION_SQL = SNAPSHOT_DIFF_SQL
+
+CHANGE_STAMP_SQL = f"""WITH {_FEED_CTES}
+SELECT d.feed, d.snapshot_seq, d.change_type, sha1(d.incident_number || '|' || d.unit_number) AS call_id,
+  {_A_ID.replace("block", "d.block").replace("location", "d.location")} AS address_id,
+  strftime(v.snapshot_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS update_date,
+  CAST(epoch(v.snapshot_ts) AS BIGINT) + 129600 AS expires_on, d.incident_number, d.unit_number
+FROM diff d JOIN valid v ON d.feed = v.feed AND d.snapshot_seq = v.snapshot_seq"""
+
+SNAPSHOT_CHANGE_LOG_SQL = f"""WITH {_FEED_CTES}
+SELECT d.feed, sha1(d.incident_number || '|' || d.unit_number) AS call_id,
+  strftime(v.snapshot_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS update_date,
+  {_A_ID.replace("block", "d.block").replace("location", "d.location")} AS address_id,
+  d.beat, d.block, d.change_type, d.date, d.division, CAST(epoch(v.snapshot_ts) AS BIGINT) + 129600 AS expires_on,
+  d.incident_number, d.location, d.nature_of_call, d.priority, d.reporting_area, d.status, d.time, d.unit_number
+FROM diff d JOIN valid v ON d.feed = v.feed AND d.snapshot_seq = v.snapshot_seq"""
+
+ROW_FINGERPRINT_SQL = f"""WITH {_FEED_CTES}
+SELECT object_key, snapshot_ts, incident_number, unit_number,
+  sha1({" || '|' || ".join(f"coalesce(lower({f}), '')" for f in _FIELDS)}) AS fingerprint
+FROM dedup"""
+
+ADDRESS_NORMALIZE_SQL = f"""WITH {_FEED_CTES}
+SELECT object_key, snapshot_ts, incident_number, unit_number, {_A_TYPE} AS address_type, {_A_BLOCK} AS block,
+  {_A_LOC} AS location, 'dallas' AS city, 'tx' AS state, {_A_ID} AS address_id
+FROM dedup"""
+
+DISTINCT_ADDRESSES_SQL = f"""WITH {_FEED_CTES},
+addresses AS (
+  SELECT DISTINCT {_A_ID} AS address_id, {_A_TYPE} AS address_type, {_A_BLOCK} AS block, {_A_LOC} AS location,
+    'dallas' AS city, 'tx' AS state
+  FROM dedup
+)
+SELECT * FROM addresses WHERE address_id IS NOT NULL"""
+
+GEOCODE_REQUESTS_SQL = f"""WITH a AS ({DISTINCT_ADDRESSES_SQL})
+SELECT address_id, CASE WHEN address_type = 'exact' THEN concat_ws(' ', city, state, block, location)
+  ELSE concat_ws(' ', city, state, replace(location, ',', ' and ')) END AS query
+FROM a"""
+
+STATUS_TRANSITIONS_SQL = f"""WITH {_FEED_CTES},
+pairs AS (
+  SELECT lower(p.status) AS from_status, lower(c.status) AS to_status
+  FROM updates c JOIN prev p ON c.feed = p.feed AND c.snapshot_seq = p.target
+    AND c.incident_number = p.incident_number AND c.unit_number = p.unit_number
+)
+SELECT from_status, to_status, CAST(count(*) AS BIGINT) AS transitions FROM pairs
+WHERE from_status IS NOT NULL AND to_status IS NOT NULL AND from_status <> to_status
+GROUP BY from_status, to_status"""
+
+SNAPSHOT_REJECTS_SQL = f"""WITH {_FEED_CTES}
+SELECT object_key, snapshot_ts, CAST(NULL AS INTEGER) AS pos, 'broken_document' AS reason FROM manifest
+WHERE state = 'broken'
+UNION ALL
+SELECT object_key, snapshot_ts, pos, 'null_key' FROM scan WHERE incident_number IS NULL OR unit_number IS NULL"""
+
+SNAPSHOT_GAPS_SQL = f"""WITH {_FEED_CTES},
+pairs AS (
+  SELECT c.feed, c.snapshot_seq, p.snapshot_ts AS prev_snapshot_ts, c.snapshot_ts
+  FROM valid c JOIN valid p ON c.feed = p.feed AND p.snapshot_seq = c.snapshot_seq - 1
+  WHERE epoch_us(c.snapshot_ts) - epoch_us(p.snapshot_ts) > 180000000
+)
+SELECT feed, snapshot_seq, prev_snapshot_ts, snapshot_ts,
+  CAST((epoch_us(snapshot_ts) - epoch_us(prev_snapshot_ts)) // 1000000 AS BIGINT) AS gap_seconds,
+  CAST((SELECT count(*) FROM manifest b WHERE b.state = 'broken' AND b.feed = pairs.feed
+        AND b.snapshot_ts > pairs.prev_snapshot_ts AND b.snapshot_ts < pairs.snapshot_ts) AS BIGINT) AS broken_between
+FROM pairs"""
+
+CHANGE_COUNTS_SQL = f"""WITH {_FEED_CTES},
+counts AS (
+  SELECT feed, snapshot_seq, count(*) FILTER (WHERE change_type = 'add') AS adds,
+    count(*) FILTER (WHERE change_type = 'update') AS updates,
+    count(*) FILTER (WHERE change_type = 'delete') AS deletes
+  FROM diff GROUP BY feed, snapshot_seq
+),
+fresh AS (
+  SELECT feed, snapshot_seq, count(DISTINCT a) AS new_addresses FROM (
+    SELECT feed, snapshot_seq, {_A_ID} AS a FROM dedup
+  ) WHERE a IS NOT NULL AND a NOT IN (SELECT address_id FROM address_cache) GROUP BY feed, snapshot_seq
+)
+SELECT v.feed, v.snapshot_seq, v.snapshot_ts, CAST(coalesce(adds, 0) AS BIGINT) AS adds,
+  CAST(coalesce(updates, 0) AS BIGINT) AS updates, CAST(coalesce(deletes, 0) AS BIGINT) AS deletes,
+  CAST(coalesce(new_addresses, 0) AS BIGINT) AS new_addresses
+FROM valid v LEFT JOIN counts c ON v.feed = c.feed AND v.snapshot_seq = c.snapshot_seq
+LEFT JOIN fresh f ON v.feed = f.feed AND v.snapshot_seq = f.snapshot_seq"""
