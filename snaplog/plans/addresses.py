@@ -9,7 +9,7 @@ from ..functions.clock import epoch_of
 from ..operators import addresses as ops
 from ..session import job_dir
 from ..sources.tables import read_table
-from .feed import FeedFrames
+from .feed import DISTINCT_ADDRESSES_SQL, FeedFrames
 from .history import REPORT_AS_OF
 
 
@@ -51,3 +51,39 @@ def address_cache_refresh(spark: SparkSession, root: str, resolved_at: str = REP
     result = ops.upsert_by_key(cache, good, "address_id", "inserted", (True, False, False))
     result.write.mode("overwrite").parquet(f"{out}/cache")
     return spark.read.parquet(f"{out}/cache")
+
+
+# The same results stated in DuckDB SQL over tables registered under their names.
+# They are independent restatements, used to check the Spark plans above.
+
+_ADDRESSES = f"({DISTINCT_ADDRESSES_SQL})"
+_LIVE = "(SELECT * FROM address_cache WHERE expires_on > 1730721600)"
+
+ADDRESS_CACHE_LIVE_SQL = f"SELECT * FROM {_LIVE}"
+
+ADDRESS_CACHE_HITS_SQL = f"""
+SELECT * FROM {_LIVE} WHERE address_id IN (SELECT address_id FROM {_ADDRESSES})
+"""
+
+ADDRESS_CACHE_MISSES_SQL = f"""
+SELECT * FROM {_ADDRESSES} WHERE address_id NOT IN (SELECT address_id FROM {_LIVE})
+"""
+
+GEOCODE_ADDRESSES_SQL = f"""
+WITH misses AS ({ADDRESS_CACHE_MISSES_SQL}),
+g AS (SELECT DISTINCT address_id, candidate_rank, label, latitude, longitude FROM gazetteer)
+SELECT m.address_id,
+  coalesce(list({{'label': g.label, 'latitude': g.latitude, 'longitude': g.longitude}} ORDER BY g.candidate_rank)
+           FILTER (WHERE g.candidate_rank IS NOT NULL), []) AS addresses,
+  CAST(1730851200 AS BIGINT) AS expires_on, false AS failed
+FROM misses m LEFT JOIN g ON m.address_id = g.address_id
+GROUP BY m.address_id
+"""
+
+ADDRESS_CACHE_REFRESH_SQL = f"""
+WITH resolved AS ({GEOCODE_ADDRESSES_SQL})
+SELECT address_id, addresses, expires_on, false AS inserted FROM address_cache
+WHERE address_id NOT IN (SELECT address_id FROM resolved)
+UNION ALL
+SELECT address_id, addresses, expires_on, address_id NOT IN (SELECT address_id FROM address_cache) FROM resolved
+"""

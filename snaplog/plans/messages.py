@@ -107,3 +107,89 @@ def raw_object_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def notification_ingest(spark: SparkSession, root: str) -> DataFrame:
     return notes.notification_ingest(notes.raw_object_filter(notes.notification_unnest(_notices(spark, root))))
+
+
+# The same results stated in DuckDB SQL over tables registered under their names.
+# They are independent restatements, used to check the Spark plans above.
+
+_ROUTE = """CASE WHEN contains(event_source_arn, 'active_calls') THEN 'calls'
+  WHEN contains(event_source_arn, 'address_cache') THEN 'addresses' ELSE 'unmatched' END"""
+
+INSERT_ROUTING_SQL = f"""
+SELECT DISTINCT event_id, sequence_number, {_ROUTE} AS route, new_image FROM store_changes
+WHERE event_name = 'INSERT'
+"""
+
+
+def _tag_text(attr: str) -> str:
+    return f"coalesce(j->'{attr}'->>'S', j->'{attr}'->>'N', j->'{attr}'->>'BOOL')"
+
+
+_EPOCH_TAG = "CAST(trunc(TRY_CAST(coalesce(j->'expires_on'->>'N', j->'expires_on'->>'S') AS DECIMAL(38,9))) AS BIGINT)"
+
+TAGGED_ITEM_IMPORT_SQL = f"""
+WITH r AS ({INSERT_ROUTING_SQL}), i AS (
+  SELECT event_id, CAST(new_image AS JSON) AS j FROM r WHERE route = 'calls' AND new_image IS NOT NULL
+)
+SELECT event_id, {", ".join(
+    (_EPOCH_TAG + " AS expires_on") if c == "expires_on" else f"{_tag_text(c)} AS {c}" for c in CHANGE_COLUMNS
+)} FROM i
+"""
+
+CHANGE_EXPORT_SQL = f"""
+WITH t AS ({TAGGED_ITEM_IMPORT_SQL})
+SELECT {", ".join(f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in CHANGE_COLUMNS)} FROM t
+"""
+
+TAGGED_ADDRESS_IMPORT_SQL = f"""
+WITH r AS ({INSERT_ROUTING_SQL}), i AS (
+  SELECT event_id, CAST(new_image AS JSON) AS j FROM r WHERE route = 'addresses' AND new_image IS NOT NULL
+)
+SELECT event_id, {_tag_text("address_id")} AS address_id,
+  list_transform(CAST(j->'addresses'->'L' AS JSON[]), lambda x: {{
+    'label': coalesce(x->'M'->'label'->>'S', x->'M'->'label'->>'N'),
+    'latitude': TRY_CAST(coalesce(x->'M'->'latitude'->>'N', x->'M'->'latitude'->>'S') AS DOUBLE),
+    'longitude': TRY_CAST(coalesce(x->'M'->'longitude'->>'N', x->'M'->'longitude'->>'S') AS DOUBLE)}}) AS addresses,
+  {_EPOCH_TAG} AS expires_on
+FROM i
+"""
+
+KEYED_UPSERT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT event_id, sequence_number, {_ROUTE} AS route, new_image FROM store_changes
+  WHERE event_name IN ('INSERT', 'MODIFY')
+), d AS (
+  SELECT t.*, r.sequence_number FROM ({TAGGED_ADDRESS_IMPORT_SQL.replace(INSERT_ROUTING_SQL, "SELECT * FROM r")}) t
+  JOIN r ON t.event_id = r.event_id
+), w AS (SELECT address_id, arg_max(addresses, sequence_number) AS addresses,
+                arg_max(expires_on, sequence_number) AS expires_on FROM d GROUP BY address_id)
+SELECT address_id, addresses, expires_on, CAST(NULL AS VARCHAR) AS op FROM address_cache
+WHERE address_id NOT IN (SELECT address_id FROM w)
+UNION ALL
+SELECT address_id, addresses, expires_on,
+  CASE WHEN address_id IN (SELECT address_id FROM address_cache) THEN 'MODIFY' ELSE 'INSERT' END FROM w
+"""
+
+NOTIFICATION_UNNEST_SQL = """
+WITH first AS (
+  SELECT message_id, min(received_at) AS received_at, arg_min(body, received_at) AS body
+  FROM object_notices GROUP BY message_id
+), m AS (
+  SELECT message_id, received_at, try(json_extract_string(body, '$.Message')) AS msg FROM first
+)
+SELECT message_id, CAST(r.key AS INTEGER) AS record_pos, received_at, r.value->>'eventName' AS event_name,
+  TRY_CAST(r.value->>'eventTime' AS TIMESTAMPTZ) AS event_time, r.value->'s3'->'bucket'->>'name' AS bucket,
+  r.value->'s3'->'object'->>'key' AS object_key, TRY_CAST(r.value->'s3'->'object'->>'size' AS BIGINT) AS object_size
+FROM m, json_each(m.msg, '$.Records') r
+WHERE try(json_valid(m.msg))
+"""
+
+RAW_OBJECT_FILTER_SQL = f"""
+SELECT message_id, record_pos, event_time, bucket, object_key FROM ({NOTIFICATION_UNNEST_SQL})
+WHERE starts_with(event_name, 'ObjectCreated') AND starts_with(object_key, 'raw/') AND ends_with(object_key, '.json')
+"""
+
+NOTIFICATION_INGEST_SQL = f"""
+SELECT bucket, object_key, min(event_time) AS first_event_time, CAST(count(*) AS BIGINT) AS announcements
+FROM ({RAW_OBJECT_FILTER_SQL}) GROUP BY bucket, object_key
+"""
