@@ -290,3 +290,42 @@ FROM stage_rows
 UNION ALL SELECT 'change_history', CAST(count(*) AS BIGINT), CAST([] AS VARCHAR[]) FROM change_history
 UNION ALL SELECT 'transformed', CAST(count(*) AS BIGINT), ['partition_key'] FROM latest_calls
 """
+
+_MERGE_COLS = [c for c in LATEST_COLUMNS if c not in ("incident_number", "unit_number")]
+
+STAGE_INCREMENTAL_MERGE_SQL = f"""
+WITH {_LATEST_CTE},
+new AS (
+  SELECT incident_number, unit_number,
+    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
+  FROM latest WHERE partition_key >= DATE '2024-11-03' GROUP BY incident_number, unit_number
+),
+old AS (
+  SELECT incident_number, unit_number,
+    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
+  FROM latest_calls GROUP BY incident_number, unit_number
+)
+SELECT l.* FROM latest_calls l
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.incident_number = l.incident_number AND n.unit_number = l.unit_number)
+UNION ALL
+SELECT n.incident_number, {", ".join(f"coalesce(n.{c}, o.{c}) AS {c}" if c != "unit_number" else "n.unit_number"
+                                     for c in LATEST_COLUMNS[1:])}
+FROM new n LEFT JOIN old o ON n.incident_number = o.incident_number AND n.unit_number = o.unit_number
+"""
+
+COALESCE_MERGE_SQL = f"""
+WITH {_LATEST_CTE},
+new AS (
+  SELECT incident_number, unit_number,
+    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
+  FROM latest GROUP BY incident_number, unit_number
+),
+old AS (
+  SELECT incident_number, unit_number,
+    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
+  FROM latest_calls GROUP BY incident_number, unit_number
+)
+SELECT coalesce(n.incident_number, o.incident_number) AS incident_number,
+  {", ".join(f"coalesce(n.{c}, o.{c}) AS {c}" for c in LATEST_COLUMNS[1:])}
+FROM new n FULL OUTER JOIN old o ON n.incident_number = o.incident_number AND n.unit_number = o.unit_number
+"""

@@ -115,11 +115,16 @@ def incremental_merge(spark: SparkSession, name: str, recent: DataFrame, staging
     written = {r[0] for r in staged.select("partition_key").distinct().collect()}
     with _overwrite_mode(spark, "dynamic"):
         staged.select(*LATEST_COLUMNS).write.mode("overwrite").insertInto(name)
-    cols = ", ".join(f"`{c}`" for c in LATEST_COLUMNS if c != "partition_key")
+    # Emptied partitions: a static overwrite with no rows removes their files and catalog entries.
+    nothing = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in LATEST_SCHEMA.fields
+        if f.name != "partition_key"
+    )
     with _overwrite_mode(spark, "static"):
         for day in sorted(touched - written):
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (partition_key = DATE'{day.isoformat()}') "
-                f"SELECT {cols} FROM {name} WHERE false"
+                f"SELECT {nothing} WHERE false"
             )
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (partition_key = DATE'{day.isoformat()}')")
     new.unpersist()
