@@ -1,12 +1,13 @@
 """Snapshot diffs: adds, updates and deletes between consecutive valid snapshots.
 
-Entries are first reduced to one per ``(feed, snapshot_seq, key)`` (the last in
-array order wins). Pairs of consecutive snapshots are then matched by an
-equi-join on ``(feed, snapshot_seq, key)`` against the previous snapshot's
-entries shifted forward by one sequence number. Every join and aggregate here is
-keyed by snapshot *and* call, so neither a long-lived call nor a huge snapshot
-concentrates rows in one task, and the reduced entries are already partitioned
-by the join key, so only the shifted side is shuffled.
+Consecutive snapshots are paired in a single aggregate: each entry is emitted
+for its own snapshot and, shifted by one sequence number, for the next one, and
+the aggregate by ``(feed, snapshot_seq, key)`` keeps the last entry in array
+order of each side. That is one shuffle of the entries (twice their rows) with
+map-side merging, instead of a self-join that would parse and reduce the
+snapshots twice. Keys include the snapshot *and* the call, so neither a
+long-lived call nor a huge snapshot concentrates rows in one task. Adds,
+deletes and updates are filters of the same pairs.
 
 Equality ignores letter case and treats null as equal to null; blanks count.
 A delete carries the previous values and belongs to the next snapshot; the last
@@ -54,95 +55,100 @@ def _differs(cur: str, prev: str, spec: FeedSpec) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def _sides(dedup: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """Current entries, and previous entries shifted to the snapshot that follows them."""
+def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Each key's entry in a snapshot beside its entry in the previous valid snapshot.
+
+    One pass: every entry is emitted for its own snapshot (as ``cur``) and, when
+    a next snapshot exists, for that one (as ``prev``); a single aggregate by
+    ``(feed, snapshot_seq, key)`` then keeps the last entry in array order of
+    each role. Columns: feed, snapshot_seq, key, ``cur`` and ``prev`` structs of
+    the value fields (null when absent), and ``_ts``, the snapshot's time.
+    """
     vals = F.struct(*spec.value_fields)
-    cur = dedup.select("feed", "snapshot_seq", *spec.keys, F.col("snapshot_ts").alias("_ts"), vals.alias("cur"))
-    prev = dedup.where(F.col("next_snapshot_ts").isNotNull()).select(
-        "feed",
-        (F.col("snapshot_seq") + 1).alias("snapshot_seq"),
-        *spec.keys,
-        F.col("next_snapshot_ts").alias("_ts"),
-        vals.alias("prev"),
+    roles = F.array_compact(
+        F.array(
+            F.struct(F.col("snapshot_seq").alias("seq"), F.lit(True).alias("is_cur"), F.col("snapshot_ts").alias("ts")),
+            F.when(
+                F.col("next_snapshot_ts").isNotNull(),
+                F.struct(
+                    (F.col("snapshot_seq") + 1).alias("seq"),
+                    F.lit(False).alias("is_cur"),
+                    F.col("next_snapshot_ts").alias("ts"),
+                ),
+            ),
+        )
+    )
+    rows = entries.where(_keys_present(spec)).select(
+        "feed", *spec.keys, "pos", vals.alias("_v"), F.explode(roles).alias("_r")
+    )
+    is_cur = F.col("_r.is_cur")
+    return rows.groupBy("feed", F.col("_r.seq").alias("snapshot_seq"), *spec.keys).agg(
+        F.max_by(F.when(is_cur, F.col("_v")), F.when(is_cur, F.col("pos"))).alias("cur"),
+        F.max_by(F.when(~is_cur, F.col("_v")), F.when(~is_cur, F.col("pos"))).alias("prev"),
+        F.max("_r.ts").alias("_ts"),
     )
-    return cur, prev
 
 
-def _flatten(df: DataFrame, side: str, change_type: str | None, spec: FeedSpec) -> DataFrame:
-    cols = [
-        "feed",
-        "snapshot_seq",
-        *([F.lit(change_type).alias("change_type")] if change_type else []),
-        *spec.keys,
-        *[F.col(f"{side}.{c}").alias(c) for c in spec.value_fields],
-        "_ts",
-    ]
-    return df.select(*cols)
+def _flatten(df: DataFrame, side: str, spec: FeedSpec) -> DataFrame:
+    return df.select(
+        "feed", "snapshot_seq", *spec.keys, *[F.col(f"{side}.{c}").alias(c) for c in spec.value_fields], "_ts"
+    )
 
 
-def snapshot_adds(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+def snapshot_adds(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Keys in a snapshot that were not in the previous valid one (all keys of the first)."""
-    cur, prev = _sides(dedup, spec)
-    on = ["feed", "snapshot_seq", *spec.keys]
-    return _flatten(cur.join(prev.select(*on), on, "left_anti"), "cur", None, spec)
+    return _flatten(pairs.where(F.col("prev").isNull() & F.col("cur").isNotNull()), "cur", spec)
 
 
-def snapshot_deletes(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+def snapshot_deletes(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Keys of the previous valid snapshot missing from the current one, previous values."""
-    cur, prev = _sides(dedup, spec)
-    on = ["feed", "snapshot_seq", *spec.keys]
-    return _flatten(prev.join(cur.select(*on), on, "left_anti"), "prev", None, spec)
+    return _flatten(pairs.where(F.col("cur").isNull() & F.col("prev").isNotNull()), "prev", spec)
 
 
-def update_pairs(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+def update_pairs(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Keys in both snapshots whose values differ ignoring case, with both versions."""
-    cur, prev = _sides(dedup, spec)
-    on = ["feed", "snapshot_seq", *spec.keys]
-    both = cur.join(prev.drop("_ts"), on, "inner")
+    both = pairs.where(F.col("cur").isNotNull() & F.col("prev").isNotNull())
     return both.where(_differs("cur", "prev", spec))
 
 
-def snapshot_updates(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
-    return _flatten(update_pairs(dedup, spec), "cur", None, spec)
+def snapshot_updates(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    return _flatten(update_pairs(pairs, spec), "cur", spec)
 
 
-def change_union(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+def change_union(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Tagged deletes, adds and updates concatenated without removing duplicates."""
     def tag(df: DataFrame, t: str) -> DataFrame:
         return df.withColumn("change_type", F.lit(t))
 
     parts = [
-        tag(snapshot_deletes(dedup, spec), "delete"),
-        tag(snapshot_adds(dedup, spec), "add"),
-        tag(snapshot_updates(dedup, spec), "update"),
+        tag(snapshot_deletes(pairs, spec), "delete"),
+        tag(snapshot_adds(pairs, spec), "add"),
+        tag(snapshot_updates(pairs, spec), "update"),
     ]
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.select("feed", "snapshot_seq", "change_type", *spec.keys, *spec.value_fields, "_ts")
 
 
-def snapshot_diff(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
-    """Every changed key of each consecutive pair in one full outer join.
+def snapshot_diff(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Every changed key of each consecutive pair, classified in one projection.
 
     Columns: feed, snapshot_seq, change_type, key, values, and ``_ts`` (the
     time of the snapshot the change belongs to).
     """
-    cur, prev = _sides(dedup, spec)
-    on = ["feed", "snapshot_seq", *spec.keys]
-    j = cur.join(prev.withColumnRenamed("_ts", "_prev_ts"), on, "full_outer")
     change = (
         F.when(F.col("prev").isNull(), F.lit("add"))
         .when(F.col("cur").isNull(), F.lit("delete"))
         .when(_differs("cur", "prev", spec), F.lit("update"))
     )
     is_delete = F.col("cur").isNull()
-    return j.select(
-        *on,
+    return pairs.select(
+        "feed",
+        "snapshot_seq",
         change.alias("change_type"),
+        *spec.keys,
         *[F.when(is_delete, F.col(f"prev.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in spec.value_fields],
-        F.coalesce(F.col("_ts"), F.col("_prev_ts")).alias("_ts"),
-    ).where(F.col("change_type").isNotNull()).select(
-        "feed", "snapshot_seq", "change_type", *spec.keys, *spec.value_fields, "_ts"
-    )
+        "_ts",
+    ).where(F.col("change_type").isNotNull())
 
 
 def change_stamp(diff: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
@@ -204,9 +210,9 @@ def snapshot_replay(diff: DataFrame, dedup: DataFrame, manifest: DataFrame, spec
     )
 
 
-def status_transitions(dedup: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+def status_transitions(pairs: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """How statuses change between consecutive snapshots, case ignored."""
-    pairs = update_pairs(dedup, spec).select(
+    pairs = update_pairs(pairs, spec).select(
         F.lower(F.col("prev.status")).alias("from_status"), F.lower(F.col("cur.status")).alias("to_status")
     )
     return (
@@ -238,7 +244,7 @@ def snapshot_rejects(manifest: DataFrame, entries: DataFrame, spec: FeedSpec = C
         "pos",
         F.lit("null_key").alias("reason"),
         F.to_json(F.struct(*spec.fields), {"ignoreNullFields": "false"}).alias("entry_json"),
-    )
+    ).distinct()
     return broken.unionByName(unkeyed)
 
 

@@ -53,9 +53,13 @@ class FeedFrames:
     def dedup(self) -> DataFrame:
         return diff_ops.dedup_entries(self.entries, self.spec)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return diff_ops.pair_snapshots(self.entries, self.spec)
+
     @cached_property
     def diff(self) -> DataFrame:
-        return diff_ops.snapshot_diff(self.dedup, self.spec)
+        return diff_ops.snapshot_diff(self.pairs, self.spec)
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +74,7 @@ def previous_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
-    return FeedFrames.load(spark, root).entries.select(*snap.SCAN_COLUMNS)
+    return snap.distinct_entries(FeedFrames.load(spark, root).entries.select(*snap.SCAN_COLUMNS))
 
 
 def snapshot_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -78,15 +82,15 @@ def snapshot_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_adds(spark: SparkSession, root: str) -> DataFrame:
-    return diff_ops.snapshot_adds(FeedFrames.load(spark, root).dedup).select(*DIFF_COLUMNS)
+    return diff_ops.snapshot_adds(FeedFrames.load(spark, root).pairs).select(*DIFF_COLUMNS)
 
 
 def snapshot_deletes(spark: SparkSession, root: str) -> DataFrame:
-    return diff_ops.snapshot_deletes(FeedFrames.load(spark, root).dedup).select(*DIFF_COLUMNS)
+    return diff_ops.snapshot_deletes(FeedFrames.load(spark, root).pairs).select(*DIFF_COLUMNS)
 
 
 def snapshot_updates(spark: SparkSession, root: str) -> DataFrame:
-    return diff_ops.snapshot_updates(FeedFrames.load(spark, root).dedup).select(*DIFF_COLUMNS)
+    return diff_ops.snapshot_updates(FeedFrames.load(spark, root).pairs).select(*DIFF_COLUMNS)
 
 
 _TYPED_DIFF = ["feed", "snapshot_seq", "change_type", "incident_number", "unit_number", *DIFF_COLUMNS[4:]]
@@ -97,7 +101,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_union(spark: SparkSession, root: str) -> DataFrame:
-    return diff_ops.change_union(FeedFrames.load(spark, root).dedup).select(*_TYPED_DIFF)
+    return diff_ops.change_union(FeedFrames.load(spark, root).pairs).select(*_TYPED_DIFF)
 
 
 def change_stamp(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +138,7 @@ def snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return diff_ops.status_transitions(FeedFrames.load(spark, root).dedup)
+    return diff_ops.status_transitions(FeedFrames.load(spark, root).pairs)
 
 
 def snapshot_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -211,7 +215,7 @@ def snapshot_retention(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF
 def change_log_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Stamped changes of a feed given as snapshot rows plus a manifest of snapshots."""
     entries = snap.entries_from_rows(rows, manifest)
-    return diff_ops.change_log(diff_ops.snapshot_diff(diff_ops.dedup_entries(entries, spec), spec), spec)
+    return diff_ops.change_log(diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries, spec), spec), spec)
 
 
 def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:

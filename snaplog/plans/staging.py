@@ -67,7 +67,7 @@ def approx_distinct_calls_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_change_log(spark: SparkSession, root: str) -> DataFrame:
     entries = ops.stage_snapshots(_stage(spark, root))
-    diff = diff_ops.snapshot_diff(diff_ops.dedup_entries(entries))
+    diff = diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries))
     return diff.select(
         F.date_format("_ts", "yyyy-MM-dd HH:mm").alias("download"),
         "change_type",

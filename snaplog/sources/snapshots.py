@@ -8,11 +8,12 @@ possibly empty; anything else (empty text, a cut-off document, no ``body``, a
 manifest but never take part in diffs, so they cannot delete calls. Empty
 valid snapshots do take part: they close every open call.
 
-Scale: documents are deduplicated by ``(object_key, fetched_at)`` with a
-map-side aggregate, so repeated copies collapse before any shuffle. The manifest
-holds one light row per document (no payload); entries are produced by joining
-the parsed documents to the manifest one row per document and only then
-exploding, so a very large snapshot never becomes a hot join key.
+Scale: payloads are never shuffled for deduplication. The manifest holds one
+light row per document (no payload), deduplicated and numbered on its own;
+entries come from joining each parsed document to its manifest row (one row per
+document on both sides, so a very large snapshot is never a hot join key) and
+only then exploding. Copies of a document are absorbed by the per-call
+reductions that follow.
 """
 
 from __future__ import annotations
@@ -36,12 +37,13 @@ def local_label_of(object_key: Column) -> Column:
 
 
 def parse_documents(feed_snapshots: DataFrame) -> DataFrame:
-    """One row per distinct ``(object_key, fetched_at)`` with the parsed body.
+    """Each fetched document with its parsed body (null when broken).
 
-    Columns: feed, object_key, snapshot_ts, body (null when broken).
+    Columns: feed, object_key, snapshot_ts, body. Exact copies of a document
+    are kept here: deduplicating payloads would shuffle every document, while
+    the light manifest and the per-call reductions below absorb copies cheaply.
     """
-    docs = feed_snapshots.select("object_key", "fetched_at", "payload").dropDuplicates(["object_key", "fetched_at"])
-    return docs.select(
+    return feed_snapshots.select(
         feed_of(F.col("object_key")).alias("feed"),
         "object_key",
         F.col("fetched_at").alias("snapshot_ts"),
@@ -64,7 +66,7 @@ def manifest_from_documents(docs: DataFrame) -> DataFrame:
         "snapshot_ts",
         F.when(valid, F.lit("valid")).otherwise(F.lit("broken")).alias("state"),
         F.when(valid, F.size("body")).alias("n_calls"),
-    )
+    ).distinct()
     is_valid = F.col("state") == "valid"
     w = Window.partitionBy("feed").orderBy("snapshot_ts", "object_key")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -95,20 +97,23 @@ def snapshot_entries(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per body element of every valid snapshot, keys null or not.
 
     Columns: feed, object_key, snapshot_ts, snapshot_seq, next_snapshot_ts, pos
-    (0-based array position) and the twelve call fields as text.
+    (0-based array position) and the twelve call fields as text. Copies of a
+    document give copies of its entries; reduce with :func:`distinct_entries`
+    or by key. The join to the manifest is one row per document on each side,
+    and broken documents drop out through it, so the body is parsed once here.
     """
     valid = manifest.where(F.col("state") == "valid").select(
         "object_key", "snapshot_ts", "snapshot_seq", "next_snapshot_ts"
     )
-    paired = docs.where(F.col("body").isNotNull()).join(valid, ["object_key", "snapshot_ts"], "inner")
+    paired = docs.join(valid, ["object_key", "snapshot_ts"], "inner")
     exploded = paired.select(
         "feed",
         "object_key",
         "snapshot_ts",
         "snapshot_seq",
         "next_snapshot_ts",
-        F.posexplode("body").alias("pos", "_entry"),
-    )
+        F.posexplode_outer("body").alias("pos", "_entry"),
+    ).where(F.col("pos").isNotNull())
     return exploded.select(
         "feed",
         "object_key",
@@ -120,6 +125,11 @@ def snapshot_entries(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """Entries with copies of a document counted once."""
+    return entries.distinct()
+
+
 SCAN_COLUMNS = ["feed", "object_key", "snapshot_ts", "pos", *CALL_FIELDS]
 
 

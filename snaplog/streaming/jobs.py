@@ -112,7 +112,7 @@ def change_log_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folde
             F.col("_first").alias("next_snapshot_ts"), "pos", *CALL_FIELDS,
         )
         entries = entries.select(*_ENTRY_COLUMNS).unionByName(carried)
-    diff = diff_ops.snapshot_diff(diff_ops.dedup_entries(entries, spec), spec).where(F.col("snapshot_seq") > 0)
+    diff = diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries, spec), spec).where(F.col("snapshot_seq") > 0)
     write_batch(diff_ops.change_log(diff, spec), f"{folder}/changes", batch_id)
     # New state: each feed's last valid snapshot, or the stored one if the batch had none.
     last = valid.groupBy("feed").agg(F.max("snapshot_seq").alias("snapshot_seq"))

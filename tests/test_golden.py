@@ -82,7 +82,7 @@ def test_addresses(frames):
 
 def test_one_pass_diff_equals_union(frames):
     a = sorted(map(tuple, frames.diff.collect()))
-    b = sorted(map(tuple, diff_ops.change_union(frames.dedup).collect()))
+    b = sorted(map(tuple, diff_ops.change_union(frames.pairs).collect()))
     assert a == b
 
 
