@@ -42,7 +42,9 @@ def dedup_entries(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     others = [c for c in spec.fields if c not in spec.keys]
     keep = F.struct(*_LINK_COLUMNS, *others)
     group = ["feed", "snapshot_seq", *spec.keys]
-    agg = entries.where(_keys_present(spec)).groupBy(*group).agg(F.max_by(keep, F.col("pos")).alias("_e"))
+    # Entries tied on position (rows without one) are told apart by their values.
+    order = F.struct("pos", F.struct(*spec.value_fields))
+    agg = entries.where(_keys_present(spec)).groupBy(*group).agg(F.max_by(keep, order).alias("_e"))
     return agg.select(*group, *[F.col("_e")[c].alias(c) for c in [*_LINK_COLUMNS, *others]])
 
 
@@ -82,9 +84,11 @@ def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
         "feed", *spec.keys, "pos", vals.alias("_v"), F.explode(roles).alias("_r")
     )
     is_cur = F.col("_r.is_cur")
+    # Entries tied on position (rows without one) are told apart by their values.
+    order = F.struct("pos", "_v")
     return rows.groupBy("feed", F.col("_r.seq").alias("snapshot_seq"), *spec.keys).agg(
-        F.max_by(F.when(is_cur, F.col("_v")), F.when(is_cur, F.col("pos"))).alias("cur"),
-        F.max_by(F.when(~is_cur, F.col("_v")), F.when(~is_cur, F.col("pos"))).alias("prev"),
+        F.max_by(F.when(is_cur, F.col("_v")), F.when(is_cur, order)).alias("cur"),
+        F.max_by(F.when(~is_cur, F.col("_v")), F.when(~is_cur, order)).alias("prev"),
         F.max("_r.ts").alias("_ts"),
     )
 
@@ -252,28 +256,29 @@ def snapshot_gaps(manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Consecutive valid snapshots further apart than the poll interval plus a margin.
 
     ``broken_between`` counts the feed's broken documents fetched strictly
-    between the two. Counting uses running sums over the light manifest rows of
-    one feed ordered by fetch time.
+    between the two: each broken document already knows the valid snapshot
+    that follows it (``following_seq``), so this is an equi-join on
+    ``(feed, snapshot_seq)`` and a count.
     """
     limit = spec.poll_seconds + spec.gap_margin_seconds
-    micros = F.unix_micros(F.col("snapshot_ts"))
-    broken = (F.col("state") == "broken").cast("long")
-    by_time = Window.partitionBy("feed").orderBy(micros)
-    counted = manifest.select(
-        "*",
-        F.coalesce(F.sum(broken).over(by_time.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lt"),
-        F.sum(broken).over(by_time.rangeBetween(Window.unboundedPreceding, 0)).alias("_le"),
-    ).where(F.col("state") == "valid")
-    by_seq = Window.partitionBy("feed").orderBy("snapshot_seq")
-    paired = counted.select("*", F.lag("_le").over(by_seq).alias("_prev_le"))
     gap_micros = F.unix_micros(F.col("snapshot_ts")) - F.unix_micros(F.col("prev_snapshot_ts"))
-    return paired.where(F.col("prev_snapshot_ts").isNotNull() & (gap_micros > F.lit(limit * 1_000_000))).select(
+    gaps = manifest.where(
+        (F.col("state") == "valid") & F.col("prev_snapshot_ts").isNotNull() & (gap_micros > F.lit(limit * 1_000_000))
+    ).select("feed", "snapshot_seq", "prev_snapshot_ts", "snapshot_ts", gap_micros.alias("_gap"))
+    broken = manifest.where(F.col("state") == "broken").select(
+        "feed", F.col("following_seq").alias("snapshot_seq"), F.col("snapshot_ts").alias("_b")
+    )
+    strictly_inside = (F.col("_b") > F.col("prev_snapshot_ts")) & (F.col("_b") < F.col("snapshot_ts"))
+    counted = gaps.join(broken, ["feed", "snapshot_seq"], "left").groupBy(
+        "feed", "snapshot_seq", "prev_snapshot_ts", "snapshot_ts", "_gap"
+    ).agg(F.count(F.when(strictly_inside, True)).alias("broken_between"))
+    return counted.select(
         "feed",
         "snapshot_seq",
         "prev_snapshot_ts",
         "snapshot_ts",
-        F.floor(gap_micros / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
-        (F.col("_lt") - F.col("_prev_le")).cast("long").alias("broken_between"),
+        F.floor(F.col("_gap") / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
+        "broken_between",
     )
 
 

@@ -139,8 +139,8 @@ def current_calls_enriched(changes: DataFrame, cache: DataFrame, as_of_epoch: in
     picked = (
         live.where(~_is_delete())
         .groupBy("call_id")
-        .agg(F.max_by(F.struct(*CHANGE_COLUMNS), ordering_micros(ts)).alias("_row"))
-        .select("_row.*")
+        .agg(F.max(F.struct(ordering_micros(ts).alias("_order"), *CHANGE_COLUMNS)).alias("_row"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in CHANGE_COLUMNS])
     )
     if drop_closed:
         closed = (
@@ -167,7 +167,7 @@ def open_calls_as_of(changes: DataFrame, at: str) -> DataFrame:
     rows = changes.withColumn("_ts", ts).where(F.col("_ts") <= parse_instant(F.lit(at)))
     agg = rows.groupBy("call_id").agg(
         max_with_flag(F.col("_ts"), _is_delete()).alias("_packed"),
-        F.max_by(F.struct("update_date", "status", "location"), F.unix_micros(F.col("_ts"))).alias("_row"),
+        F.max(F.struct(F.unix_micros(F.col("_ts")).alias("t"), "update_date", "status", "location")).alias("_row"),
         F.count_distinct(F.col("update_date"), F.col("change_type")).alias("changes_so_far"),
     )
     return agg.where(~flag_of(F.col("_packed"))).select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.address import address_id
 from ..functions.clock import DAY_FORMAT, DOWNLOAD_FORMAT, incident_datetime, local_wall_clock, parse_ntz, shift_hours
 from ..functions.text import INTEGER_TEXT, int_from_text, trim_spaces
+from .sequence import link_neighbours, running_count
 from ..schemas import LATEST_COLUMNS, STAGE_COLUMNS
 from ..spec import CALL_FEED, FeedSpec
 
@@ -187,14 +188,14 @@ def stage_snapshots(stage: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """
     t = parse_ntz(F.col("download_date"), DOWNLOAD_FORMAT)
     rows = stage.withColumn("_t", t).where(F.col("_t").isNotNull())
-    times = rows.groupBy("_t").agg(F.min("download_date").alias("_text"))
-    w = Window.orderBy("_t")
-    snaps = times.select(
-        "_t",
-        "_text",
-        F.row_number().over(w).alias("snapshot_seq"),
-        F.lead("_t").over(w).alias("next_snapshot_ts"),
-    )
+    times = rows.groupBy("_t").agg(F.min("download_date").alias("_text")).withColumn("feed", F.lit("stage"))
+    numbered = running_count(times, "feed", ["_t"], F.lit(True), "snapshot_seq")
+    snaps = link_neighbours(
+        numbered.select("feed", F.col("snapshot_seq").cast("int").alias("snapshot_seq"), "_t", "_text"),
+        "feed",
+        "snapshot_seq",
+        ["_t", "_text"],
+    ).select("_t", "_text", "snapshot_seq", F.col("next__t").alias("next_snapshot_ts"))
     joined = rows.join(snaps, "_t")
     return joined.select(
         F.lit("stage").alias("feed"),

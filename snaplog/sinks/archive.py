@@ -40,7 +40,7 @@ def archive_by_minute(fetches: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFra
         "payload",
     )
     last = rows.groupBy("feed", "minute_utc").agg(
-        F.max_by(F.struct("fetched_at", "object_key", "payload"), "fetched_at").alias("_k")
+        F.max(F.struct("fetched_at", "object_key", "payload")).alias("_k")
     )
     local = local_wall_clock(F.col("minute_utc").cast("timestamp_ntz"), spec.zone)
     return last.select(

@@ -68,7 +68,10 @@ def full_refresh(spark: SparkSession, name: str, rows: DataFrame) -> None:
 def one_per_key(rows: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """One row per key: the greatest ``download_datetime`` (any one when tied)."""
     others = [c for c in LATEST_COLUMNS if c not in spec.keys]
-    newest = rows.groupBy(*spec.keys).agg(F.max_by(F.struct(*others), "download_datetime").alias("_r"))
+    # Rows tied on download time are told apart by their values, so reruns agree.
+    newest = rows.groupBy(*spec.keys).agg(
+        F.max_by(F.struct(*others), F.struct("download_datetime", F.struct(*others))).alias("_r")
+    )
     return newest.select(*spec.keys, *[F.col("_r")[c].alias(c) for c in others]).select(*LATEST_COLUMNS)
 
 

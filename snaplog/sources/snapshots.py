@@ -18,9 +18,10 @@ reductions that follow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sequence import link_neighbours, running_count
 from ..schemas import CALL_FIELDS, DOCUMENT_SCHEMA
 
 
@@ -54,10 +55,13 @@ def parse_documents(feed_snapshots: DataFrame) -> DataFrame:
 def manifest_from_documents(docs: DataFrame) -> DataFrame:
     """Every document with its validity, size and order, plus links between snapshots.
 
-    Valid snapshots of a feed are numbered 1, 2, ... by fetch time. Each valid
-    row also carries the previous valid snapshot (``prev_object_key``,
-    ``prev_snapshot_ts``) and the next valid snapshot's time
-    (``next_snapshot_ts``), which is how diffs find their pairs.
+    Valid snapshots of a feed are numbered 1, 2, ... by fetch time (then object
+    key). Each valid row also carries the previous valid snapshot
+    (``prev_object_key``, ``prev_snapshot_ts``) and the next one's time
+    (``next_snapshot_ts``), which is how diffs find their pairs; each broken row
+    carries ``following_seq``, the number of the next valid snapshot. Numbering
+    is range-partitioned, so a feed with very many documents is not numbered by
+    one task.
     """
     valid = F.col("body").isNotNull()
     light = docs.select(
@@ -68,26 +72,40 @@ def manifest_from_documents(docs: DataFrame) -> DataFrame:
         F.when(valid, F.size("body")).alias("n_calls"),
     ).distinct()
     is_valid = F.col("state") == "valid"
-    w = Window.partitionBy("feed").orderBy("snapshot_ts", "object_key")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    prev = F.last(F.when(is_valid, F.struct("object_key", "snapshot_ts")), ignorenulls=True).over(before)
-    return light.select(
+    numbered = running_count(light, "feed", ["snapshot_ts", "object_key"], is_valid, "_valid_upto")
+    valid_rows = link_neighbours(
+        numbered.where(is_valid).select("feed", F.col("_valid_upto").cast("int").alias("snapshot_seq"),
+                                        "object_key", "snapshot_ts", "n_calls"),
+        "feed",
+        "snapshot_seq",
+        ["object_key", "snapshot_ts", "n_calls"],
+    ).select(
         "feed",
         "object_key",
         "snapshot_ts",
-        "state",
+        F.lit("valid").alias("state"),
         "n_calls",
-        F.when(is_valid, F.sum(is_valid.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .cast("int")
-        .alias("snapshot_seq"),
+        "snapshot_seq",
+        local_label_of(F.col("object_key")).alias("local_label"),
+        "prev_object_key",
+        "prev_snapshot_ts",
+        "next_snapshot_ts",
+        F.lit(None).cast("int").alias("following_seq"),
+    )
+    broken_rows = numbered.where(~is_valid).select(
+        "feed",
+        "object_key",
+        "snapshot_ts",
+        "state",
+        F.lit(None).cast("int").alias("n_calls"),
+        F.lit(None).cast("int").alias("snapshot_seq"),
         local_label_of(F.col("object_key")).alias("local_label"),
-        F.when(is_valid, prev["object_key"]).alias("prev_object_key"),
-        F.when(is_valid, prev["snapshot_ts"]).alias("prev_snapshot_ts"),
-        F.when(is_valid, F.first(F.when(is_valid, F.col("snapshot_ts")), ignorenulls=True).over(after)).alias(
-            "next_snapshot_ts"
-        ),
+        F.lit(None).cast("string").alias("prev_object_key"),
+        F.lit(None).cast("timestamp").alias("prev_snapshot_ts"),
+        F.lit(None).cast("timestamp").alias("next_snapshot_ts"),
+        (F.col("_valid_upto") + 1).cast("int").alias("following_seq"),
     )
+    return valid_rows.unionByName(broken_rows)
 
 
 MANIFEST_COLUMNS = ["feed", "object_key", "snapshot_ts", "state", "n_calls", "snapshot_seq", "local_label"]
@@ -140,15 +158,14 @@ def entries_from_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     one document each: ``rows`` holds ``feed, snapshot_seq`` and the call
     fields; ``manifest`` lists every valid snapshot ``(feed, snapshot_seq,
     snapshot_ts)``, empty ones included, because an empty snapshot has no rows
-    to say it exists.
+    to say it exists. Sequence numbers must be consecutive per feed.
     """
-    w = Window.partitionBy("feed").orderBy("snapshot_seq")
-    linked = manifest.select(
+    linked = link_neighbours(
+        manifest.select("feed", F.col("snapshot_seq").cast("int").alias("snapshot_seq"), "snapshot_ts"),
         "feed",
-        F.col("snapshot_seq").cast("int").alias("snapshot_seq"),
-        "snapshot_ts",
-        F.lead("snapshot_ts").over(w).alias("next_snapshot_ts"),
-    )
+        "snapshot_seq",
+        ["snapshot_ts"],
+    ).select("feed", "snapshot_seq", "snapshot_ts", "next_snapshot_ts")
     joined = rows.withColumn("snapshot_seq", F.col("snapshot_seq").cast("int")).join(
         linked, ["feed", "snapshot_seq"], "inner"
     )
