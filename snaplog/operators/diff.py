@@ -67,29 +67,22 @@ def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     the value fields (null when absent), and ``_ts``, the snapshot's time.
     """
     vals = F.struct(*spec.value_fields)
-    roles = F.array_compact(
-        F.array(
-            F.struct(F.col("snapshot_seq").alias("seq"), F.lit(True).alias("is_cur"), F.col("snapshot_ts").alias("ts")),
-            F.when(
-                F.col("next_snapshot_ts").isNotNull(),
-                F.struct(
-                    (F.col("snapshot_seq") + 1).alias("seq"),
-                    F.lit(False).alias("is_cur"),
-                    F.col("next_snapshot_ts").alias("ts"),
-                ),
-            ),
-        )
-    )
+    # Role 0: the entry in its own snapshot; role 1: the same entry as the previous
+    # one of the next snapshot (only when there is a next snapshot).
+    roles = F.array(F.lit(0), F.when(F.col("next_snapshot_ts").isNotNull(), F.lit(1)))
     rows = entries.where(_keys_present(spec)).select(
-        "feed", *spec.keys, "pos", vals.alias("_v"), F.explode(roles).alias("_r")
+        "feed", *spec.keys, "snapshot_seq", "snapshot_ts", "next_snapshot_ts",
+        F.struct("pos", vals.alias("v")).alias("_e"), F.explode(roles).alias("_role"),
+    ).where(F.col("_role").isNotNull())
+    is_cur = F.col("_role") == 0
+    # The largest (pos, values) wins: the last entry in array order, ties told apart by values.
+    paired = rows.groupBy("feed", (F.col("snapshot_seq") + F.col("_role")).alias("snapshot_seq"), *spec.keys).agg(
+        F.max(F.when(is_cur, F.col("_e"))).alias("_cur"),
+        F.max(F.when(~is_cur, F.col("_e"))).alias("_prev"),
+        F.max(F.when(is_cur, F.col("snapshot_ts")).otherwise(F.col("next_snapshot_ts"))).alias("_ts"),
     )
-    is_cur = F.col("_r.is_cur")
-    # Entries tied on position (rows without one) are told apart by their values.
-    order = F.struct("pos", "_v")
-    return rows.groupBy("feed", F.col("_r.seq").alias("snapshot_seq"), *spec.keys).agg(
-        F.max_by(F.when(is_cur, F.col("_v")), F.when(is_cur, order)).alias("cur"),
-        F.max_by(F.when(~is_cur, F.col("_v")), F.when(~is_cur, order)).alias("prev"),
-        F.max("_r.ts").alias("_ts"),
+    return paired.select(
+        "feed", "snapshot_seq", *spec.keys, F.col("_cur.v").alias("cur"), F.col("_prev.v").alias("prev"), "_ts"
     )
 
 
