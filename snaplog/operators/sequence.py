@@ -5,7 +5,8 @@ feed that holds a large share of all documents would then be numbered by a
 single task. Instead, rows are range-partitioned by ``(group, order)`` so a large
 group spreads over many contiguous ranges, each range numbers its own rows, and
 each range's offset is the total of the ranges before it (a table with one row
-per range and group).
+per range and group). The input is expected to be light (one row per
+document, not per entry).
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def running_count(df: DataFrame, group: str, order: list[str], flag: Column, out: str,
                   partitions: int | None = None) -> DataFrame:
@@ -22,8 +25,13 @@ def running_count(df: DataFrame, group: str, order: list[str], flag: Column, out
     ``partitions`` sets the number of ranges (the session's shuffle partitions
     by default).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    flagged = df.withColumn("_flag", flag.cast("long"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input before shuffling it, and the numbered
+    # rows are read twice below; a reliable checkpoint in the shared folder
+    # computes the input once and cuts its lineage.
+    shared_dir(spark)
+    flagged = df.withColumn("_flag", flag.cast("long")).checkpoint(eager=True)
     ranged = flagged.repartitionByRange(n, group, *order).withColumn("_range", F.spark_partition_id())
     within = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_flag").over(within))

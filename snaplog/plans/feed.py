@@ -218,12 +218,21 @@ def change_log_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec =
     return diff_ops.change_log(diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries, spec), spec), spec)
 
 
-def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
-    """Current active calls of a feed given as snapshot rows: diff, stamp, then report."""
+def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, folder: str,
+                           spec: FeedSpec = CALL_FEED) -> DataFrame:
+    """Current active calls of a feed given as snapshot rows.
+
+    Diffs and stamps the snapshots, appends the changes to the change table in
+    ``folder`` (new rows only), and reports from that table, which the report
+    reads twice (newest time per call, then the rows at it).
+    """
     from ..operators.history import current_active_calls
 
-    changes = change_log_from_rows(rows, manifest, spec).drop("feed")
-    return current_active_calls(changes).select(
+    spark = rows.sparkSession
+    changes = change_log_from_rows(rows, manifest, spec)
+    append_new(spark, changes, f"{folder}/changes", ["feed", "call_id", "update_date", "change_type"])
+    table = spark.read.parquet(f"{folder}/changes").drop("feed")
+    return current_active_calls(table).select(
         "call_id", "update_date", "change_type", "incident_number", "unit_number", "status", "address_id", "r"
     )
 
