@@ -419,3 +419,23 @@ SELECT v.feed, v.snapshot_seq, v.snapshot_ts, CAST(coalesce(adds, 0) AS BIGINT)
   CAST(coalesce(new_addresses, 0) AS BIGINT) AS new_addresses
 FROM valid v LEFT JOIN counts c ON v.feed = c.feed AND v.snapshot_seq = c.snapshot_seq
 LEFT JOIN fresh f ON v.feed = f.feed AND v.snapshot_seq = f.snapshot_seq"""
+
+SNAPSHOT_ARCHIVE_SQL = """
+WITH rows AS (
+  SELECT nullif(regexp_extract(object_key, '^raw/([^/]+)/', 1), '') AS feed,
+    date_trunc('minute', fetched_at) AS minute_utc, fetched_at, object_key, payload
+  FROM feed_snapshots
+), last AS (
+  SELECT feed, minute_utc, max(fetched_at) AS fetched_at FROM rows GROUP BY feed, minute_utc
+)
+SELECT DISTINCT r.feed, r.minute_utc,
+  strftime(r.minute_utc AT TIME ZONE 'America/Chicago', '%Y%m%d%H%M') AS local_label,
+  CAST(r.minute_utc AT TIME ZONE 'UTC' AS DATE) AS archive_day, r.fetched_at, r.payload
+FROM rows r JOIN last l ON r.feed = l.feed AND r.minute_utc = l.minute_utc AND r.fetched_at = l.fetched_at
+"""
+
+SNAPSHOT_RETENTION_SQL = """
+SELECT DISTINCT object_key, fetched_at, payload FROM feed_snapshots
+WHERE fetched_at > TIMESTAMPTZ '2024-11-04 12:00:00+00' - INTERVAL 72 HOUR
+  AND fetched_at <= TIMESTAMPTZ '2024-11-04 12:00:00+00'
+"""

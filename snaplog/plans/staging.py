@@ -329,3 +329,56 @@ SELECT coalesce(n.incident_number, o.incident_number) AS incident_number,
   {", ".join(f"coalesce(n.{c}, o.{c}) AS {c}" for c in LATEST_COLUMNS[1:])}
 FROM new n FULL OUTER JOIN old o ON n.incident_number = o.incident_number AND n.unit_number = o.unit_number
 """
+
+ADDRESS_HOTSPOTS_SQL = """
+WITH keyed AS (
+  SELECT CASE WHEN location IS NOT NULL THEN sha1(
+      (CASE WHEN block IS NOT NULL AND length(block) > 0 THEN 'exact' ELSE 'intersection' END) || '|' ||
+      coalesce(lower(block), '') || '|' ||
+      array_to_string(list_transform(string_split(location, '/'), lambda s: lower(regexp_replace(s,
+        '^[\\s\\x{0085}\\x{00a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{000b}\\x{001c}-\\x{001f}]+|[\\s\\x{0085}\\x{00a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{000b}\\x{001c}-\\x{001f}]+$',
+        '', 'g'))), ',') || '|dallas|tx') END AS address_id,
+    trim(incident_number, ' ') AS i, trim(unit_number, ' ') AS u
+  FROM stage_rows
+), usable AS (
+  SELECT * FROM keyed WHERE address_id IS NOT NULL AND i IS NOT NULL AND i <> '' AND u IS NOT NULL AND u <> ''
+), per AS (
+  SELECT address_id, CAST(count(DISTINCT (i, u)) AS BIGINT) AS calls, CAST(count(*) AS BIGINT) AS row_count
+  FROM usable GROUP BY address_id
+)
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, address_id ASC) AS INTEGER) AS rank, address_id, calls, row_count
+FROM per ORDER BY calls DESC, address_id ASC LIMIT 20
+"""
+
+STAGE_CHANGE_LOG_SQL = """
+WITH t AS (
+  SELECT *, try_strptime(download_date, '%Y-%m-%d %H:%M') AS ts FROM stage_rows
+  WHERE try_strptime(download_date, '%Y-%m-%d %H:%M') IS NOT NULL
+    AND incident_number IS NOT NULL AND unit_number IS NOT NULL
+), snaps AS (
+  SELECT ts, row_number() OVER (ORDER BY ts) AS seq FROM (SELECT DISTINCT ts FROM t)
+), e AS (
+  SELECT t.*, snaps.seq FROM t JOIN snaps ON t.ts = snaps.ts
+), one AS (
+  SELECT * FROM e QUALIFY count(*) OVER (PARTITION BY seq, incident_number, unit_number) = 1
+), last AS (SELECT max(seq) AS m FROM snaps),
+pairs AS (
+  SELECT coalesce(c.seq, p.seq + 1) AS seq, coalesce(c.incident_number, p.incident_number) AS incident_number,
+    coalesce(c.unit_number, p.unit_number) AS unit_number,
+    CASE WHEN p.seq IS NULL THEN 'add' WHEN c.seq IS NULL THEN 'delete'
+      WHEN lower(c.division) IS DISTINCT FROM lower(p.division) OR lower(c.nature_of_call) IS DISTINCT FROM lower(p.nature_of_call)
+        OR lower(c.priority) IS DISTINCT FROM lower(p.priority) OR lower(c.date) IS DISTINCT FROM lower(p.date)
+        OR lower(c.time) IS DISTINCT FROM lower(p.time) OR lower(c.block) IS DISTINCT FROM lower(p.block)
+        OR lower(c.location) IS DISTINCT FROM lower(p.location) OR lower(c.beat) IS DISTINCT FROM lower(p.beat)
+        OR lower(c.reporting_area) IS DISTINCT FROM lower(p.reporting_area) OR lower(c.status) IS DISTINCT FROM lower(p.status)
+      THEN 'update' END AS change_type,
+    CASE WHEN c.seq IS NULL THEN p.status ELSE c.status END AS status,
+    CASE WHEN c.seq IS NULL THEN p.priority ELSE c.priority END AS priority,
+    CASE WHEN c.seq IS NULL THEN p.location ELSE c.location END AS location
+  FROM one c FULL OUTER JOIN (SELECT * FROM one WHERE seq < (SELECT m FROM last)) p
+    ON c.seq = p.seq + 1 AND c.incident_number = p.incident_number AND c.unit_number = p.unit_number
+)
+SELECT strftime(s.ts, '%Y-%m-%d %H:%M') AS download, change_type, incident_number, unit_number, status, priority,
+  location
+FROM pairs JOIN snaps s ON pairs.seq = s.seq WHERE change_type IS NOT NULL
+"""
