@@ -16,7 +16,7 @@ from ..sinks.text import read_pipe_text
 from ..sources.snapshots import SCAN_COLUMNS
 from ..sources.tables import read_table
 from ..streaming import jobs
-from ..streaming.common import read_all, read_latest
+from ..streaming.common import read_latest
 
 
 def stream_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -76,5 +76,3 @@ def stream_change_rate_windows(spark: SparkSession, root: str, folder: str | Non
     latest = read_latest(spark, f"{folder}/counts", jobs.RATE_SCHEMA)
     return latest if latest is not None else spark.createDataFrame([], jobs.RATE_SCHEMA)
 
-
-__all__ = ["read_all"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from snaplog.schemas import CALL_FIELDS, FEED_SNAPSHOTS_SCHEMA
+from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA
 
 DAY = "2024-09-01T00:00:00.000"
 
@@ -68,5 +68,3 @@ def snapshot_rows(snapshots=SNAPSHOTS, extra=()):
 def feed_frame(spark, rows):
     return spark.createDataFrame(rows, FEED_SNAPSHOTS_SCHEMA)
 
-
-__all__ = ["CALL_FIELDS"]
