@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import address_columns
 from ..functions.text import joined, sha1_hex
 from ..schemas import CALL_FIELDS, CHANGE_COLUMNS
 from ..spec import CALL_FEED, FeedSpec
+from .sequence import link_neighbours, running_count
 
 _LINK_COLUMNS = ["object_key", "snapshot_ts", "next_snapshot_ts"]
 
@@ -179,9 +180,18 @@ def snapshot_replay(diff: DataFrame, dedup: DataFrame, manifest: DataFrame, spec
     ``matches_snapshot`` is true when the key is there with equal values,
     ignoring case.
     """
-    w = Window.partitionBy("feed", *spec.keys).orderBy("snapshot_seq")
-    events = diff.select("feed", "snapshot_seq", *spec.keys, "change_type", *spec.value_fields).withColumn(
-        "_next", F.lead("snapshot_seq").over(w)
+    # Each key's events in order, numbered without gathering a key in one task,
+    # then linked to the key's next event.
+    key = F.struct("feed", *spec.keys)
+    events = diff.select(key.alias("_key"), "snapshot_seq", "change_type", F.struct(*spec.value_fields).alias("_v"))
+    numbered = running_count(events, "_key", ["snapshot_seq"], F.lit(True), "_n")
+    linked = link_neighbours(numbered, "_key", "_n", ["snapshot_seq", "change_type", "_v"])
+    events = linked.select(
+        *[F.col(f"_key.{c}").alias(c) for c in ["feed", *spec.keys]],
+        "snapshot_seq",
+        "change_type",
+        *[F.col(f"_v.{c}").alias(c) for c in spec.value_fields],
+        F.col("next_snapshot_seq").alias("_next"),
     )
     last = manifest.where(F.col("state") == "valid").groupBy("feed").agg(F.max("snapshot_seq").alias("_last"))
     held = events.where(F.col("change_type") != "delete").join(last, "feed")

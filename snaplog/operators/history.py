@@ -8,7 +8,7 @@ in one task the way a window partitioned by call would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clock import (
@@ -26,6 +26,7 @@ from ..functions.clock import (
 from ..functions.text import epoch_from_text, int_from_text
 from ..schemas import CHANGE_COLUMNS
 from ..spec import CALL_FEED, FeedSpec
+from .sequence import link_neighbours, running_count
 
 
 def _is_delete(column: str = "change_type") -> Column:
@@ -182,19 +183,19 @@ def open_calls_as_of(changes: DataFrame, at: str) -> DataFrame:
 def call_versions(changes: DataFrame) -> DataFrame:
     """Validity intervals: each add or update lasts until the call's next change.
 
-    ``closed`` tells whether that next change includes a delete.
+    ``closed`` tells whether that next change includes a delete. Each call's
+    distinct change times are numbered with range-partitioned running counts and
+    linked to their successor by an aggregate on ``(call_id, number)``, so a call
+    with a very long history is not handled by one task.
     """
     rows = dedup_changes(changes).withColumn("_ts", _update_ts()).where(F.col("_ts").isNotNull())
     times = rows.groupBy("call_id", "_ts").agg(F.max(_is_delete().cast("int")).alias("_del"))
-    w = Window.partitionBy("call_id").orderBy("_ts")
-    times = times.select(
-        "call_id",
-        "_ts",
-        F.lead("_ts").over(w).alias("valid_to"),
-        (F.lead("_del").over(w) == 1).alias("_next_del"),
+    numbered = running_count(times, "call_id", ["_ts"], F.lit(True), "_n")
+    linked = link_neighbours(numbered, "call_id", "_n", ["_ts", "_del"]).select(
+        "call_id", "_ts", F.col("next__ts").alias("valid_to"), (F.col("next__del") == 1).alias("_next_del")
     )
     versions = rows.where(F.col("change_type").isin("add", "update"))
-    out = versions.join(times, ["call_id", "_ts"], "inner")
+    out = versions.join(linked, ["call_id", "_ts"], "inner")
     return out.select(
         "call_id",
         F.col("_ts").cast("timestamp_ntz").alias("valid_from"),

@@ -34,7 +34,9 @@ def running_count(df: DataFrame, group: str, order: list[str], flag: Column, out
     flagged = df.withColumn("_flag", flag.cast("long")).checkpoint(eager=True)
     ranged = flagged.repartitionByRange(n, group, *order).withColumn("_range", F.spark_partition_id())
     within = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum("_flag").over(within))
+    # Range bounds come from a random sample, so the range of each row is fixed
+    # once, by a second checkpoint, before totals and rows are joined back.
+    local = ranged.withColumn("_local", F.sum("_flag").over(within)).checkpoint(eager=True)
     totals = local.groupBy("_range", group).agg(F.sum("_flag").alias("_total"))
     before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", group, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
