@@ -29,8 +29,12 @@ def route_of(source: Column) -> Column:
 
 
 def unique_records(records: DataFrame) -> DataFrame:
-    """Each ``event_id`` once (redelivered records are exact copies)."""
-    return records.dropDuplicates(["event_id"])
+    """Each ``event_id`` once.
+
+    Redelivered records are exact copies, so a hash aggregate over whole rows
+    removes them and merges copies map-side before the shuffle.
+    """
+    return records.distinct()
 
 
 def insert_routing(records: DataFrame) -> DataFrame:
