@@ -2,7 +2,7 @@
 
 Fetches are grouped by the UTC minute they happened in, and the last fetch of a
 minute wins. The local-minute label (which repeats in the autumn hour) is kept
-beside the UTC minute for reference but never used as a key.
+beside the UTC minute as a label but never used as a key.
 """
 
 from __future__ import annotations
