@@ -2,11 +2,12 @@
 
 A window partitioned by a group sends all of that group's rows to one task; a
 feed that holds a large share of all documents would then be numbered by a
-single task. Instead, rows are range-partitioned by ``(group, order)`` so a large
-group spreads over many contiguous ranges, each range numbers its own rows, and
-each range's offset is the total of the ranges before it (a table with one row
-per range and group). The input is expected to be light (one row per
-document, not per entry).
+single task. When the largest group is small enough that this is harmless, a
+window is used; otherwise rows are range-partitioned by ``(group, order)`` so a
+large group spreads over many contiguous ranges, each range numbers its own
+rows, and each range's offset is the total of the ranges before it (a table
+with one row per range and group). Inputs are light rows (one per document or
+per change time), never entries.
 """
 
 from __future__ import annotations
@@ -17,21 +18,29 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
+# Groups up to this many rows are numbered by a plain window: one task per group
+# is then a proven, modest amount of work.
+WINDOW_GROUP_LIMIT = 2_000_000
+
+
 def running_count(df: DataFrame, group: str, order: list[str], flag: Column, out: str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, window_group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true up to and including each row.
 
-    Rows are ordered by ``order`` within ``group``; the order must be total.
-    ``partitions`` sets the number of ranges (the session's shuffle partitions
-    by default).
+    Rows are ordered by ``order`` within ``group``; the order must be total. The
+    input is computed once (a reliable checkpoint in the shared folder) and the
+    largest group is counted: groups no larger than ``window_group_limit`` are
+    numbered by a window per group, larger ones by range-partitioned running
+    counts over ``partitions`` ranges (the session's shuffle partitions by default).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples its input before shuffling it, and the numbered
-    # rows are read twice below; a reliable checkpoint in the shared folder
-    # computes the input once and cuts its lineage.
     shared_dir(spark)
     flagged = df.withColumn("_flag", flag.cast("long")).checkpoint(eager=True)
+    largest = flagged.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_group_limit:
+        w = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return flagged.select(*df.columns, F.sum("_flag").over(w).alias(out))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = flagged.repartitionByRange(n, group, *order).withColumn("_range", F.spark_partition_id())
     within = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Range bounds come from a random sample, so the range of each row is fixed
