@@ -50,3 +50,7 @@ def test_coalesce_merge_matches_sql_on_keys_and_times(spark, medium_root):
     cols = "incident_number, unit_number, download_datetime, partition_key"
     got = S.coalesce_merge(spark, medium_root).select(*cols.split(", "))
     assert_same(got, duck(medium_root, f"SELECT {cols} FROM ({S.COALESCE_MERGE_SQL})"))
+
+
+def test_incremental_merge_matches_sql_on_odd_rows(spark, odd_root):
+    assert_same(S.stage_incremental_merge(spark, odd_root), duck(odd_root, S.STAGE_INCREMENTAL_MERGE_SQL))
