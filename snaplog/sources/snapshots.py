@@ -25,6 +25,11 @@ from ..operators.sequence import link_neighbours, running_count
 from ..schemas import CALL_FIELDS, DOCUMENT_SCHEMA
 
 
+# Up to this many valid snapshots (about 80 bytes each) the manifest is broadcast
+# to the document scan; beyond it the join shuffles both sides by document.
+BROADCAST_SNAPSHOTS = 250_000
+
+
 def feed_of(object_key: Column) -> Column:
     """The object-key segment between ``raw/`` and the next ``/``."""
     f = F.regexp_extract(object_key, r"^raw/([^/]+)/", 1)
@@ -123,6 +128,10 @@ def snapshot_entries(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     valid = manifest.where(F.col("state") == "valid").select(
         "object_key", "snapshot_ts", "snapshot_seq", "next_snapshot_ts"
     )
+    # Broadcasting the manifest spares shuffling every document; it is done only
+    # when the count of valid snapshots keeps the broadcast small.
+    if valid.count() <= BROADCAST_SNAPSHOTS:
+        valid = F.broadcast(valid)
     paired = docs.join(valid, ["object_key", "snapshot_ts"], "inner")
     exploded = paired.select(
         "feed",
