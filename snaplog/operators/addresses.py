@@ -10,6 +10,7 @@ resolver can run instead through Arrow batches (:func:`geocode_with_resolver`).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -97,22 +98,32 @@ GEOCODE_SCHEMA = T.StructType(
 
 
 def geocode_with_resolver(requests: DataFrame, resolver: Callable[[str], list[dict]], resolved_at_epoch: int,
-                          spec: FeedSpec = CALL_FEED, partitions: int | None = None) -> DataFrame:
+                          spec: FeedSpec = CALL_FEED, partitions: int | None = None,
+                          requests_per_second: float | None = None) -> DataFrame:
     """Resolve ``(address_id, query)`` rows with a caller's resolver function.
 
     The resolver maps one query to a list of ``{label, latitude, longitude}``
     dicts. It runs inside Arrow batches on the executors; spreading requests
-    over ``partitions`` tasks bounds the number of concurrent calls. A failing
-    lookup is recorded per row (``failed = true``, null ``addresses``) and must
-    not be cached. Write the result once before reusing it: Spark may recompute
-    a partition, and every recomputation calls the resolver again.
+    over ``partitions`` tasks bounds the number of concurrent calls, and with
+    ``requests_per_second`` each task keeps to its share of that rate. A
+    failing lookup is recorded per row (``failed = true``, null ``addresses``)
+    and must not be cached. Write the result once before reusing it: Spark may
+    recompute a partition, and every recomputation calls the resolver again.
     """
     expires = resolved_at_epoch + spec.ttl_seconds
+    tasks = partitions or requests.rdd.getNumPartitions()
+    gap = tasks / requests_per_second if requests_per_second else 0.0
 
     def resolve(batches):
+        last = 0.0
         for pdf in batches:
             out, failed = [], []
             for q in pdf["query"]:
+                if gap:
+                    wait = last + gap - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    last = time.monotonic()
                 try:
                     found = resolver(q) or []
                     out.append([{"label": c.get("label"), "latitude": c.get("latitude"),

@@ -34,7 +34,8 @@ def test_resolver_hook(spark):
             return []
         return [{"label": "100 Main St", "latitude": 32.7, "longitude": -96.8}]
 
-    out = {r["address_id"]: r for r in addr_ops.geocode_with_resolver(requests, resolver, 1_000).collect()}
+    resolved = addr_ops.geocode_with_resolver(requests, resolver, 1_000, partitions=2, requests_per_second=100)
+    out = {r["address_id"]: r for r in resolved.collect()}
     assert out["a1"]["failed"] is False and out["a1"]["addresses"][0]["label"] == "100 Main St"
     assert out["a1"]["expires_on"] == 1_000 + 129_600
     assert out["a2"]["addresses"] == [] and out["a2"]["failed"] is False
