@@ -82,7 +82,8 @@ def encode_cache_items(cache: DataFrame) -> DataFrame:
         tagged.encode_number(F.col("expires_on")).alias("expires_on"),
         tagged.encode_candidates(F.col("addresses")).alias("addresses"),
     )
-    return cache.select("address_id", F.to_json(item).alias("item"))
+    # Null members are left out, so a null value is written as {"NULL": true} alone.
+    return cache.select("address_id", F.to_json(item, {"ignoreNullFields": "true"}).alias("item"))
 
 
 OUTBOX_SCHEMA = T.StructType(
