@@ -123,3 +123,19 @@ def test_stream_open_calls_by_division(spark, medium_root, tmp_path):
     last = frames.manifest.where("state = 'valid'").groupBy("feed").agg(F.max("snapshot_seq").alias("snapshot_seq"))
     want = frames.dedup.join(last, ["feed", "snapshot_seq"]).groupBy("feed", "division").count()
     assert_same(got, [tuple(r) for r in want.collect()])
+
+
+def test_stream_address_cache_split_equals_one_batch(spark, medium_root, tmp_path):
+    from snaplog.plans import streams as ST
+    from snaplog.schemas import ADDRESS_CACHE_SCHEMA
+
+    source, release, n = staged(medium_root, "feed_snapshots", tmp_path, 4)
+    folder = str(tmp_path / "job")
+    cache = spark.read.parquet(f"{medium_root}/address_cache.parquet")
+    gazetteer = spark.read.parquet(f"{medium_root}/gazetteer.parquet")
+    release(2)
+    jobs.stream_address_cache(spark, source, folder, cache, gazetteer, max_files_per_trigger=1)
+    release(n)
+    jobs.stream_address_cache(spark, source, folder, cache, gazetteer, max_files_per_trigger=1)
+    got = read_latest(spark, f"{folder}/cache", ADDRESS_CACHE_SCHEMA)
+    assert_same(got, [tuple(r) for r in ST.stream_address_cache(spark, medium_root).collect()])
