@@ -81,3 +81,29 @@ def link_neighbours(rows: DataFrame, group: str, seq: str, carry: list[str]) ->
         *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carry],
         *[F.col(f"_next.{c}").alias(f"next_{c}") for c in carry],
     )
+
+
+def max_before(df: DataFrame, group: str, order: list[str], value: str, out: str,
+               partitions: int | None = None, window_group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+    """Add ``out``: the largest ``value`` among the rows before each row of its group.
+
+    Null for a group's first row. Same strategy as :func:`running_count`: a window
+    per group when the largest group is small, otherwise range-partitioned
+    running maxima combined with the maxima of the ranges before.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    light = df.checkpoint(eager=True)
+    largest = light.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_group_limit:
+        w = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return light.select(*df.columns, F.max(value).over(w).alias(out))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = light.repartitionByRange(n, group, *order).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(within)).checkpoint(eager=True)
+    tops = local.groupBy("_range", group).agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = tops.select("_range", group, F.max("_top").over(before).alias("_prefix"))
+    joined = local.join(prefix, ["_range", group], "inner")
+    return joined.select(*df.columns, F.greatest(F.col("_local"), F.col("_prefix")).alias(out))

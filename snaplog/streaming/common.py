@@ -10,11 +10,13 @@ stream checkpoint this gives each output row once across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.sequence import max_before
+
 # How long a copy of an already-seen record may trail the newest record and
 # still be recognised as a copy. Copies later than this are dropped as late.
 COPY_HORIZON = "7 days"
@@ -102,8 +104,7 @@ def split_late(batch: DataFrame, prior_max: DataFrame | None) -> tuple[DataFrame
     )
     # Lateness is decided on light rows (no payload), then joined back by row identity.
     light = rows.select("feed", "fetched_at", "_mtime", "_file", "_row")
-    w = Window.partitionBy("feed").orderBy("_mtime", "_file", "_row").rowsBetween(Window.unboundedPreceding, -1)
-    light = light.withColumn("_before", F.max("fetched_at").over(w))
+    light = max_before(light, "feed", ["_mtime", "_file", "_row"], "fetched_at", "_before")
     if prior_max is not None:
         light = light.join(prior_max, "feed", "left")
     else:

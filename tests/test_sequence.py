@@ -28,3 +28,18 @@ def test_link_neighbours(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z"), ("b", 1, "w")], "g string, s int, v string")
     got = {(r["g"], r["s"]): (r["prev_v"], r["next_v"]) for r in link_neighbours(df, "g", "s", ["v"]).collect()}
     assert got == {("a", 1): (None, "y"), ("a", 2): ("x", "z"), ("a", 3): ("y", None), ("b", 1): (None, None)}
+
+
+def test_max_before_both_ways(spark):
+    from snaplog.operators.sequence import max_before
+
+    rng = random.Random(11)
+    rows = [("hot" if rng.random() < 0.7 else "cold", i, rng.randrange(1000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    expected, best = {}, {}
+    for g, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        expected[(g, t)] = best.get(g)
+        best[g] = v if best.get(g) is None else max(best[g], v)
+    for limit in (0, 10_000):
+        out = max_before(df, "g", ["t"], "v", "m", partitions=8, window_group_limit=limit)
+        assert {(r["g"], r["t"]): r["m"] for r in out.collect()} == expected
