@@ -18,6 +18,8 @@ from .text import SPACE, words
 
 #: Source tables up to this many rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
+#: Parts of a source that are counted on their own; a shard is one or more of them.
+LOTS = 65_536
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: float = 3) -> DataFrame:
@@ -78,18 +80,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: in
     kept = [c for c in docs.columns if c not in own]
     shared_dir(docs.sparkSession)
     sized = docs.select(*kept, F.size(words(F.col(text))).cast("long").alias("size"),
-                        F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).alias("_order"))
-    sources = source_targets(
-        sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs")), weights, limit)
+                        F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).alias("_order")).withColumn("_lot", F.pmod("_order", F.lit(LOTS)))
+    # One pass counts the words of all texts; sources and shards are sums of these lots.
+    lots = sized.groupBy(F.col(source).alias("source"), "_lot").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).checkpoint()
+    sources = source_targets(lots.groupBy("source").agg(F.sum("words").alias("source_size"), F.sum("docs").alias("_docs")), weights, limit)
     sources = sources.withColumn("_all", F.lit(0)).withColumn("_seats", F.round(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("long"))
     # Shards grow with the root of a source, so that neither a shard nor a source's list of shards gets long.
     sources = highest_quotients(sources, ["_all"], "source_no", "target", "_seats", "_source_seats").select(
         F.col("source").alias("_source"), "source_no", "source_size", "target", "_source_seats",
         F.ceil(F.sqrt("_docs") / 4).alias("_shards")).checkpoint()
-    few = sources.count() <= BROADCAST_SOURCES
-    dealt = sized.join(F.broadcast(sources) if few else sources, F.col(source).eqNullSafe(F.col("_source"))).withColumn(
-        "_shard", F.pmod("_order", "_shards"))
-    shards = dealt.groupBy("source_no", "_shard", "_source_seats").agg(F.sum("size").alias("_words"))
+    few = F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+    shard = F.pmod("_lot", "_shards").alias("_shard")
+    shards = lots.join(few, lots["source"].eqNullSafe(F.col("_source"))).groupBy("source_no", shard, "_source_seats").agg(F.sum("words").alias("_words"))
+    dealt = sized.join(few, F.col(source).eqNullSafe(F.col("_source"))).withColumn("_shard", shard)
     quotas = highest_quotients(shards, ["source_no"], "_shard", "_words", "_source_seats", "_quota").select(
         "source_no", "_shard", "_words", F.greatest(F.round(F.col("_words") / block_words), F.lit(1)).cast("long").alias("_blocks"), "_quota")
     before = Window.partitionBy("source_no", "_shard").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, -1)

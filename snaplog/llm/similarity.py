@@ -31,30 +31,51 @@ LEVELS = 3
 BROADCAST_TEXTS = 500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(0, 2**31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def minhash(hashes: np.ndarray) -> np.ndarray:
     """The sketch of a non-empty set of 64-bit hashes."""
+    high = (hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
     least = np.full(SKETCH, 2**32 - 1, np.uint32)
-    for i in range(0, len(hashes), 1024):
-        mixed = (hashes[i : i + 1024, None].view(np.uint64) * _FACTORS) >> np.uint64(32)
-        np.minimum(least, mixed.min(axis=0), out=least, casting="unsafe")
+    for i in range(0, len(high), 512):
+        np.minimum(least, np.multiply.outer(_FACTORS, high[i : i + 512]).min(axis=1), out=least)
     return least
 
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"text_key": batch["text_key"], "sketch": [minhash(s).tobytes() for s in batch["shingles"]]})
+        some = batch[batch["shingles"].str.len() > 0]
+        yield pd.DataFrame({"text_key": some["text_key"], "sketch": [minhash(s).tobytes() for s in some["shingles"]]})
 
 
-def choose(sketch: np.ndarray, path: int, similarity: float) -> np.ndarray:
-    """The paths that go on from ``path``: about ``1 / similarity`` of the sketch's tokens, chosen by hash."""
-    with np.errstate(over="ignore"):
-        tokens = (sketch.astype(np.uint64) + np.arange(1, SKETCH + 1, dtype=np.uint64) * _MIX) ^ np.uint64(path % 2**64)
-        for shift in (31, 29, 32):
-            tokens = (tokens ^ (tokens >> np.uint64(shift))) * np.uint64(0xBF58476D1CE4E5B9)
-    return tokens[(tokens >> np.uint64(11)) < np.uint64(2**53 / (similarity * SKETCH))].view(np.int64)
+def choose(sketches: np.ndarray, paths: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The paths on which each row of ``sketches`` goes on from its own, as row numbers and new paths.
+
+    About ``1 / similarity`` of a sketch's tokens are chosen, by a hash of path and token.
+    """
+    tokens = (sketches + np.arange(1, SKETCH + 1, dtype=np.uint64) * _MIX) ^ paths.view(np.uint64)[:, None]
+    for shift in (31, 29, 32):
+        tokens ^= tokens >> np.uint64(shift)
+        tokens *= np.uint64(0xBF58476D1CE4E5B9)
+    rows, columns = np.nonzero(tokens < np.uint64(2**64 / (similarity * SKETCH)))
+    return rows, tokens[rows, columns].view(np.int64)
+
+
+def _split(similarity: float, runs: int):
+    """Rows ``text_key, bucket`` on the next level: from the bucket of each text, or from the start of each run."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            sketches = np.frombuffer(b"".join(batch["sketch"]), np.uint32).reshape(-1, SKETCH).astype(np.uint64)
+            texts = batch["text_key"].to_numpy()
+            for start in [batch["bucket"].to_numpy()] if "bucket" in batch else [np.full(len(texts), r) for r in range(1, runs + 1)]:
+                rows, paths = choose(sketches, start, similarity)
+                yield pd.DataFrame({"text_key": texts[rows], "bucket": paths})
+
+    return split
 
 
 def runs_needed(recall: float, levels: int = LEVELS) -> int:
@@ -174,19 +195,10 @@ def _small(rows: DataFrame) -> DataFrame:
 
 def likely_links(sketches: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Edges ``a, b`` between texts whose sketches are nearly as similar as asked, from rows of ``text_key, sketch``."""
-    runs = runs_needed(recall)
-
-    @F.pandas_udf("array<long>")
-    def first_paths(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda s: np.concatenate([choose(np.frombuffer(s, np.uint32), r + 1, similarity) for r in range(runs)]))
-
-    @F.pandas_udf("array<long>")
-    def next_paths(path: pd.Series, batch: pd.Series) -> pd.Series:
-        return pd.Series([choose(np.frombuffer(s, np.uint32), p, similarity) for p, s in zip(path, batch, strict=True)], dtype=object)
-
+    split, members_of = _split(similarity, runs_needed(recall)), "text_key long, bucket long"
     # Four standard deviations of a sketch's estimate below the threshold.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
-    met = sketches.select("text_key", F.explode(first_paths("sketch")).alias("bucket"))
+    met = sketches.mapInPandas(split, members_of)
     edges = None
     for level in range(1, LEVELS + 1):
         met = met.checkpoint()
@@ -200,7 +212,7 @@ def likely_links(sketches: DataFrame, similarity: float, recall: float) -> DataF
         large = members.where(F.col("n") > TILE)
         if level == LEVELS or large.isEmpty():
             return edges.distinct()
-        met = large.join(sketches, "text_key").select("text_key", F.explode(next_paths("bucket", "sketch")).alias("bucket"))
+        met = large.join(sketches, "text_key").select("text_key", "bucket", "sketch").mapInPandas(split, members_of)
     return edges
 
 
@@ -218,7 +230,7 @@ def text_classes(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, rec
     """
     shared_dir(docs.sparkSession)
     sets = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text")).where(F.col("text_key").isNotNull())
-    hashed = sets.select("text_key", shingles(F.col("text"), shingle).alias("shingles")).where(F.size("shingles") > 0)
+    hashed = sets.select("text_key", shingles(F.col("text"), shingle).alias("shingles"))
     sketches = hashed.mapInPandas(_sketched, "text_key long, sketch binary").distinct().checkpoint()
     groups = connected_components(likely_links(sketches, similarity, recall)).checkpoint()
 

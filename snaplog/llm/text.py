@@ -32,7 +32,7 @@ def shingles(text: Column, size: int) -> Column:
 
     Texts of fewer terms, null among them, have none.
     """
-    terms = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
+    terms = F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0)), lambda t: F.xxhash64(t))
     return let(terms, lambda t: F.when(F.size(t) >= size, F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(t) - size, F.lit(0))),
         lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(size)]),
