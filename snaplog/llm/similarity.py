@@ -46,7 +46,9 @@ def minhash(hashes: np.ndarray) -> np.ndarray:
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         some = batch[batch["shingles"].str.len() > 0]
-        yield pd.DataFrame({"text_key": some["text_key"], "sketch": [minhash(s).tobytes() for s in some["shingles"]]})
+        sketches = [minhash(s) for s in some["shingles"]]
+        # The last byte of every token is enough to compare two texts that have met.
+        yield pd.DataFrame({"text_key": some["text_key"], "sketch": [s.tobytes() for s in sketches], "brief": [s.astype(np.uint8).tobytes() for s in sketches]})
 
 
 def choose(sketches: np.ndarray, paths: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +126,7 @@ def _likely_links(least: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket in _grouped(batches, "bucket"):
             texts = bucket["text_key"].to_numpy()
-            sketches = np.frombuffer(b"".join(bucket["sketch"]), np.uint32).reshape(len(texts), SKETCH)
+            sketches = np.frombuffer(b"".join(bucket["brief"]), np.uint8).reshape(len(texts), SKETCH)
             if len(texts) == 2:
                 edges = [(0, 1)] if (sketches[0] == sketches[1]).mean() >= least else []
             else:
@@ -194,7 +196,7 @@ def _small(rows: DataFrame) -> DataFrame:
 
 
 def likely_links(sketches: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Edges ``a, b`` between texts whose sketches are nearly as similar as asked, from rows of ``text_key, sketch``."""
+    """Edges ``a, b`` between texts whose sketches are nearly as similar as asked, from rows of ``text_key, sketch, brief``."""
     split, members_of = _split(similarity, runs_needed(recall)), "text_key long, bucket long"
     # Four standard deviations of a sketch's estimate below the threshold.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
@@ -205,8 +207,8 @@ def likely_links(sketches: DataFrame, similarity: float, recall: float) -> DataF
         sizes = met.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1)
         members = met.join(sizes, "bucket").checkpoint()
         ready = members if level == LEVELS else members.where(F.col("n") <= TILE)
-        sorted_tiles = _tiled(ready.join(sketches, "text_key"), "bucket", F.col("n")).drop("bucket").withColumnRenamed("tile", "bucket").select(
-            "bucket", "text_key", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+        sorted_tiles = _tiled(ready.join(sketches.select("text_key", "brief"), "text_key"), "bucket", F.col("n")).drop("bucket").withColumnRenamed("tile", "bucket").select(
+            "bucket", "text_key", "brief").repartition("bucket").sortWithinPartitions("bucket")
         found = sorted_tiles.mapInPandas(_likely_links(least), "a long, b long")
         edges = found if edges is None else edges.union(found)
         large = members.where(F.col("n") > TILE)
@@ -231,7 +233,7 @@ def text_classes(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, rec
     shared_dir(docs.sparkSession)
     sets = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text")).where(F.col("text_key").isNotNull())
     hashed = sets.select("text_key", shingles(F.col("text"), shingle).alias("shingles"))
-    sketches = hashed.mapInPandas(_sketched, "text_key long, sketch binary").distinct().checkpoint()
+    sketches = hashed.mapInPandas(_sketched, "text_key long, sketch binary, brief binary").distinct().checkpoint()
     groups = connected_components(likely_links(sketches, similarity, recall)).checkpoint()
 
     texts = docs.select(text_key(F.col(text)).alias("text_key"), F.col(doc_id).alias("doc_id")).where(F.col("text_key").isNotNull()).groupBy(
