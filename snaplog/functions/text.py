@@ -12,7 +12,7 @@ _BLANK_CLASS = r"[\s\x1c-\x1f]"
 _OUTER_BLANKS = rf"(?U)^{_BLANK_CLASS}+|{_BLANK_CLASS}+$"
 
 # Optional sign followed by decimal digits: the only text read as an integer.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strip_blanks(c: Column) -> Column:

@@ -23,6 +23,12 @@ from ..session import shared_dir
 WINDOW_GROUP_LIMIT = 2_000_000
 
 
+def _join_ranges(rows: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    """Attach each range's totals to its rows; rows without a group form one."""
+    named = totals.withColumnsRenamed({"_range": "_total_range", group: "_total_group"})
+    return rows.join(named, (F.col("_range") == F.col("_total_range")) & F.col(group).eqNullSafe(F.col("_total_group")))
+
+
 def running_count(df: DataFrame, group: str, order: list[str], flag: Column, out: str,
                   partitions: int | None = None, window_group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true up to and including each row.
@@ -49,7 +55,7 @@ def running_count(df: DataFrame, group: str, order: list[str], flag: Column, out
     totals = local.groupBy("_range", group).agg(F.sum("_flag").alias("_total"))
     before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", group, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, ["_range", group], "inner")
+    numbered = _join_ranges(local, offsets, group)
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
 
 
@@ -105,5 +111,5 @@ def max_before(df: DataFrame, group: str, order: list[str], value: str, out: str
     tops = local.groupBy("_range", group).agg(F.max(value).alias("_top"))
     before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = tops.select("_range", group, F.max("_top").over(before).alias("_prefix"))
-    joined = local.join(prefix, ["_range", group], "inner")
+    joined = _join_ranges(local, prefix, group)
     return joined.select(*df.columns, F.greatest(F.col("_local"), F.col("_prefix")).alias(out))

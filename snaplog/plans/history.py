@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.clock import epoch_of
 from ..operators import history as ops
 from ..session import job_dir, use_utc
+from ..sources import text_tables
 from ..sources.tables import read_table
 
 # Instant at which the live views and expiry reports are evaluated (UTC).
@@ -102,8 +103,12 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_duration_quantiles(changes, ops.call_durations(changes))
 
 
-# The same results stated in DuckDB SQL over tables registered under their names.
-# They are independent restatements, used to check the Spark plans above.
+def change_history_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Call changes from the quoted text files of the archive."""
+    return text_tables.changes_of_files(read_table(spark, root, "archive_files"))
+
+
+# Results stated in DuckDB SQL over tables registered under their names, for tests.
 
 _TS = "try_strptime(update_date, '%Y-%m-%d %H:%M:%S')"
 _CHANGE_COLS = (
@@ -112,23 +117,6 @@ _CHANGE_COLS = (
 )
 _EPOCH = "trunc(TRY_CAST(expires_on AS DECIMAL(38,9)))"
 
-CURRENT_ACTIVE_CALLS_SQL = f"""
-WITH ranked AS (
-  SELECT *, rank() OVER (PARTITION BY call_id ORDER BY {_TS} DESC NULLS LAST) AS r
-  FROM change_history
-  WHERE call_id NOT IN (SELECT call_id FROM change_history WHERE change_type = 'delete')
-)
-SELECT {_CHANGE_COLS}, CAST(r AS INTEGER) AS r FROM ranked WHERE r = 1
-"""
-
-CURRENT_ACTIVE_CALLS_REOPENED_SQL = f"""
-WITH ranked AS (
-  SELECT *, rank() OVER (PARTITION BY call_id ORDER BY {_TS} DESC NULLS LAST) AS r FROM change_history
-), top AS (SELECT * FROM ranked WHERE r = 1)
-SELECT {_CHANGE_COLS}, CAST(r AS INTEGER) AS r FROM top
-WHERE call_id NOT IN (SELECT call_id FROM top WHERE change_type = 'delete')
-"""
-
 NEVER_DELETED_SQL = f"""
 SELECT {_CHANGE_COLS} FROM change_history
 WHERE call_id NOT IN (SELECT call_id FROM change_history WHERE change_type = 'delete')

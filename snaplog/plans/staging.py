@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from ..operators import diff as diff_ops
 from ..operators import staging as ops
 from ..schemas import CHANGE_SCHEMA, LATEST_COLUMNS, LATEST_SCHEMA, STAGE_SCHEMA
 from ..session import job_dir, use_utc
 from ..sinks import latest_table as latest
+from ..sources import text_tables
 from ..sources.catalog import register_external
 from ..sources.tables import read_table, table_path
 
@@ -146,19 +148,22 @@ def stage_full_refresh(spark: SparkSession, root: str, folder: str | None = None
                                    folder=folder or job_dir(spark, "stage_full_refresh"))
 
 
-def partition_scan(spark: SparkSession, root: str, run_date: str = RUN_DATE, folder: str | None = None) -> DataFrame:
+def partition_scan(spark: SparkSession, root: str, run_date: str = RUN_DATE) -> DataFrame:
     """Rows of the run date's and the previous day's partitions, partition column kept.
 
-    Reads the partitioned table by predicate, so only those partitions are
-    listed and scanned and a missing one is simply empty.
+    The two days are a filter on the table's own scan, so nothing else is read,
+    and a day without rows is simply empty.
     """
-    folder = folder or job_dir(spark, "partition_scan")
-    name = _existing_latest_table(spark, root, folder)
-    day = F.to_date(F.lit(run_date))
-    rows = spark.table(name).where(F.col("partition_key").between(F.date_sub(day, 1), day))
+    day = datetime.date.fromisoformat(run_date)
+    rows = read_table(spark, root, "latest_calls").where(F.col("partition_key").between(day - datetime.timedelta(days=1), day))
     return rows.select("incident_number", "unit_number", "status", "download_datetime", "partition_key")
 
 
+def stage_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows from the unquoted text files of the archive."""
+    return text_tables.stage_rows_of_files(read_table(spark, root, "archive_files"))
+
+
 def external_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Register stage, change_history and transformed by name (if absent) and count through the names."""
     folder = folder or job_dir(spark, "external_tables")
@@ -180,8 +185,7 @@ def external_tables(spark: SparkSession, root: str, folder: str | None = None) -
     return spark.createDataFrame(rows, "table_name string, row_count bigint, partition_columns array<string>")
 
 
-# The same results stated in DuckDB SQL over tables registered under their names.
-# They are independent restatements, used to check the Spark plans above.
+# Results stated in DuckDB SQL over tables registered under their names, for tests.
 
 _CLEAN_CTE = """
 clean AS (
@@ -205,47 +209,6 @@ SELECT incident_number, unit_number, max(download_datetime) AS download_datetime
 FROM clean GROUP BY incident_number, unit_number
 """
 
-_LATEST_CTE = f"""{_CLEAN_CTE},
-usable AS (
-  SELECT * FROM clean
-  WHERE incident_number IS NOT NULL AND unit_number IS NOT NULL AND download_datetime IS NOT NULL
-),
-latest AS (
-  SELECT u.*, CAST(u.download_datetime AS DATE) AS partition_key FROM usable u
-  WHERE (incident_number, unit_number, download_datetime) IN (
-    SELECT (incident_number, unit_number, max(download_datetime)) FROM usable GROUP BY incident_number, unit_number
-  )
-)"""
-
-LATEST_VERSION_SQL = f"WITH {_LATEST_CTE} SELECT * FROM latest"
-
-RECENT_UPDATES_SQL = f"""
-WITH {_LATEST_CTE}
-SELECT incident_number, unit_number, priority, status, download_datetime, partition_key
-FROM latest WHERE partition_key >= DATE '2024-11-03'
-"""
-
-_LOCALIZED_CTE = """
-localized AS (
-  SELECT incident_number, division, nature_of_call, priority,
-    CAST(TRY_CAST(date AS TIMESTAMP) AS DATE) AS incident_date, time AS incident_time,
-    unit_number, block, location, beat, reporting_area, status,
-    ((try_strptime(download_date, '%Y-%m-%d %H:%M') AT TIME ZONE 'UTC') AT TIME ZONE 'America/Chicago')
-      + INTERVAL 5 HOUR AS download_date
-  FROM stage_rows
-)"""
-
-STAGE_LOCALIZE_SQL = f"WITH {_LOCALIZED_CTE} SELECT * FROM localized"
-
-LATEST_STAGE_ROWS_SQL = f"""
-WITH {_LOCALIZED_CTE}
-SELECT * FROM localized
-WHERE incident_number IS NOT NULL AND unit_number IS NOT NULL AND download_date IS NOT NULL
-  AND (incident_number, unit_number, download_date) IN (
-  SELECT (incident_number, unit_number, max(download_date)) FROM localized GROUP BY incident_number, unit_number
-)
-"""
-
 STAGE_QUARANTINE_SQL = """
 WITH flagged AS (
   SELECT *, list_sort(list_filter([
@@ -282,8 +245,6 @@ SELECT incident_number, unit_number, status, download_datetime, partition_key FR
 WHERE partition_key BETWEEN DATE '2024-11-03' AND DATE '2024-11-04'
 """
 
-STAGE_FULL_REFRESH_SQL = LATEST_VERSION_SQL
-
 EXTERNAL_TABLES_SQL = """
 SELECT 'stage' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST([] AS VARCHAR[]) AS partition_columns
 FROM stage_rows
@@ -291,45 +252,6 @@ UNION ALL SELECT 'change_history', CAST(count(*) AS BIGINT), CAST([] AS VARCHAR[
 UNION ALL SELECT 'transformed', CAST(count(*) AS BIGINT), ['partition_key'] FROM latest_calls
 """
 
-_MERGE_COLS = [c for c in LATEST_COLUMNS if c not in ("incident_number", "unit_number")]
-
-STAGE_INCREMENTAL_MERGE_SQL = f"""
-WITH {_LATEST_CTE},
-new AS (
-  SELECT incident_number, unit_number,
-    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
-  FROM latest WHERE partition_key >= DATE '2024-11-03' GROUP BY incident_number, unit_number
-),
-old AS (
-  SELECT incident_number, unit_number,
-    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
-  FROM latest_calls GROUP BY incident_number, unit_number
-)
-SELECT l.* FROM latest_calls l
-WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.incident_number = l.incident_number AND n.unit_number = l.unit_number)
-UNION ALL
-SELECT n.incident_number, {", ".join(f"coalesce(n.{c}, o.{c}) AS {c}" if c != "unit_number" else "n.unit_number"
-                                     for c in LATEST_COLUMNS[1:])}
-FROM new n LEFT JOIN old o ON n.incident_number = o.incident_number AND n.unit_number = o.unit_number
-"""
-
-COALESCE_MERGE_SQL = f"""
-WITH {_LATEST_CTE},
-new AS (
-  SELECT incident_number, unit_number,
-    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
-  FROM latest GROUP BY incident_number, unit_number
-),
-old AS (
-  SELECT incident_number, unit_number,
-    {", ".join(f"arg_max({c}, download_datetime) AS {c}" for c in _MERGE_COLS)}
-  FROM latest_calls GROUP BY incident_number, unit_number
-)
-SELECT coalesce(n.incident_number, o.incident_number) AS incident_number,
-  {", ".join(f"coalesce(n.{c}, o.{c}) AS {c}" for c in LATEST_COLUMNS[1:])}
-FROM new n FULL OUTER JOIN old o ON n.incident_number = o.incident_number AND n.unit_number = o.unit_number
-"""
-
 ADDRESS_HOTSPOTS_SQL = """
 WITH keyed AS (
   SELECT CASE WHEN location IS NOT NULL THEN sha1(

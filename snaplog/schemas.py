@@ -85,8 +85,8 @@ CALL_SCHEMA = strings(CALL_FIELDS)
 STAGE_SCHEMA = strings(STAGE_COLUMNS)
 CHANGE_SCHEMA = strings(CHANGE_COLUMNS)
 
-# A snapshot document: {"body": [call, ...]}.
-DOCUMENT_SCHEMA = T.StructType([T.StructField("body", T.ArrayType(CALL_SCHEMA, True), True)])
+# A snapshot document, {"body": [call, ...]}, with each call as it is written, in an array of its own.
+DOCUMENTS_SCHEMA = T.ArrayType(T.StructType([T.StructField("body", T.ArrayType(T.StringType(), True), True)]))
 
 CANDIDATE_SCHEMA = T.StructType(
     [

@@ -56,7 +56,7 @@ def archive_by_minute(fetches: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFra
 
 def write_archive(archive: DataFrame, path: str, mode: str = "append") -> None:
     """Write archive rows as JSON lines partitioned by ``archive_day``."""
-    archive.select(*ARCHIVE_COLUMNS).repartition("archive_day").write.mode(mode).partitionBy("archive_day").json(path)
+    archive.select(*ARCHIVE_COLUMNS).hint("rebalance", "archive_day").write.mode(mode).partitionBy("archive_day").json(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

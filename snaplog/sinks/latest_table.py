@@ -53,14 +53,14 @@ def register_latest_table(spark: SparkSession, name: str, location: str) -> None
 
 def write_partitioned(rows: DataFrame, location: str) -> None:
     """Lay rows out under ``location`` partitioned by ``partition_key``."""
-    rows.select(*LATEST_COLUMNS).repartition("partition_key").write.mode("overwrite").partitionBy(
+    rows.select(*LATEST_COLUMNS).hint("rebalance", "partition_key").write.mode("overwrite").partitionBy(
         "partition_key"
     ).parquet(location)
 
 
 def full_refresh(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace the whole table with ``rows`` (static overwrite of every partition)."""
-    ordered = rows.select(*LATEST_COLUMNS).repartition("partition_key")
+    ordered = rows.select(*LATEST_COLUMNS).hint("rebalance", "partition_key")
     with _overwrite_mode(spark, "static"):
         ordered.write.mode("overwrite").insertInto(name)
 
@@ -113,7 +113,7 @@ def incremental_merge(spark: SparkSession, name: str, recent: DataFrame, staging
     # New rows never lack partition_key or download_datetime, so both come from them.
     merged = coalesce_merge(old, new, spec)
     out = stays.select(*LATEST_COLUMNS).unionByName(merged.select(*LATEST_COLUMNS))
-    out.repartition("partition_key").write.mode("overwrite").parquet(staging)
+    out.hint("rebalance", "partition_key").write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(LATEST_SCHEMA).parquet(staging)
     written = {r[0] for r in staged.select("partition_key").distinct().collect()}
     with _overwrite_mode(spark, "dynamic"):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -16,9 +19,10 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
     """Append the rows whose ``key`` is not yet in the table at ``path``.
 
     Rerunning with the same input appends nothing. The anti-join reads only the
-    key columns of the existing table.
+    key columns of the existing table; a null in the key equals a null.
     """
     if _exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
-        rows = rows.join(existing, key, "left_anti").select(*rows.columns)
+        existing = spark.read.parquet(path).select(*[F.col(k).alias(f"_old_{k}") for k in key])
+        same = reduce(Column.__and__, [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in key])
+        rows = rows.join(existing, same, "left_anti")
     rows.write.mode("append").parquet(path)

@@ -2,9 +2,9 @@
 
 A snapshot document is ``{"body": [call, ...]}`` stored as text with its object
 key (``raw/<feed>/active_calls_<yyyyMMddHHmm>.json``) and fetch time. A document
-is *valid* when it parses with the declared schema and ``body`` is an array,
-possibly empty; anything else (empty text, a cut-off document, no ``body``, a
-``body`` that is not an array) is *broken*. Broken documents are listed in the
+is *valid* when it is one JSON object whose ``body`` is an array, possibly empty,
+whatever its elements are; anything else (empty text, a cut-off document, text or a
+second object after the first, no ``body``, a ``body`` that is not an array) is *broken*. Broken documents are listed in the
 manifest but never take part in diffs, so they cannot delete calls. Empty
 valid snapshots do take part: they close every open call.
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sequence import link_neighbours, running_count
-from ..schemas import CALL_FIELDS, DOCUMENT_SCHEMA
+from ..schemas import CALL_FIELDS, CALL_SCHEMA, DOCUMENTS_SCHEMA
 
 
 # Up to this many valid snapshots (about 80 bytes each) the manifest is broadcast
@@ -42,6 +42,21 @@ def local_label_of(object_key: Column) -> Column:
     return F.when(label != "", label)
 
 
+def body_of(payload: Column) -> Column:
+    """The calls of a valid document as JSON texts; null for a broken one.
+
+    A parser stops after the first object of a text; set in an array, whatever
+    follows that object shows.
+    """
+    documents = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), DOCUMENTS_SCHEMA)
+    return F.when(F.size(documents) == 1, documents[0]["body"])
+
+
+def call_of(element: Column) -> Column:
+    """The fields of one call; all null if the element is not an object."""
+    return F.from_json(element, CALL_SCHEMA)
+
+
 def parse_documents(feed_snapshots: DataFrame) -> DataFrame:
     """Each fetched document with its parsed body (null when broken).
 
@@ -53,7 +68,7 @@ def parse_documents(feed_snapshots: DataFrame) -> DataFrame:
         feed_of(F.col("object_key")).alias("feed"),
         "object_key",
         F.col("fetched_at").alias("snapshot_ts"),
-        F.from_json(F.col("payload"), DOCUMENT_SCHEMA)["body"].alias("body"),
+        body_of(F.col("payload")).alias("body"),
     )
 
 
@@ -140,7 +155,7 @@ def snapshot_entries(docs: DataFrame, manifest: DataFrame) -> DataFrame:
         "snapshot_seq",
         "next_snapshot_ts",
         F.posexplode_outer("body").alias("pos", "_entry"),
-    ).where(F.col("pos").isNotNull())
+    ).where(F.col("pos").isNotNull()).withColumn("_entry", call_of(F.col("_entry")))
     return exploded.select(
         "feed",
         "object_key",

@@ -10,18 +10,15 @@ stream checkpoint this gives each output row once across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sequence import max_before
 
-# How long a copy of an already-seen record may trail the newest record and
-# still be recognised as a copy. Copies later than this are dropped as late.
-COPY_HORIZON = "7 days"
-
-
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<table>.parquet`` or files under ``<table>/``)."""
@@ -71,14 +68,31 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, before: in
     return spark.read.schema(schema).parquet(f"{root}/batch_id={ids[-1]}")
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every committed batch folder under ``root``."""
-    ids = batch_ids(spark, root)
+def read_all(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Every committed batch folder under ``root``, up to the id ``upto`` if given."""
+    ids = [i for i in batch_ids(spark, root) if upto is None or i <= upto]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root}/batch_id={i}" for i in ids])
 
 
+def first_seen(spark: SparkSession, batch: DataFrame, key: list[str], folder: str, batch_id: int) -> DataFrame:
+    """The rows of a batch whose key no earlier batch had, one for each key.
+
+    Keys are kept for good in a table under ``folder``, so neither a row nor a copy
+    can come too late. A retried batch ignores and replaces the keys that it wrote
+    itself. Nulls in a key are equal.
+    """
+    path = f"{folder}/seen"
+    earlier = [i for i in batch_ids(spark, path) if i < batch_id]
+    fresh = batch.dropDuplicates(key)
+    if earlier:
+        seen = spark.read.parquet(*[f"{path}/batch_id={i}" for i in earlier]).select(*[F.col(k).alias(f"_seen_{k}") for k in key])
+        fresh = fresh.join(seen, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in key]), "left_anti")
+    write_batch(fresh.select(*key), path, batch_id)
+    return fresh
+
+
 FEED_MAX_SCHEMA = T.StructType(
     [T.StructField("feed", T.StringType()), T.StructField("max_fetched_at", T.TimestampType())]
 )

@@ -28,8 +28,9 @@ from ..sources import notifications as notes
 from ..sources import snapshots as snap
 from ..spec import CALL_FEED, FeedSpec
 from .common import (
-    COPY_HORIZON,
     FEED_MAX_SCHEMA,
+    first_seen,
+    read_all,
     read_latest,
     run_to_end,
     split_late,
@@ -41,16 +42,11 @@ from .common import (
 # --- snapshot entries to independent consumers ------------------------------------
 
 
-def scan_stream(fetches: DataFrame) -> DataFrame:
-    """Entries of valid snapshots from a stream of fetched documents, copies once."""
-    unique = fetches.withWatermark("fetched_at", COPY_HORIZON).dropDuplicates(["object_key", "fetched_at"])
-    docs = unique.select(
-        snap.feed_of(F.col("object_key")).alias("feed"),
-        "object_key",
-        F.col("fetched_at").alias("snapshot_ts"),
-        F.from_json(F.col("payload"), snap.DOCUMENT_SCHEMA)["body"].alias("body"),
-    ).where(F.col("body").isNotNull())
+def scan_batch(fetches: DataFrame) -> DataFrame:
+    """Entries of the valid snapshots among fetched documents."""
+    docs = snap.parse_documents(fetches)
     exploded = docs.select("feed", "object_key", "snapshot_ts", F.posexplode("body").alias("pos", "_e"))
+    exploded = exploded.withColumn("_e", snap.call_of(F.col("_e")))
     return exploded.select(
         "feed", "object_key", "snapshot_ts", F.col("pos").cast("int").alias("pos"),
         *[F.col("_e")[c].alias(c) for c in CALL_FIELDS],
@@ -59,13 +55,21 @@ def scan_stream(fetches: DataFrame) -> DataFrame:
 
 def stream_snapshots(spark: SparkSession, source: str, folder: str,
                      consumers: tuple[str, ...] = ("changes", "addresses")) -> None:
-    """Deliver snapshot entries to each consumer, each with its own checkpoint."""
+    """Deliver snapshot entries to each consumer, each with its own checkpoint.
+
+    A document is delivered once, however late it or a copy of it arrives.
+    """
     for name in consumers:
-        rows = scan_stream(table_stream(spark, source, "feed_snapshots", FEED_SNAPSHOTS_SCHEMA))
+        own = f"{folder}/{name}"
+
+        def deliver(batch: DataFrame, batch_id: int, own: str = own) -> None:
+            fresh = first_seen(spark, batch, ["object_key", "fetched_at"], own, batch_id)
+            write_batch(scan_batch(fresh), f"{own}/rows", batch_id)
+
         q = (
-            rows.writeStream.format("parquet")
-            .option("path", f"{folder}/{name}/rows")
-            .option("checkpointLocation", f"{folder}/{name}/checkpoint")
+            table_stream(spark, source, "feed_snapshots", FEED_SNAPSHOTS_SCHEMA)
+            .writeStream.foreachBatch(deliver)
+            .option("checkpointLocation", f"{own}/checkpoint")
             .trigger(availableNow=True)
             .start()
         )
@@ -209,26 +213,25 @@ def address_cache_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fo
                         gazetteer: DataFrame, spec: FeedSpec = CALL_FEED) -> None:
     """Refresh cache entries that have expired by the time their address is seen.
 
-    Per address the batch's sighting times are folded in time order: an entry
-    expired at a sighting (``expires_on`` not after it) is refetched and lives
-    for the time to live from that sighting. Sightings not after the address's
-    last processed one are set aside.
+    Sighting times are kept. For every address in the batch all of them are folded in
+    time order from its initial entry: an entry expired at a sighting (``expires_on``
+    not after it) is refetched and lives for the time to live from that sighting. So
+    the cache is the same whatever order the documents arrive in.
     """
+    start_cache = initial_cache.select("address_id", "addresses", "expires_on")
     cache = read_latest(spark, f"{folder}/cache", ADDRESS_CACHE_SCHEMA, batch_id)
-    if cache is None:
-        cache = initial_cache.select("address_id", "addresses", "expires_on")
-    visits = read_latest(spark, f"{folder}/state/visits", VISIT_SCHEMA, batch_id)
+    cache = start_cache if cache is None else cache
     _, _, entries = _batch_snapshots(batch.select("object_key", "fetched_at", "payload"))
     seen = diff_ops.dedup_entries(entries, spec).select(
-        F.unix_seconds("snapshot_ts").alias("s"),
         address_id(F.col("block"), F.col("location"), spec.city, spec.state).alias("address_id"),
+        F.unix_seconds("snapshot_ts").alias("last_seen"),
     )
-    seen = seen.where(F.col("address_id").isNotNull()).distinct()
-    if visits is not None:
-        seen = seen.join(visits, "address_id", "left").where(F.col("last_seen").isNull() | (F.col("s") > F.col("last_seen")))
-        seen = seen.select("address_id", "s")
-    per_addr = seen.groupBy("address_id").agg(F.sort_array(F.collect_list("s")).alias("_times"))
-    per_addr = per_addr.join(cache.select("address_id", "expires_on"), "address_id", "left")
+    write_batch(seen.where(F.col("address_id").isNotNull()).distinct(), f"{folder}/state/visits", batch_id)
+    visits = read_all(spark, f"{folder}/state/visits", VISIT_SCHEMA, batch_id)
+    touched = spark.read.schema(VISIT_SCHEMA).parquet(f"{folder}/state/visits/batch_id={batch_id}").select("address_id").distinct()
+    per_addr = visits.join(touched, "address_id", "left_semi").groupBy("address_id").agg(
+        F.sort_array(F.collect_set("last_seen")).alias("_times"))
+    per_addr = per_addr.join(start_cache.select("address_id", "expires_on"), "address_id", "left")
     ttl = F.lit(spec.ttl_seconds).cast("long")
     start = F.struct(F.col("expires_on").alias("e"), F.lit(None).cast("long").alias("r"))
     folded = F.aggregate(
@@ -237,7 +240,7 @@ def address_cache_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fo
         lambda acc, s: F.when(acc["e"].isNull() | (acc["e"] <= s), F.struct((s + ttl).alias("e"), s.alias("r")))
         .otherwise(acc),
     )
-    refreshed = per_addr.select("address_id", folded["r"].alias("_r"), F.array_max("_times").alias("last_seen"))
+    refreshed = per_addr.select("address_id", folded["r"].alias("_r"))
     updates = (
         refreshed.where(F.col("_r").isNotNull())
         .join(candidates_by_address(gazetteer), "address_id", "left")
@@ -247,12 +250,9 @@ def address_cache_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fo
             (F.col("_r") + ttl).alias("expires_on"),
         )
     )
-    new_cache = cache.join(updates.select("address_id"), "address_id", "left_anti").unionByName(updates)
-    new_visits = refreshed.select("address_id", "last_seen")
-    if visits is not None:
-        new_visits = visits.join(new_visits.select("address_id"), "address_id", "left_anti").unionByName(new_visits)
-    write_batch(new_cache, f"{folder}/cache", batch_id)
-    write_batch(new_visits, f"{folder}/state/visits", batch_id)
+    untouched = cache.join(touched, "address_id", "left_anti")
+    still_live = start_cache.join(refreshed.where(F.col("_r").isNull()), "address_id", "left_semi")
+    write_batch(untouched.unionByName(updates).unionByName(still_live), f"{folder}/cache", batch_id)
 
 
 def stream_address_cache(spark: SparkSession, source: str, folder: str, initial_cache: DataFrame,
@@ -298,14 +298,14 @@ def stream_change_export(spark: SparkSession, source: str, folder: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Route inserted records to the change archive, the address archive and the outbox.
 
-    Redelivered records (same ``event_id``) are dropped by streaming
-    deduplication; each batch writes its outputs under its own id, so a retried
+    Redelivered records (same ``event_id``) are dropped however late they come;
+    each batch writes its outputs under its own id, so a retried
     batch replaces rather than repeats them.
     """
     records = table_stream(spark, source, "store_changes", STORE_CHANGES_SCHEMA, max_files_per_trigger)
-    unique = records.withWatermark("approx_created", COPY_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
     q = (
-        unique.writeStream.foreachBatch(lambda df, bid: change_export_batch(df, bid, folder))
+        records.writeStream.foreachBatch(
+            lambda df, bid: change_export_batch(first_seen(spark, df, ["event_id"], folder, bid), bid, folder))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -320,11 +320,13 @@ def stream_notifications(spark: SparkSession, source: str, folder: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Announced snapshot documents, each message once across batches and restarts."""
     notices = table_stream(spark, source, "object_notices", OBJECT_NOTICES_SCHEMA, max_files_per_trigger)
-    unique = notices.withWatermark("received_at", COPY_HORIZON).dropDuplicatesWithinWatermark(["message_id"])
-    rows = notes.raw_object_filter(notes.unnest_messages(unique))
+
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_seen(spark, batch, ["message_id"], folder, batch_id)
+        write_batch(notes.raw_object_filter(notes.unnest_messages(fresh)), f"{folder}/rows", batch_id)
+
     q = (
-        rows.writeStream.format("parquet")
-        .option("path", f"{folder}/rows")
+        notices.writeStream.foreachBatch(announce)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

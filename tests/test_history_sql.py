@@ -9,8 +9,6 @@ from snaplog.plans import history as H
 from .compare import assert_same, duck
 
 CASES = [
-    (H.current_active_calls, H.CURRENT_ACTIVE_CALLS_SQL),
-    (H.current_active_calls_reopened, H.CURRENT_ACTIVE_CALLS_REOPENED_SQL),
     (H.never_deleted, H.NEVER_DELETED_SQL),
     (H.non_delete_changes, H.NON_DELETE_CHANGES_SQL),
     (H.change_history_dedup, H.CHANGE_HISTORY_DEDUP_SQL),

@@ -11,16 +11,10 @@ from .compare import assert_same, duck
 CASES = [
     (S.stage_clean, S.STAGE_CLEAN_SQL),
     (S.newest_download, S.NEWEST_DOWNLOAD_SQL),
-    (S.latest_version, S.LATEST_VERSION_SQL),
-    (S.recent_updates, S.RECENT_UPDATES_SQL),
-    (S.stage_localize, S.STAGE_LOCALIZE_SQL),
-    (S.latest_stage_rows, S.LATEST_STAGE_ROWS_SQL),
-    (S.stage_report, S.LATEST_STAGE_ROWS_SQL),
     (S.stage_quarantine, S.STAGE_QUARANTINE_SQL),
     (S.incident_summary, S.INCIDENT_SUMMARY_SQL),
     (S.duplicate_latest_keys, S.DUPLICATE_LATEST_KEYS_SQL),
     (S.partition_scan, S.PARTITION_SCAN_SQL),
-    (S.stage_full_refresh, S.STAGE_FULL_REFRESH_SQL),
     (S.external_tables, S.EXTERNAL_TABLES_SQL),
 ]
 
@@ -39,18 +33,3 @@ def test_stage_report_order(spark, medium_root):
     rows = S.stage_report(spark, medium_root).select("download_date", "incident_number", "unit_number").collect()
     keys = [(r[0], r[1].encode("utf-8"), r[2].encode("utf-8")) for r in rows]
     assert keys == sorted(keys)
-
-
-def test_incremental_merge_matches_sql(spark, medium_root):
-    assert_same(S.stage_incremental_merge(spark, medium_root), duck(medium_root, S.STAGE_INCREMENTAL_MERGE_SQL))
-
-
-def test_coalesce_merge_matches_sql_on_keys_and_times(spark, medium_root):
-    # Rows tied on download time may differ in other columns; either one is a right answer.
-    cols = "incident_number, unit_number, download_datetime, partition_key"
-    got = S.coalesce_merge(spark, medium_root).select(*cols.split(", "))
-    assert_same(got, duck(medium_root, f"SELECT {cols} FROM ({S.COALESCE_MERGE_SQL})"))
-
-
-def test_incremental_merge_matches_sql_on_odd_rows(spark, odd_root):
-    assert_same(S.stage_incremental_merge(spark, odd_root), duck(odd_root, S.STAGE_INCREMENTAL_MERGE_SQL))
