@@ -88,27 +88,29 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str
     ``failed_rules`` (names) and ``kept``. Null and empty texts have no words
     and fail. Rows are judged one by one: repeated rows get the same verdict.
     """
-    own = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "failed_rules", "kept"}
-    m = F.col("_m")
-    per_word = lambda count: count / F.greatest(m["n_words"], F.lit(1))
-    measures = {
-        "mean_word_chars": per_word(m["word_chars"]),
-        "symbols_per_word": per_word(m["n_symbols"]),
-        "stop_word_ratio": per_word(m["n_stop_words"]),
-        "dup_line_ratio": m["lines"]["dup"] / F.greatest(m["lines"]["n"], F.lit(1)),
-    }
-
-    def broken(rule: Rule) -> Column:
-        value = measures[rule.measure]
-        low = F.lit(False) if rule.least is None else value < rule.least
-        return low if rule.most is None else low | (value > rule.most)
-
-    failed = F.filter(F.array(*[F.when(broken(r), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
-    counted = docs.select(*[c for c in docs.columns if c not in own], measure(F.col(text), stop_words).alias("_m"))
-    return counted.select(
-        *[c for c in docs.columns if c not in own],
-        m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
-        m["lines"]["dup"].cast("long").alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
-        ((m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])).alias("base_failed"),
-        failed.alias("failed_rules"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    def verdict(m: Column) -> Column:
+        per_word = lambda count: count / F.greatest(m["n_words"], F.lit(1))
+        measures = {
+            "mean_word_chars": per_word(m["word_chars"]),
+            "symbols_per_word": per_word(m["n_symbols"]),
+            "stop_word_ratio": per_word(m["n_stop_words"]),
+            "dup_line_ratio": m["lines"]["dup"] / F.greatest(m["lines"]["n"], F.lit(1)),
+        }
+
+        def broken(rule: Rule) -> Column:
+            value = measures[rule.measure]
+            low = F.lit(False) if rule.least is None else value < rule.least
+            return low if rule.most is None else low | (value > rule.most)
+
+        failed = F.filter(F.array(*[F.when(broken(r), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
+        base = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
+        return F.struct(
+            m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
+            m["lines"]["dup"].cast("long").alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
+            base.alias("base_failed"), failed.alias("failed_rules"), (~base & (F.size(failed) == 0)).alias("kept"))
+
+    own = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "failed_rules", "kept")
+    others = [c for c in docs.columns if c not in own]
+    # One expression holds all results, so that a filter on any of them measures a text once.
+    judged = docs.select(*others, let(measure(F.col(text), stop_words), verdict).alias("_verdict"))
+    return judged.select(*others, *[F.col("_verdict")[c].alias(c) for c in own])
