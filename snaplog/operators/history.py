@@ -158,6 +158,23 @@ def current_calls_enriched(changes: DataFrame, cache: DataFrame, as_of_epoch: in
     return out.select(*CHANGE_COLUMNS, "address")
 
 
+def geocode_coverage(changes: DataFrame, cache: DataFrame, as_of_epoch: int) -> DataFrame:
+    """Per division and UTC day: live calls, and how many have an address in the live cache.
+
+    A call counts where its newest live changes are, all of them if several tie. Changes
+    without a readable time are ignored. An entry without candidates covers its address.
+    """
+    live = changes.where(is_live(F.col("expires_on"), as_of_epoch) & ~_is_delete()).select(
+        "call_id", "division", "address_id", _update_ts().alias("_ts")).where(F.col("_ts").isNotNull())
+    newest = live.groupBy("call_id").agg(F.max("_ts").alias("_ts"))
+    cached = cache.where(F.col("expires_on") > as_of_epoch).select("address_id", F.lit(True).alias("_cached"))
+    calls = live.join(newest, ["call_id", "_ts"], "left_semi").join(cached, "address_id", "left").groupBy(
+        "division", F.to_date("_ts").alias("day"), "call_id").agg(F.count("_cached").alias("_hits"))
+    return calls.groupBy("division", "day").agg(
+        F.count("*").alias("live_calls"), F.count(F.when(F.col("_hits") > 0, 1)).alias("covered_calls")
+    ).withColumn("coverage", F.col("covered_calls") / F.col("live_calls"))
+
+
 def open_calls_as_of(changes: DataFrame, at: str) -> DataFrame:
     """Calls open at a past instant, rebuilt from the change history alone.
 

@@ -13,6 +13,8 @@ join key includes the time, so no single call's rows gather in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ TRIMMED = [
 CLEAN_COLUMNS = LATEST_COLUMNS[:-1]
 
 
-def stage_clean(stage: DataFrame) -> DataFrame:
-    """Typed staged rows: trimmed text, integer priority, local timestamps."""
+def stage_clean(stage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed staged rows: trimmed text, integer priority, local timestamps; columns in ``keep`` stay as they are."""
     def typed(c: str) -> Column:
         if c == "priority":
             return int_from_text(F.col("priority")).alias("priority")
@@ -50,7 +52,7 @@ def stage_clean(stage: DataFrame) -> DataFrame:
             return parse_ntz(F.col("download_date"), DOWNLOAD_FORMAT).alias(c)
         return trim_spaces(F.col(c)).alias(c)
 
-    return stage.select(*[typed(c) for c in CLEAN_COLUMNS])
+    return stage.select(*keep, *[typed(c) for c in CLEAN_COLUMNS])
 
 
 def newest_download(clean: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:

@@ -71,6 +71,10 @@ def current_calls_enriched(spark: SparkSession, root: str, as_of: str = REPORT_A
     return ops.current_calls_enriched(_changes(spark, root), cache, epoch_of(as_of))
 
 
+def geocode_coverage(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return ops.geocode_coverage(_changes(spark, root), read_table(spark, root, "address_cache"), epoch_of(as_of))
+
+
 def current_calls_open_only(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     cache = read_table(spark, root, "address_cache")
     out = ops.current_calls_enriched(_changes(spark, root), cache, epoch_of(as_of), drop_closed=True)

@@ -16,7 +16,7 @@ from ..sinks.text import read_pipe_text
 from ..sources.snapshots import SCAN_COLUMNS
 from ..sources.tables import read_table
 from ..streaming import jobs
-from ..streaming.common import read_latest
+from ..streaming.common import read_all, read_latest
 
 
 def stream_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -37,6 +37,14 @@ def stream_change_log(spark: SparkSession, root: str, folder: str | None = None)
     return spark.read.parquet(f"{folder}/changes").select(*CHANGE_LOG_COLUMNS)
 
 
+def late_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Documents of the thinly polled feeds that were stored late, in the order of arrival."""
+    use_utc(spark)
+    folder = folder or job_dir(spark, "late_snapshots")
+    jobs.stream_late_snapshots(spark, root, folder, "feed_backlog")
+    return read_all(spark, f"{folder}/late", jobs.LATE_SCHEMA)
+
+
 def stream_open_calls_by_division(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     use_utc(spark)
     folder = folder or job_dir(spark, "stream_open_calls_by_division")

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sequence import max_before
+from ..sources.snapshots import feed_of
+
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,16 +100,9 @@ FEED_MAX_SCHEMA = T.StructType(
 )
 
 
-def split_late(batch: DataFrame, prior_max: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Separate late rows: those not newer than an earlier row of the same feed.
-
-    Rows are in stored order (file modification time, file, row index).
-    ``prior_max`` holds each feed's greatest ``fetched_at`` of earlier batches.
-    Returns (on-time rows, late rows, new per-feed maxima).
-    """
-    from ..sources.snapshots import feed_of
-
-    rows = batch.select(
+def in_stored_order(batch: DataFrame) -> DataFrame:
+    """Fetched documents with their feed and their place in stored order: file time, file, row."""
+    return batch.select(
         "object_key",
         "fetched_at",
         "payload",
@@ -116,23 +111,38 @@ def split_late(batch: DataFrame, prior_max: DataFrame | None) -> tuple[DataFrame
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
+
+
+def with_newest_seen(rows: DataFrame, prior_max: DataFrame | None) -> DataFrame:
+    """Add ``newest_seen``: the greatest ``fetched_at`` among the feed's earlier rows, null for its first.
+
+    ``prior_max`` holds each feed's greatest ``fetched_at`` of earlier batches.
+    """
+    seen = max_before(rows, "feed", ["_mtime", "_file", "_row"], "fetched_at", "newest_seen")
+    if prior_max is None:
+        return seen
+    prior = prior_max.select(F.col("feed").alias("_feed"), "max_fetched_at")
+    return seen.join(prior, F.col("feed").eqNullSafe(F.col("_feed")), "left").withColumn(
+        "newest_seen", F.greatest("newest_seen", "max_fetched_at")).drop("_feed", "max_fetched_at")
+
+
+def newest_by_feed(rows: DataFrame, prior_max: DataFrame | None) -> DataFrame:
+    """``prior_max`` brought up to date with the rows of a batch."""
+    times = rows.select("feed", F.col("fetched_at").alias("max_fetched_at"))
+    times = times if prior_max is None else times.unionByName(prior_max)
+    return times.groupBy("feed").agg(F.max("max_fetched_at").alias("max_fetched_at"))
+
+
+def split_late(batch: DataFrame, prior_max: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Separate late rows: those not newer than an earlier row of the same feed.
+
+    Returns (on-time rows, late rows, new per-feed maxima).
+    """
+    rows = in_stored_order(batch)
     # Lateness is decided on light rows (no payload), then joined back by row identity.
-    light = rows.select("feed", "fetched_at", "_mtime", "_file", "_row")
-    light = max_before(light, "feed", ["_mtime", "_file", "_row"], "fetched_at", "_before")
-    if prior_max is not None:
-        light = light.join(prior_max, "feed", "left")
-    else:
-        light = light.withColumn("max_fetched_at", F.lit(None).cast("timestamp"))
-    bound = F.greatest(F.col("_before"), F.col("max_fetched_at"))
-    flags = light.select("_file", "_row", (bound.isNotNull() & (F.col("fetched_at") <= bound)).alias("_late"))
-    rows = rows.join(flags, ["_file", "_row"])
+    light = with_newest_seen(rows.select("feed", "fetched_at", "_mtime", "_file", "_row"), prior_max)
+    late = F.coalesce(F.col("fetched_at") <= F.col("newest_seen"), F.lit(False))
+    rows = rows.join(light.select("_file", "_row", late.alias("_late")), ["_file", "_row"])
     on_time = rows.where(~F.col("_late")).select("object_key", "fetched_at", "payload")
     late_rows = rows.where(F.col("_late")).select("object_key", "fetched_at", "payload")
-    maxima = rows.groupBy("feed").agg(F.max("fetched_at").alias("_m"))
-    if prior_max is not None:
-        maxima = maxima.join(prior_max, "feed", "full_outer").select(
-            "feed", F.greatest("_m", "max_fetched_at").alias("max_fetched_at")
-        )
-    else:
-        maxima = maxima.select("feed", F.col("_m").alias("max_fetched_at"))
-    return on_time, late_rows, maxima
+    return on_time, late_rows, newest_by_feed(rows, prior_max)

@@ -30,11 +30,14 @@ from ..spec import CALL_FEED, FeedSpec
 from .common import (
     FEED_MAX_SCHEMA,
     first_seen,
+    in_stored_order,
+    newest_by_feed,
     read_all,
     read_latest,
     run_to_end,
     split_late,
     table_stream,
+    with_newest_seen,
     write_batch,
 )
 
@@ -150,6 +153,34 @@ def stream_change_log(spark: SparkSession, source: str, folder: str, spec: FeedS
     run_to_end(q)
 
 
+# --- documents that come late -------------------------------------------------------
+
+LATE_SCHEMA = "feed string, object_key string, fetched_at timestamp, newest_seen timestamp, behind_seconds long"
+
+
+def late_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
+    prior_max = read_latest(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id)
+    rows = in_stored_order(batch).drop("payload")
+    late = with_newest_seen(rows, prior_max).where(F.col("fetched_at") <= F.col("newest_seen"))
+    behind = F.floor((F.unix_micros("newest_seen") - F.unix_micros("fetched_at")) / 1_000_000).cast("long")
+    write_batch(late.select("feed", "object_key", "fetched_at", "newest_seen", behind.alias("behind_seconds")), f"{folder}/late", batch_id)
+    write_batch(newest_by_feed(rows, prior_max), f"{folder}/state/max", batch_id)
+
+
+def stream_late_snapshots(spark: SparkSession, source: str, folder: str, table: str = "feed_snapshots",
+                          max_files_per_trigger: int | None = None) -> None:
+    """List the documents that :func:`stream_change_log` would set aside, with how far behind they are."""
+    fetches = table_stream(spark, source, table, FEED_SNAPSHOTS_SCHEMA, max_files_per_trigger)
+    q = (
+        fetches.select("*", "_metadata")
+        .writeStream.foreachBatch(lambda df, bid: late_batch(spark, df, bid, folder))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+
+
 # --- open calls per division in each feed's newest snapshot ------------------------
 
 DIVISION_SCHEMA = T.StructType(
