@@ -240,9 +240,12 @@ def text_classes(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, rec
         "text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     wanted = groups.join(sizes, "component").join(texts, F.col("node") == F.col("text_key")).select("text_key", "component", "n", "copies").checkpoint()
-    chosen = sets.join(_small(wanted), "text_key").select("text_key", "component", "n", "copies", shingles(F.col("text"), shingle).alias("shingles"))
-    tiles = _tiled(chosen.distinct(), "component", F.col("n")).select("tile", "side", "text_key", "copies", "shingles")
-    links = tiles.repartition("tile").sortWithinPartitions("tile").mapInPandas(
+    chosen = sets.join(_small(wanted), "text_key").select("text_key", "component", "n", "copies", "text").distinct()
+    tiles = _tiled(chosen, "component", F.col("n")).select("tile", "side", "text_key", "copies", "text")
+    # Texts are shuffled rather than their shingles, whose hashes are longer and don't compress.
+    hashed_tiles = tiles.repartition("tile").sortWithinPartitions("tile").select(
+        "tile", "side", "text_key", "copies", shingles(F.col("text"), shingle).alias("shingles"))
+    links = hashed_tiles.mapInPandas(
         _exact_links(similarity), "text_key long, other long, links long, similar_texts long").checkpoint()
 
     classes = connected_components(links.select(F.col("text_key").alias("a"), F.col("other").alias("b")))
