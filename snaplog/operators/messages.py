@@ -8,10 +8,8 @@ messages bounded in size.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import tagged
 from ..schemas import CHANGE_COLUMNS
@@ -86,68 +84,28 @@ def encode_cache_items(cache: DataFrame) -> DataFrame:
     return cache.select("address_id", F.to_json(item, {"ignoreNullFields": "true"}).alias("item"))
 
 
-OUTBOX_SCHEMA = T.StructType(
-    [
-        T.StructField("event", T.StringType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("rows", T.IntegerType()),
-    ]
-)
-
-
-def _pack(event_col: str, json_col: str, limit: int):
-    """Greedy packing of row JSON texts into ``{"event", "data"}`` messages per partition."""
-
-    def pack(batches):
-        open_msgs: dict[str, tuple[list[str], int]] = {}
-        out: list[tuple[str, str, int]] = []
-
-        def close(event: str) -> None:
-            parts, _ = open_msgs.pop(event)
-            out.append((event, '{"event": ' + _quote(event) + ', "data": [' + ", ".join(parts) + "]}", len(parts)))
-
-        for pdf in batches:
-            for event, text in zip(pdf[event_col], pdf[json_col]):
-                head = len(('{"event": ' + _quote(event) + ', "data": []}').encode("utf-8"))
-                size = len(text.encode("utf-8"))
-                parts, used = open_msgs.get(event, ([], head))
-                extra = size + (2 if parts else 0)
-                if parts and used + extra > limit:
-                    close(event)
-                    parts, used = [], head
-                    extra = size
-                parts.append(text)
-                open_msgs[event] = (parts, used + extra)
-            if out:
-                yield pd.DataFrame(out, columns=["event", "payload", "rows"])
-                out.clear()
-        for event in list(open_msgs):
-            close(event)
-        if out:
-            yield pd.DataFrame(out, columns=["event", "payload", "rows"])
-
-    return pack
-
-
-def _quote(text: str) -> str:
-    import json
-
-    return json.dumps(text)
-
-
 def event_outbox(calls: DataFrame, addresses: DataFrame, limit: int = MAX_MESSAGE_BYTES) -> DataFrame:
     """Pack call rows (``call_changes``) and cache rows (``address_changes``) into messages.
 
-    Each row is serialised to JSON on the JVM; each partition then packs its rows
-    greedily into messages of at most ``limit`` UTF-8 bytes, so no message ever
-    depends on rows of another task. Every input row lands in exactly one
-    message of its event.
+    Returns ``event, payload, rows``. Every input row lands in exactly one message of
+    its event, together with rows of the same input partition, so that no task packs
+    more than a partition. Messages have at most ``limit`` UTF-8 bytes; only a row that
+    is too long by itself makes a longer one, as every row must be sent.
     """
     opts = {"ignoreNullFields": "false"}
-    rows = calls.select(F.lit("call_changes").alias("event"), F.to_json(F.struct(*calls.columns), opts).alias("json"))
-    rows = rows.unionByName(
-        addresses.select(
-            F.lit("address_changes").alias("event"), F.to_json(F.struct(*addresses.columns), opts).alias("json")
-        )
+    as_json = lambda event, df: df.select(F.lit(event).alias("event"), F.to_json(F.struct(*df.columns), opts).alias("json"))
+    head, separator, tail = F.concat(F.lit('{"event": "'), "event", F.lit('", "data": [')), ", ", "]}"
+    rows = as_json("call_changes", calls).unionByName(as_json("address_changes", addresses)).select(
+        "event", "json", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"),
+        (F.octet_length("json") + len(separator)).cast("long").alias("size"),
+        (limit - F.octet_length(head) - len(tail) + len(separator)).alias("room"),
     )
-    return rows.mapInPandas(_pack("event", "json", limit), OUTBOX_SCHEMA)
+    # Rows over half a message travel alone. The others are cut where their running length
+    # passes a multiple of the room less the longest of them, so the last one always fits.
+    part = Window.partitionBy("event", "part")
+    short = F.when(2 * F.col("size") <= F.col("room"), F.col("size"))
+    before = F.coalesce(F.sum(short).over(part.orderBy("row").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    message = F.when(short.isNotNull(), F.floor(before / (F.col("room") - F.max(short).over(part)))).otherwise(-1 - F.col("row"))
+    return rows.withColumn("message", message).groupBy("event", "part", "message").agg(
+        F.array_join(F.collect_list("json"), separator).alias("data"), F.count("*").cast("int").alias("rows")
+    ).select("event", F.concat(head, "data", F.lit(tail)).alias("payload"), "rows")

@@ -73,6 +73,19 @@ def test_outbox_laws(spark, medium_root):
     assert sorted(seen["call_changes"]) == sorted(r[0] for r in calls.select("event_id").collect())
     assert sorted(seen["address_changes"]) == sorted(r[0] for r in cache_rows.select("event_id").collect())
     assert len(msgs) > 2
+    assert sum(len(m["payload"]) for m in msgs) / len(msgs) > 2_500
+
+
+def test_outbox_sends_long_rows_alone(spark):
+    sizes = [10, 900, 10, 5_000, 450, 450, 450, 10, 0, 480]
+    calls = spark.createDataFrame([(i, "é" * (n // 2)) for i, n in enumerate(sizes)], "id int, text string").coalesce(1)
+    packed = msg_ops.event_outbox(calls, calls.limit(0), limit=1_000)
+    msgs = [(len(m["payload"].encode("utf-8")), json.loads(m["payload"])["data"]) for m in packed.collect()]
+    assert sorted(d["id"] for _, data in msgs for d in data) == list(range(len(sizes)))
+    assert [[d["id"] for d in data] for size, data in msgs if size > 1_000] == [[3]]
+    assert len(msgs) < len(sizes)
+    assert "Python" not in packed._jdf.queryExecution().toString() and "InPandas" not in packed._jdf.queryExecution().toString()
+    assert msg_ops.event_outbox(calls.limit(0), calls.limit(0)).count() == 0
 
 
 def _table_rows(spark, name):
