@@ -172,6 +172,22 @@ def change_log(diff: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     return change_stamp(diff, spec).select(*CHANGE_LOG_COLUMNS)
 
 
+def log_repair(log: DataFrame, complete: DataFrame) -> DataFrame:
+    """What turns the change log ``log`` into ``complete``: its columns after ``action``, ``remove`` or ``insert``.
+
+    Records are the same when all columns are equal, null equal to null; repeated ones count once.
+    """
+    sides = log.withColumn("action", F.lit("remove")).unionByName(complete.withColumn("action", F.lit("insert")))
+    actions = sides.groupBy(*log.columns).agg(F.min("action").alias("action"), F.max("action").alias("_other"))
+    return actions.where(F.col("action") == F.col("_other")).select("action", *log.columns)
+
+
+def repaired_log(log: DataFrame, repair: DataFrame) -> DataFrame:
+    """The change log without the records to remove and with those to insert."""
+    part = lambda action: repair.where(F.col("action") == action).select(*log.columns)
+    return log.subtract(part("remove")).union(part("insert"))
+
+
 def snapshot_replay(diff: DataFrame, dedup: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """The open calls after each snapshot, rebuilt by applying the changes in order.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.diff import CHANGE_LOG_COLUMNS
+from ..operators.diff import CHANGE_LOG_COLUMNS, change_log, log_repair, repaired_log
 from ..schemas import ADDRESS_CACHE_SCHEMA, CHANGE_COLUMNS
 from ..session import job_dir, use_utc
 from ..sinks.text import read_pipe_text
@@ -17,6 +17,7 @@ from ..sources.snapshots import SCAN_COLUMNS
 from ..sources.tables import read_table
 from ..streaming import jobs
 from ..streaming.common import read_all, read_latest
+from .feed import FeedFrames
 
 
 def stream_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -37,6 +38,24 @@ def stream_change_log(spark: SparkSession, root: str, folder: str | None = None)
     return spark.read.parquet(f"{folder}/changes").select(*CHANGE_LOG_COLUMNS)
 
 
+def change_log_repair(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring a streamed change log up to date with the documents that it had set aside as late.
+
+    The thinly polled feeds are streamed in the order of arrival, then diffed again with
+    every document in its place. Returns the records to remove and to insert, and writes
+    the repaired log to ``repaired`` in the job's folder.
+    """
+    use_utc(spark)
+    folder = folder or job_dir(spark, "change_log_repair")
+    jobs.stream_change_log(spark, root, folder, table="feed_backlog")
+    streamed = spark.read.parquet(f"{folder}/changes").select(*CHANGE_LOG_COLUMNS)
+    complete = change_log(FeedFrames(read_table(spark, root, "feed_backlog")).diff)
+    log_repair(streamed, complete).write.mode("overwrite").parquet(f"{folder}/repair")
+    repair = spark.read.parquet(f"{folder}/repair")
+    repaired_log(streamed, repair).write.mode("overwrite").parquet(f"{folder}/repaired")
+    return repair
+
+
 def late_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Documents of the thinly polled feeds that were stored late, in the order of arrival."""
     use_utc(spark)

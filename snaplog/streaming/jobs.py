@@ -136,13 +136,13 @@ def change_log_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folde
 
 
 def stream_change_log(spark: SparkSession, source: str, folder: str, spec: FeedSpec = CALL_FEED,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, table: str = "feed_snapshots") -> None:
     """Diff arriving snapshots against the last processed one of each feed.
 
     A document not newer than an earlier one of its feed (an exact repeat, or
     one fetched before something already processed) is set aside as late.
     """
-    fetches = table_stream(spark, source, "feed_snapshots", FEED_SNAPSHOTS_SCHEMA, max_files_per_trigger)
+    fetches = table_stream(spark, source, table, FEED_SNAPSHOTS_SCHEMA, max_files_per_trigger)
     fetches = fetches.select("*", "_metadata")
     q = (
         fetches.writeStream.foreachBatch(lambda df, bid: change_log_batch(spark, df, bid, folder, spec))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
+import shutil
 from collections import defaultdict
 from statistics import median
 
 import pytest
 
 from snaplog.functions.clock import epoch_of
+from snaplog.operators.diff import CHANGE_LOG_COLUMNS, log_repair, repaired_log
 from snaplog.plans import archive_reports as R
 from snaplog.plans import history as H
 from snaplog.plans import streams as S
@@ -121,6 +124,34 @@ def test_late_snapshots(spark, small_root):
     assert want and rows_of(S.late_snapshots(spark, small_root).select("feed", "object_key", "behind_seconds")) == sorted(want, key=repr)
 
 
+def test_change_log_repair(spark, small_root, tmp_path):
+    folder = str(tmp_path / "repair")
+    repair = rows_of(S.change_log_repair(spark, small_root, folder))
+    read = lambda name: spark.read.parquet(f"{folder}/{name}").select(*CHANGE_LOG_COLUMNS)
+    streamed, repaired = set(map(tuple, read("changes").collect())), [tuple(r) for r in read("repaired").collect()]
+    removed, inserted = ({r[1:] for r in repair if r[0] == action} for action in ("remove", "insert"))
+    assert removed and inserted and removed <= streamed and not inserted & streamed
+    assert len(repaired) == len(set(repaired)) and set(repaired) == streamed - removed | inserted
+
+    # The same archive without a late document needs no repair.
+    ordered = str(tmp_path / "ordered")
+    docs = spark.read.parquet(f"{small_root}/feed_backlog.parquet").distinct()
+    docs.coalesce(1).sortWithinPartitions("fetched_at", "object_key").write.parquet(f"{ordered}/all")
+    part = next(f for f in os.listdir(f"{ordered}/all") if f.endswith(".parquet"))
+    shutil.copy(f"{ordered}/all/{part}", f"{ordered}/feed_backlog.parquet")
+    assert S.change_log_repair(spark, ordered, f"{folder}_ordered").count() == 0
+    assert sorted(map(tuple, spark.read.parquet(f"{folder}_ordered/changes").select(*CHANGE_LOG_COLUMNS).collect()), key=repr) == sorted(repaired, key=repr)
+
+
+def test_log_repair(spark):
+    rows = lambda *r: spark.createDataFrame(r, "id int, status string")
+    old, new = rows((1, "a"), (2, None), (3, "c"), (3, "c")), rows((2, None), (3, "d"), (1, "a"), (4, None))
+    repair = log_repair(old, new)
+    assert rows_of(repair) == sorted([("remove", 3, "c"), ("insert", 3, "d"), ("insert", 4, None)], key=repr)
+    assert rows_of(repaired_log(old, repair)) == rows_of(new)
+    assert log_repair(new, new).isEmpty()
+
+
 def test_geocode_coverage(spark, medium_root):
     as_of = epoch_of(H.REPORT_AS_OF)
     cached = {a for a, in duck(medium_root, f"SELECT address_id FROM address_cache WHERE expires_on > {as_of}")}
