@@ -54,7 +54,7 @@ def address_cache_refresh(spark: SparkSession, root: str, resolved_at: str = REP
 
 
 # The same results stated in DuckDB SQL over tables registered under their names.
-# They are independent restatements, used to check the Spark plans above.
+# Tests compare the Spark plans above with them.
 
 _ADDRESSES = f"({DISTINCT_ADDRESSES_SQL})"
 _LIVE = "(SELECT * FROM address_cache WHERE expires_on > 1730721600)"

@@ -238,7 +238,7 @@ def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, folder: str,
 
 
 # The same results stated in DuckDB SQL over tables registered under their names.
-# They are independent restatements, used to check the Spark plans above.
+# Tests compare the Spark plans above with them.
 
 _FIELDS = (
     "incident_number", "division", "nature_of_call", "priority", "date", "time", "unit_number", "block",

@@ -110,7 +110,7 @@ def notification_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The same results stated in DuckDB SQL over tables registered under their names.
-# They are independent restatements, used to check the Spark plans above.
+# Tests compare the Spark plans above with them.
 
 _ROUTE = """CASE WHEN contains(event_source_arn, 'active_calls') THEN 'calls'
   WHEN contains(event_source_arn, 'address_cache') THEN 'addresses' ELSE 'unmatched' END"""
