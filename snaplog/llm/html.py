@@ -3,7 +3,8 @@
 The first pass decides blocks that speak for themselves: those in a menu, footer or
 the like and those made of links are boilerplate, long ones with the function words
 of running prose are text. Short and odd blocks then follow their nearest decided
-neighbour.
+neighbour. A name like "sidebar" is a hint only, since wrappers of the whole page
+have such names too: it doesn't count for elements that hold the main text.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from .rules import STOP_WORDS
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea button".split())
 #: Elements that hold something else than the article.
-AROUND = frozenset("nav footer aside form dialog menu".split())
-#: Names in ``class``, ``id`` and ``role`` that say the same.
+AROUND = frozenset("nav footer aside dialog menu".split())
+#: Names in ``class``, ``id`` and ``role`` that hint at the same, as a form does.
 AROUND_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
@@ -45,15 +46,25 @@ class Block(NamedTuple):
     linked: int
     section: int
     kind: str
+    part: int
+
+
+class Part(NamedTuple):
+    """An article, or an element that may be boilerplate by its name; ``outer`` is the part around it."""
+
+    outer: int
+    tag: str
+    hinted: bool
 
 
 class Blocks(HTMLParser):
-    """Splits a page into blocks of text, each with the section it stands in."""
+    """Splits a page into blocks of text, each with the section and the part it stands in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, str]] = [("", 0, "page")]  # element, section, kind
+        self.parts = [Part(0, "", False)]
+        self._open: list[tuple[str, int, str, int]] = [("", 0, "page", 0)]  # element, section, kind, part
         self._sections, self._text, self._linked, self._links = 0, [], 0, 0
 
     def _end_block(self) -> None:
@@ -72,20 +83,24 @@ class Blocks(HTMLParser):
         self._end_block()
         if tag in VOID:
             return
-        kind = self._open[-1][2]
+        _, _, kind, part = self._open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if tag in HIDDEN:
             own = "hidden"
         elif kind in ("hidden", "around"):
             own = kind
-        elif tag in AROUND or tag == "header" and kind != "article" or tag not in ("html", "body") and AROUND_NAME.search(names):
+        elif tag in AROUND or tag == "header" and kind != "article":
             own = "around"
         else:
             own = "article" if tag in ARTICLE else kind
-        if own != kind or tag in ARTICLE:
+        hinted = own in ("page", "article") and (tag == "form" or tag not in ("html", "body") and bool(AROUND_NAME.search(names)))
+        if own != kind or tag in ARTICLE or hinted:
+            if hinted or own == "article" and tag in ARTICLE:
+                self.parts.append(Part(part, tag, hinted))
+                part = len(self.parts) - 1
             self._sections += 1
-            self._open.append((tag, self._sections, own))
-        elif any(tag == t for t, _, _ in self._open):
+            self._open.append((tag, self._sections, own, part))
+        elif any(tag == t for t, *_ in self._open):
             self._open.append((tag, *self._open[-1][1:]))  # so that its end tag doesn't close the outer one
 
     def handle_endtag(self, tag):
@@ -120,6 +135,65 @@ def decide(block: Block, rules: Rules, stop_words: frozenset[str]) -> bool | Non
     return True if len(words) >= rules.long_words and stops >= rules.stop_density * len(words) else None
 
 
+def main_parts(parts: list[Part], blocks: list[Block], first: list[bool | None]) -> list[bool]:
+    """Whether each part can hold main text: its hint is wrong, or it and those around it have none.
+
+    A hint is wrong for what holds a ``main`` element or the first article with running
+    prose, or with any text if none has prose, and for what holds most of the prose of the article around it, or of a page
+    without such an article. Articles may bear hints if the first one does. A hinted
+    article doesn't count if more prose stands beside it or around it: it is a comment, say.
+    """
+    texts, prose = [0] * len(parts), [0] * len(parts)
+    for block, keep in zip(blocks, first, strict=True):
+        if keep is not False:
+            n = len(block.text.split())
+            texts[block.part] += n
+            prose[block.part] += n * bool(keep)
+    own = prose if any(prose) else texts  # pages of short blocks only
+
+    def whole(counts: list[int]) -> list[int]:
+        sums = counts.copy()
+        for i in range(len(parts) - 1, 0, -1):
+            sums[parts[i].outer] += sums[i]
+        return sums
+
+    words = whole(own)
+    holds = {0}
+
+    def hold(i: int) -> None:
+        while i not in holds:
+            holds.add(i)
+            i = parts[i].outer
+
+    for i, part in enumerate(parts):
+        if part.tag == "main":
+            hold(i)
+    articles = [i for i, part in enumerate(parts) if part.tag == "article"]
+    lead = next((i for counts in (words, whole(texts)) for i in articles if counts[i]), 0)
+    free = [True]
+    for part in parts[1:]:
+        free.append(free[part.outer] and not part.hinted)
+    if not free[lead]:
+        before = holds.copy()
+        hold(parts[lead].outer)
+        beside = [True]
+        for i, part in enumerate(parts[1:], 1):
+            beside.append(i != lead and beside[part.outer] and (i in holds or not part.hinted))
+        if sum(n for n, counts in zip(own, beside, strict=True) if counts) > words[lead]:
+            lead, holds = 0, before
+        else:
+            holds.add(lead)
+
+    main, article = [True], [0]  # article: the one around or at each part
+    for i, part in enumerate(parts[1:], 1):
+        around = article[part.outer]
+        most = (around or not lead) and 2 * words[i] > words[around]
+        right = part.hinted and not (i in holds or most or part.tag == "article" and parts[lead].hinted)
+        main.append(main[part.outer] and not right)
+        article.append(i if part.tag == "article" else around)
+    return main
+
+
 def inherit(blocks: list[Block], first: list[bool | None]) -> list[bool]:
     """Second pass: undecided blocks follow the nearest decided one of their section.
 
@@ -155,6 +229,8 @@ def extract(html: str | None, rules: Rules = Rules(), stop_words: frozenset[str]
     page.feed(html)
     page.close()
     first = [decide(b, rules, stop_words) for b in page.blocks]
+    main = main_parts(page.parts, page.blocks, first)
+    first = [keep if main[b.part] else False for b, keep in zip(page.blocks, first, strict=True)]
     return "\n".join(b.text for b, keep in zip(page.blocks, inherit(page.blocks, first), strict=True) if keep)
 
 

@@ -81,6 +81,27 @@ def test_page_text():
     assert extract(None) == extract("") == extract("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="has-sidebar">', '<div class="no-sidebar">', '<div class="content-sidebar-wrap">', '<form action="/">', '<form><div id="banner-page"><div class="has-sidebar">'])
+@pytest.mark.parametrize("element", ["article", 'article class="post comments-open"', "main", 'main class="has-sidebar"', "div", 'article><div class="share-wrap"'])
+def test_wrappers_with_telling_names_keep_the_text(wrapper, element):
+    text = "The cat sat on the mat and looked at the dog in the garden of the house."
+    comment = "<p>The first comment is on the cat and on the dog of the house.</p>"
+    page = f"""<body>{wrapper}<nav><a href=/>Home</a></nav><{element}><p>{text}</p><p>{text}</p></{element.split()[0].split(">")[0]}>
+        <div class="sidebar"><p>This is a note on the side and it is not of the text.</p></div>
+        <section id="comments"><article class="comment-body">{comment}</article></section>"""
+    assert extract(page) == f"{text}\n{text}"
+
+
+def test_comments_are_no_article():
+    text = "<p>The cat sat on the mat and looked at the dog in the garden of the house.</p>"
+    comments = '<div id="comments">' + '<article class="comment-body"><p>It is the best of all the cats that I saw in the town.</p></article>' * 3 + "</div>"
+    assert extract(f'<div class="has-sidebar"><article>{text}</article>{comments}</div>').count("\n") == 0
+    assert extract(f"<div>{text * 3}</div>{comments}").count("\n") == 2
+    assert extract('<div class="has-sidebar"><article><p>Short news.</p></article></div>') == "Short news."
+    assert extract(f'<div class="ad">{text}</div><article><p>Short news.</p></article>') == extract("<article><p>Short news.</p></article>")
+
+
 def test_short_blocks_follow_their_neighbours():
     long = "<p>It was the best of days in the town and all of the people were out on the streets.</p>"
     links = "<p><a href=/>one link</a> <a href=/>two links</a></p>"
