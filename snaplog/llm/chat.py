@@ -8,6 +8,8 @@ mix of joining turns, giving them another role and inserting empty ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -15,13 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.sequence import running_count
+from ..session import shared_dir
+
 #: States of the automaton: nothing yet, or the role of the last turn.
 STATES = ("", "system", "user", "assistant")
 #: Roles that may follow each state.
 FOLLOWS = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 MERGE, INSERT, NAME, RELABEL = 1, 2, 1, 3
-#: Turn numbers in one stretch of a conversation; a stretch is repaired by one task.
+#: Turns in one stretch of a conversation; a stretch is repaired by one task.
 STRETCH = 1024
+#: Characters by which texts are ordered in long conversations.
+START = 32
 
 
 def _step(state: str, role: str) -> tuple[float, str]:
@@ -96,29 +103,55 @@ def _repaired(roles: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
     return pd.Series([repair(*x) for x in zip(roles, start, end, strict=True)], dtype=object)
 
 
+def _stretches(rows: DataFrame, stretch: int) -> DataFrame:
+    """Conversations cut after every ``stretch`` turns in order, each with the states between which it is repaired.
+
+    Turns are numbered without their texts and without gathering a conversation, so
+    that neither missing or repeated turn numbers nor a missing ``conv_id`` fill a task.
+    """
+    key = ["conv_id", "turn", "role", "_hash"]
+    hashed = rows.distinct().withColumn("_hash", F.xxhash64("text"))
+    light = rows.select("conv_id", F.col("turn").isNull().alias("_last"), "turn", "role", F.substring("text", 1, START).alias("_start"), F.xxhash64("text").alias("_hash"))
+    numbered = running_count(light.distinct(), "conv_id", ["_last", "turn", "role", "_start", "_hash"], F.lit(True), "_n", window_group_limit=stretch).select(
+        *[F.col(c).alias(f"_of_{c}") for c in key], F.col("_n").alias("number"), F.floor((F.col("_n") - 1) / stretch).alias("stretch"))
+
+    summaries = numbered.groupBy("_of_conv_id", "stretch").agg(F.sort_array(F.collect_list(F.struct("number", F.col("_of_role").alias("role")))).alias("turns")).select(
+        "_of_conv_id", F.struct("stretch", _summary("turns.role").alias("costs")).alias("part"))
+    joints = summaries.groupBy("_of_conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts")).select(
+        F.col("_of_conv_id").alias("_conv"), F.explode(F.arrays_zip(F.col("parts.stretch").alias("stretch"), _joints("parts.costs").alias("joint"))).alias("_part"))
+
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in key])
+    whole = hashed.join(numbered, same).groupBy("conv_id", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
+    return whole.join(joints, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("stretch") == F.col("_part.stretch"))).select(
+        "conv_id", "stretch", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
+        F.col("_part.joint.start").alias("start"), F.col("_part.joint.end").alias("end"))
+
+
 def format_chats(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """Repair and render conversations given as rows ``conv_id, turn, role, text``.
 
     Returns ``conv_id, stretch, n_turns, n_changes, chat``, a row for each conversation;
-    one with turn numbers beyond ``stretch`` has a row for every so many numbers, and
+    one of more than ``stretch`` turns has a row for every so many, numbered from 0, and
     its chat is theirs in order, repaired as a whole. In ``chat`` each turn is a line
-    with its role, as ``<|user|>``, and its text. Turns go by number, then role and text;
-    those without a number come last. Null texts are empty, unknown and null roles are
-    given the role that fits best, rows without ``conv_id`` form a conversation, and
-    repeated rows count once. Other columns are ignored.
+    with its role, as ``<|user|>``, and its text. Turns go by number, then role and text,
+    in long conversations by the start of the text; those without a number come last.
+    Null texts are empty, unknown and null roles are given the role that fits best, rows
+    without ``conv_id`` form a conversation, and repeated rows count once. Other columns
+    are ignored.
     """
-    rows = turns.select("conv_id", F.floor(F.col("turn") / stretch).alias("stretch"), "turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turn = F.struct("turn", "role", "text")
-    whole = rows.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-
-    # Only conversations of several stretches need to know how these fit together.
-    long = rows.groupBy("conv_id").agg((F.count_distinct(F.coalesce("stretch", F.lit(-1))) > 1).alias("long")).where("long").select(F.col("conv_id").alias("_long"))
-    summaries = whole.join(long, F.col("conv_id").eqNullSafe(F.col("_long")), "left_semi").select(
-        "conv_id", F.struct(F.col("stretch").isNull().alias("last"), "stretch", _summary("turns.role").alias("costs")).alias("part"))
-    joints = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts")).select(
-        F.col("conv_id").alias("_conv"), F.explode(F.arrays_zip(F.col("parts.stretch").alias("stretch"), _joints("parts.costs").alias("joint"))).alias("_part"))
-    fitted = whole.join(joints, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("stretch").eqNullSafe(F.col("_part.stretch")), "left")
-    repaired = fitted.select("conv_id", "stretch", "turns", _repaired("turns.role", "_part.joint.start", "_part.joint.end").alias("roles"))
+    rows = turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    shared_dir(turns.sparkSession)
+    # At most one in ``stretch`` rows, so light enough for every task.
+    long = rows.groupBy("conv_id").count().where(F.col("count") > stretch).select(F.col("conv_id").alias("_long")).checkpoint()
+    is_long = F.col("conv_id").eqNullSafe(F.col("_long"))
+    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
+    fitted = rows.join(F.broadcast(long), is_long, "left_anti").groupBy("conv_id").agg(F.sort_array(F.collect_set(turn)).alias("turns")).select(
+        "conv_id", F.lit(0).cast("long").alias("stretch"), F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
+        F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
+    if not long.isEmpty():
+        fitted = fitted.unionByName(_stretches(rows.join(F.broadcast(long), is_long, "left_semi"), stretch))
+    repaired = fitted.select("conv_id", "stretch", "turns", _repaired("turns.role", "start", "end").alias("roles"))
 
     def rendered(turn: Column, i: Column) -> Column:
         repair = F.get("roles", i)

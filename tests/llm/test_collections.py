@@ -180,3 +180,18 @@ def test_chats(spark):
             assert sum(s[a][b] for s, a, b in zip(steps, [0, *found], found, strict=False)) == _cost(roles[conv])
             halves = chat.combined([chat.combined(steps[:2]), chat.combined(steps[2:])])
             assert halves[0].min() == _cost(roles[conv])
+
+
+def test_stretches_are_bounded_without_usable_turn_numbers(spark):
+    # Made-up turns: no conversation, no turn number, and one number for all.
+    rows = [(None, i % 3, "user", f"n{i:03}") for i in range(50)] + [(1, None, "user", f"m{i:03}") for i in range(50)] + [(2, 7, None, f"s{i:03}") for i in range(50)]
+    turns = spark.createDataFrame(rows + rows[:60], "conv_id long, turn long, role string, text string")
+    got = defaultdict(list)
+    for r in sorted(chat.format_chats(turns, stretch=8).collect(), key=lambda r: r.stretch):
+        assert r.n_turns <= 8
+        got[r.conv_id].append(r)
+    for conv, parts in got.items():
+        assert [r.stretch for r in parts] == list(range(7))
+        texts = [t for _, t in sorted((n or 0, t) for c, n, _, t in rows if c == conv)]
+        assert re.findall(r"[nms]\d{3}", "".join(r.chat for r in parts)) == texts
+    assert set(got) == {None, 1, 2}
