@@ -15,13 +15,10 @@ from snaplog.llm import contamination, mixing, queries, rules, similarity
 from snaplog.session import job_dir
 from snaplog.sources.tables import read_table
 
-#: Documents that are bad more likely than not are left out.
-LEAST_QUALITY = 0.5
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    return docs.where(queries.quality_model(spark, root).score(F.col("text")) >= LEAST_QUALITY)
+    return docs.where(queries.quality_model(spark, root).score(F.col("text")) >= queries.LEAST_QUALITY)
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ LISTED_URLS = (
 
 #: Rows in one batch for a Python function; texts can be long.
 BATCH_ROWS = 1000
+#: Score from which a document counts as good.
+LEAST_QUALITY = 0.7
 #: Token limit of a training sequence.
 TOKEN_LIMIT = 512
 
@@ -85,7 +87,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = _texts(spark, root, "documents"), _fold("doc_id", 4) == 2
     model = quality_model(spark, root)
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.7).cast("int"))
+        "predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

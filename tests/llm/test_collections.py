@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snaplog.llm import chat, contamination, mixing, similarity, urls
 from snaplog.llm.components import connected_components
 
@@ -195,3 +196,13 @@ def test_stretches_are_bounded_without_usable_turn_numbers(spark):
         texts = [t for _, t in sorted((n or 0, t) for c, n, _, t in rows if c == conv)]
         assert re.findall(r"[nms]\d{3}", "".join(r.chat for r in parts)) == texts
     assert set(got) == {None, 1, 2}
+
+
+def test_the_pipeline_drops_what_is_predicted_as_bad(spark, monkeypatch):
+    class Fixed:
+        def score(self, text):
+            return text.cast("double")
+
+    monkeypatch.setattr(corpus_pipeline.queries, "quality_model", lambda spark, root: Fixed())
+    docs = spark.createDataFrame([("0.4",), ("0.6",), ("0.7",), ("0.9",)], "text string")
+    assert {r["text"] for r in corpus_pipeline.good_quality(spark, docs, "").collect()} == {"0.7", "0.9"}
