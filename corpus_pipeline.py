@@ -38,7 +38,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The training mix: a row for each time that a document is taken."""
-    return mixing.written_out(mixing.mix_sources(docs))
+    return mixing.written_out(mixing.whole_documents(mixing.mix_sources(docs)))
 
 
 STAGES = [

@@ -107,15 +107,31 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: in
     )
 
 
+def whole_documents(mixed: DataFrame, most_off: float = 0.1) -> DataFrame:
+    """The mix with documents taken in part taken whole or not at all, whichever is nearer.
+
+    At most one document a shard is taken in part. It stays so only if it is so long that
+    the source would miss its target by more than the share ``most_off`` otherwise.
+    """
+    size, part = F.col("size"), F.col("part")
+    near = F.least(part, size - part) <= F.lit(most_off) * F.col("target")
+    return mixed.withColumn("part", F.when(near, F.when(2 * part >= size, size).otherwise(F.lit(0))).otherwise(part).cast("long")).withColumn(
+        "taken", F.col("passes") * size + F.col("part"))
+
+
 def first_words(text: Column, n: Column) -> Column:
     """The text up to the end of its ``n``-th word, white space as it was."""
     pieces = F.regexp_extract_all(text, F.lit(rf"{SPACE[:-1]}*[^{SPACE[1:-2]}]+"), F.lit(0))
     return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
 
 
-def written_out(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """The mix as rows to train on: one for each pass over a document, the last perhaps cut to its first words."""
+def written_out(mixed: DataFrame, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
+    """The mix as rows to train on: one for each pass over a document, the last perhaps cut to its first words.
+
+    A column ``n_chars``, if there is one, has the length of what is left of a cut text.
+    """
     copies = F.when(F.col("part") > 0, F.col("passes") + 1).otherwise(F.col("passes"))
     repeated = mixed.where(F.col("taken") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     cut = (F.col("copy") > F.col("passes")) & (F.col("part") < F.col("size"))
-    return repeated.withColumn(text, F.when(cut, first_words(F.col(text), F.col("part"))).otherwise(F.col(text)))
+    written = repeated.withColumn(text, F.when(cut, first_words(F.col(text), F.col("part"))).otherwise(F.col(text)))
+    return written.withColumn(n_chars, F.when(cut, F.length(text)).otherwise(F.col(n_chars))) if n_chars in mixed.columns else written

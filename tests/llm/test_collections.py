@@ -206,3 +206,23 @@ def test_the_pipeline_drops_what_is_predicted_as_bad(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.queries, "quality_model", lambda spark, root: Fixed())
     docs = spark.createDataFrame([("0.4",), ("0.6",), ("0.7",), ("0.9",)], "text string")
     assert {r["text"] for r in corpus_pipeline.good_quality(spark, docs, "").collect()} == {"0.7", "0.9"}
+
+
+def test_the_pipeline_s_mix_has_whole_documents(spark):
+    rng = random.Random(9)
+    texts = [_prose(rng, rng.randrange(50, 400)) for _ in range(200)]
+    docs = _docs(spark, texts, ("a", "b", "c")).withColumn("n_chars", F.length("text"))
+    assert any(0 < r.part < r["size"] for r in mixing.mix_sources(docs).collect())
+    taken, target = defaultdict(int), {}
+    for r in corpus_pipeline.mixed(spark, docs, "").collect():
+        assert r["text"] == texts[r.doc_id]
+        taken[r.source] += r["size"]
+        target[r.source] = r.target
+    assert all(taken[s] == pytest.approx(target[s], rel=0.1) for s in target)
+
+
+def test_a_document_too_long_for_its_target_is_cut(spark):
+    docs = _docs(spark, [_prose(random.Random(i), 1000) for i in range(2)], ("a", "b")).withColumn("n_chars", F.length("text"))
+    rows = corpus_pipeline.mixed(spark, docs, "").collect()
+    cut = [r for r in rows if r["text"] and len(r["text"].split()) < r["size"]]
+    assert cut and all(r.n_chars == len(r["text"]) for r in rows)
