@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from .compression import Dictionaries, example_bytes, labelled_sample
 
 
@@ -60,18 +61,25 @@ class QualityModel:
 
         ``examples`` texts of either label fill the dictionaries. ``calibration`` others
         of each are scored where they lie; only their scores are gathered. They count by
-        how common their label is, so that scores are probabilities. Without examples of
+        how common their label is, so that scores are probabilities. If the dictionaries
+        took all texts of a label, the slope stays 1. Without examples of
         both labels every text scores the share of good ones, or 0.5 without any.
         """
-        sample = example_bytes(labelled_sample(docs, labels, examples, seed, doc_id, text), example_chars)
+        shared_dir(docs.sparkSession)
+        learnt = labelled_sample(docs, labels, examples, seed, doc_id, text).checkpoint()
+        sample = example_bytes(learnt, example_chars)
         common = {r["label"]: r["count"] for r in labels.dropna().where(F.col("label").isin(0, 1)).groupBy("label").count().collect()}
         good, bad = common.get(1, 0), common.get(0, 0)
         model = cls(sample.get(1, b""), sample.get(0, b""))
         if not sample.get(0) or not sample.get(1):
             model.intercept, model.slope = math.log((good + 0.5) / (bad + 0.5)), 0.0
             return model
-        scored = labelled_sample(docs, labels, calibration, seed + 1, doc_id, text).select("label", model.advantage(F.col("text")).alias("x")).toPandas()
+        others = docs.join(F.broadcast(learnt.select("hash")), F.xxhash64(F.lit(seed), F.col(text)) == F.col("hash"), "left_anti")
+        scored = labelled_sample(others, labels, calibration, seed + 1, doc_id, text).select("label", model.advantage(F.col("text")).alias("x")).toPandas()
         y = scored["label"].to_numpy(dtype=float)
+        if not {0, 1} <= set(y):
+            model.intercept = math.log((good + 0.5) / (bad + 0.5))
+            return model
         weight = np.where(y == 1, good / max(1, (y == 1).sum()), bad / max(1, (y == 0).sum()))
         model.intercept, model.slope = logistic_fit(scored["x"].to_numpy(), y, weight * len(y) / weight.sum())
         return model

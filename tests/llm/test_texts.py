@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from snaplog.llm import rules
+from snaplog.llm import quality, rules
 from snaplog.llm.html import extract
 from snaplog.llm.languages import LanguageModel
 from snaplog.llm.quality import QualityModel
@@ -137,3 +137,18 @@ def test_quality(spark):
     assert sum((r.s >= 0.5) == (r.i < 30) for r in got[:60]) >= 57
     assert all(0 <= r.s <= 1 for r in got)
     assert 0 <= QualityModel.learn(docs, labels.limit(0)).intercept <= 0.01
+
+
+def test_calibration_uses_other_texts_than_the_dictionaries(spark, monkeypatch):
+    samples = []
+
+    def sampled(*args):
+        samples.append(quality.labelled_sample.sample(*args))
+        return samples[-1]
+
+    sampled.sample = quality.labelled_sample
+    monkeypatch.setattr(quality, "labelled_sample", sampled)
+    docs = spark.createDataFrame(list(enumerate(_sentences("a quiet morning by the river", 1, 120))), "doc_id long, text string")
+    QualityModel.learn(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")))
+    learnt, calibrated = ({r["text"] for r in s.collect()} for s in samples)
+    assert learnt and calibrated and not learnt & calibrated
