@@ -51,8 +51,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: in
 
 
 def example_bytes(sample: DataFrame, example_chars: int) -> dict:
-    """The start of every sampled text, joined into the content of one dictionary a label."""
-    rows = sample.select("label", "hash", F.substring("text", 1, example_chars).alias("text")).orderBy("label", "hash").collect()
+    """A passage from anywhere in every sampled text, joined into the content of one dictionary a label."""
+    places = F.greatest(F.length("text") - example_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("hash"), places) + 1).cast("int")
+    rows = sample.select("label", "hash", F.substring("text", start, F.lit(example_chars)).alias("text")).orderBy("label", "hash").collect()
     contents: dict = {}
     for row in rows:
         contents.setdefault(row["label"], []).append(row["text"])

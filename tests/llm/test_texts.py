@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplog.llm import quality, rules
+from snaplog.llm.compression import example_bytes
 from snaplog.llm.html import extract
 from snaplog.llm.languages import LanguageModel
 from snaplog.llm.quality import QualityModel
@@ -152,3 +153,11 @@ def test_calibration_uses_other_texts_than_the_dictionaries(spark, monkeypatch):
     QualityModel.learn(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")))
     learnt, calibrated = ({r["text"] for r in s.collect()} for s in samples)
     assert learnt and calibrated and not learnt & calibrated
+
+
+def test_examples_come_from_anywhere_in_a_text(spark):
+    sample = spark.createDataFrame([(1, i, "a" * 500 + "b" * 500) for i in range(40)] + [(0, 1, "short")], "label int, hash long, text string")
+    examples = example_bytes(sample, 100)
+    passages = examples[1].decode().split("\n")
+    assert {len(p) for p in passages} == {100} and {p[0] for p in passages} == {"a", "b"}
+    assert examples[0] == b"short"
