@@ -28,7 +28,7 @@ LEAST_QUALITY = 0.7
 TOKEN_LIMIT = 512
 
 
-def _texts(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_texts(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table whose texts go to Python functions, in batches that stay small with long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return read_table(spark, root, name)
@@ -65,26 +65,26 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, by the tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     counted = tokens.token_count(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return _texts(spark, root, "documents").select(
+    return read_texts(spark, root, "documents").select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), counted.alias("n_tokens")
     ).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page."""
-    return _texts(spark, root, "pages").select("page_id", "url", html.main_text(F.col("html")).alias("text")).withColumn(
+    return read_texts(spark, root, "pages").select("page_id", "url", html.main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 
 
 def quality_model(spark: SparkSession, root: str) -> QualityModel:
     """Learnt from the labelled documents outside the fold that is held out for tests."""
     labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where(_fold("doc_id", 4) != 2)
-    return QualityModel.learn(_texts(spark, root, "documents"), labels)
+    return QualityModel.learn(read_texts(spark, root, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for each document, learnt from three quarters of the labelled ones."""
-    docs, held_out = _texts(spark, root, "documents"), _fold("doc_id", 4) == 2
+    docs, held_out = read_texts(spark, root, "documents"), _fold("doc_id", 4) == 2
     model = quality_model(spark, root)
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
@@ -92,7 +92,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learnt from four fifths of those that name theirs."""
-    docs, held_out = _texts(spark, root, "documents"), _fold("doc_id", 5) == 0
+    docs, held_out = read_texts(spark, root, "documents"), _fold("doc_id", 5) == 0
     model = LanguageModel.learn(docs.where(~held_out))
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.predict(F.col("text")).alias("_p")).select(
         "doc_id", "held_out", F.col("_p.lang").alias("lang_pred"), F.col("_p.score").alias("score"))
@@ -100,7 +100,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to, and how many documents it is linked to."""
-    return similarity.similar_documents(_texts(spark, root, "documents"))
+    return similarity.similar_documents(read_texts(spark, root, "documents"))
 
 
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
