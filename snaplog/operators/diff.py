@@ -25,6 +25,7 @@ from ..functions.address import address_columns
 from ..functions.text import joined, sha1_hex
 from ..schemas import CALL_FIELDS, CHANGE_COLUMNS
 from ..spec import CALL_FEED, FeedSpec
+from .joins import join_null_safe
 from .sequence import link_neighbours, running_count
 
 _LINK_COLUMNS = ["object_key", "snapshot_ts", "next_snapshot_ts"]
@@ -182,12 +183,6 @@ def log_repair(log: DataFrame, complete: DataFrame) -> DataFrame:
     return actions.where(F.col("action") == F.col("_other")).select("action", *log.columns)
 
 
-def repaired_log(log: DataFrame, repair: DataFrame) -> DataFrame:
-    """The change log without the records to remove and with those to insert."""
-    part = lambda action: repair.where(F.col("action") == action).select(*log.columns)
-    return log.subtract(part("remove")).union(part("insert"))
-
-
 def snapshot_replay(diff: DataFrame, dedup: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """The open calls after each snapshot, rebuilt by applying the changes in order.
 
@@ -210,7 +205,7 @@ def snapshot_replay(diff: DataFrame, dedup: DataFrame, manifest: DataFrame, spec
         F.col("next_snapshot_seq").alias("_next"),
     )
     last = manifest.where(F.col("state") == "valid").groupBy("feed").agg(F.max("snapshot_seq").alias("_last"))
-    held = events.where(F.col("change_type") != "delete").join(last, "feed")
+    held = join_null_safe(events.where(F.col("change_type") != "delete"), last, ["feed"])
     held = held.select(
         "feed",
         F.explode(F.sequence(F.col("snapshot_seq"), F.coalesce(F.col("_next") - 1, F.col("_last")))).alias(
@@ -220,7 +215,7 @@ def snapshot_replay(diff: DataFrame, dedup: DataFrame, manifest: DataFrame, spec
         F.struct(*spec.value_fields).alias("cur"),
     )
     snap = dedup.select("feed", "snapshot_seq", *spec.keys, F.struct(*spec.value_fields).alias("prev"))
-    out = held.join(snap, ["feed", "snapshot_seq", *spec.keys], "left")
+    out = join_null_safe(held, snap, ["feed", "snapshot_seq", *spec.keys], "left")
     matches = F.col("prev").isNotNull() & ~_differs("cur", "prev", spec)
     return out.select(
         "feed",
@@ -288,7 +283,7 @@ def snapshot_gaps(manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
         "feed", F.col("following_seq").alias("snapshot_seq"), F.col("snapshot_ts").alias("_b")
     )
     strictly_inside = (F.col("_b") > F.col("prev_snapshot_ts")) & (F.col("_b") < F.col("snapshot_ts"))
-    counted = gaps.join(broken, ["feed", "snapshot_seq"], "left").groupBy(
+    counted = join_null_safe(gaps, broken, ["feed", "snapshot_seq"], "left").groupBy(
         "feed", "snapshot_seq", "prev_snapshot_ts", "snapshot_ts", "_gap"
     ).agg(F.count(F.when(strictly_inside, True)).alias("broken_between"))
     return counted.select(
@@ -318,7 +313,8 @@ def change_counts(manifest: DataFrame, diff: DataFrame, dedup: DataFrame, cache:
         .groupBy("feed", "snapshot_seq")
         .agg(F.count("*").alias("new_addresses"))
     )
-    out = snaps.join(changes, ["feed", "snapshot_seq"], "left").join(uncached, ["feed", "snapshot_seq"], "left")
+    snapshot = ["feed", "snapshot_seq"]
+    out = join_null_safe(join_null_safe(snaps, changes, snapshot, "left"), uncached, snapshot, "left")
     return out.select(
         "feed",
         "snapshot_seq",

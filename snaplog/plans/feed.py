@@ -17,6 +17,7 @@ from ..operators import diff as diff_ops
 from ..schemas import CALL_FIELDS, DIFF_COLUMNS
 from ..session import job_dir, use_utc
 from ..sinks.archive import apply_retention, archive_by_minute, read_archive, write_archive
+from ..sinks.change_log import read_change_log, update_change_log
 from ..sinks.tables import append_new
 from ..sources import snapshots as snap
 from ..sources.snapshots import feed_of, local_label_of
@@ -158,24 +159,16 @@ def change_counts(spark: SparkSession, root: str) -> DataFrame:
     return diff_ops.change_counts(f.manifest, f.diff, f.dedup, read_table(spark, root, "address_cache"))
 
 
-def run_change_log(frames: FeedFrames, changes_path: str, rejects_path: str) -> None:
-    """The feed's main job: diff valid snapshots, append new changes, quarantine rejects.
+def snapshot_change_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The feed's main job: bring the change log in ``folder`` up to date with the archive.
 
-    Appends only changes whose ``(feed, call_id, update_date, change_type)`` is
-    not already in the change table, so rerunning over the same archive adds no
-    rows. Broken documents never take part, so they delete nothing.
+    Run again, it compares only new documents and those that follow them, and sets
+    unreadable documents and unkeyed entries aside.
     """
-    spark = frames.raw.sparkSession
-    changes = diff_ops.change_log(frames.diff, frames.spec)
-    append_new(spark, changes, changes_path, ["feed", "call_id", "update_date", "change_type"])
-    rejects = diff_ops.snapshot_rejects(frames.manifest, frames.entries, frames.spec)
-    append_new(spark, rejects, rejects_path, ["object_key", "snapshot_ts", "pos", "reason"])
-
-
-def snapshot_change_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    use_utc(spark)
     folder = folder or job_dir(spark, "snapshot_change_log")
-    run_change_log(FeedFrames.load(spark, root), f"{folder}/changes", f"{folder}/rejects")
-    return spark.read.parquet(f"{folder}/changes")
+    update_change_log(read_table(spark, root, "feed_snapshots"), folder)
+    return read_change_log(spark, folder).select(*diff_ops.CHANGE_LOG_COLUMNS)
 
 
 def snapshot_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

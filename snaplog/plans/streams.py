@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.diff import CHANGE_LOG_COLUMNS, change_log, log_repair, repaired_log
-from ..schemas import ADDRESS_CACHE_SCHEMA, CHANGE_COLUMNS
+from ..operators.diff import CHANGE_LOG_COLUMNS, log_repair
+from ..schemas import CHANGE_COLUMNS
 from ..session import job_dir, use_utc
+from ..sinks.change_log import read_change_log, update_change_log
 from ..sinks.text import read_pipe_text
 from ..sources.snapshots import SCAN_COLUMNS
 from ..sources.tables import read_table
-from ..streaming import jobs
-from ..streaming.common import read_all, read_latest
-from .feed import FeedFrames
+from ..streaming import address_cache, jobs
+from ..streaming.common import latest_state
 
 
 def stream_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -41,19 +41,19 @@ def stream_change_log(spark: SparkSession, root: str, folder: str | None = None)
 def change_log_repair(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Bring a streamed change log up to date with the documents that it had set aside as late.
 
-    The thinly polled feeds are streamed in the order of arrival, then diffed again with
-    every document in its place. Returns the records to remove and to insert, and writes
-    the repaired log to ``repaired`` in the job's folder.
+    The thinly polled feeds are streamed in the order of arrival. Then late documents take their
+    place in the log: only these and the snapshots after them are compared again. Returns the
+    records that this removed and inserted; run again in the same folder, none.
     """
     use_utc(spark)
     folder = folder or job_dir(spark, "change_log_repair")
     jobs.stream_change_log(spark, root, folder, table="feed_backlog")
-    streamed = spark.read.parquet(f"{folder}/changes").select(*CHANGE_LOG_COLUMNS)
-    complete = change_log(FeedFrames(read_table(spark, root, "feed_backlog")).diff)
-    log_repair(streamed, complete).write.mode("overwrite").parquet(f"{folder}/repair")
-    repair = spark.read.parquet(f"{folder}/repair")
-    repaired_log(streamed, repair).write.mode("overwrite").parquet(f"{folder}/repaired")
-    return repair
+    revision = update_change_log(read_table(spark, root, "feed_backlog"), folder)
+    log = read_change_log(spark, folder)
+    if revision is None:
+        return log_repair(log.select(*CHANGE_LOG_COLUMNS).limit(0), log.select(*CHANGE_LOG_COLUMNS).limit(0))
+    replaced = read_change_log(spark, folder, before=revision)
+    return log_repair(replaced.select(*CHANGE_LOG_COLUMNS), log.where(F.col("revision") == revision).select(*CHANGE_LOG_COLUMNS))
 
 
 def late_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -61,24 +61,22 @@ def late_snapshots(spark: SparkSession, root: str, folder: str | None = None) ->
     use_utc(spark)
     folder = folder or job_dir(spark, "late_snapshots")
     jobs.stream_late_snapshots(spark, root, folder, "feed_backlog")
-    return read_all(spark, f"{folder}/late", jobs.LATE_SCHEMA)
+    return spark.read.schema(jobs.LATE_SCHEMA).parquet(f"{folder}/late")
 
 
 def stream_open_calls_by_division(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     use_utc(spark)
     folder = folder or job_dir(spark, "stream_open_calls_by_division")
     jobs.stream_open_calls_by_division(spark, root, folder)
-    latest = read_latest(spark, f"{folder}/state/counts", jobs.DIVISION_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], jobs.DIVISION_SCHEMA)
+    return latest_state(spark, folder, "state/counts", jobs.DIVISION_SCHEMA)
 
 
 def stream_address_cache(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     use_utc(spark)
     folder = folder or job_dir(spark, "stream_address_cache")
     cache = read_table(spark, root, "address_cache")
-    jobs.stream_address_cache(spark, root, folder, cache, read_table(spark, root, "gazetteer"))
-    latest = read_latest(spark, f"{folder}/cache", ADDRESS_CACHE_SCHEMA)
-    return latest if latest is not None else cache.select("address_id", "addresses", "expires_on")
+    address_cache.stream_address_cache(spark, root, folder, cache, read_table(spark, root, "gazetteer"))
+    return address_cache.read_cache(spark, folder, cache)
 
 
 def stream_change_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -100,6 +98,5 @@ def stream_change_rate_windows(spark: SparkSession, root: str, folder: str | Non
     use_utc(spark)
     folder = folder or job_dir(spark, "stream_change_rate_windows")
     jobs.stream_change_rate_windows(spark, root, folder)
-    latest = read_latest(spark, f"{folder}/counts", jobs.RATE_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], jobs.RATE_SCHEMA)
+    return latest_state(spark, folder, "counts", jobs.RATE_SCHEMA)
 

@@ -27,6 +27,8 @@ ARCHIVE_SCHEMA = T.StructType(
     ]
 )
 
+# Fetch times are kept to the microsecond.
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 ARCHIVE_COLUMNS = ["feed", "object_key", "minute_utc", "local_label", "archive_day", "fetched_at", "payload"]
 
 
@@ -56,11 +58,11 @@ def archive_by_minute(fetches: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFra
 
 def write_archive(archive: DataFrame, path: str, mode: str = "append") -> None:
     """Write archive rows as JSON lines partitioned by ``archive_day``."""
-    archive.select(*ARCHIVE_COLUMNS).hint("rebalance", "archive_day").write.mode(mode).partitionBy("archive_day").json(path)
+    archive.select(*ARCHIVE_COLUMNS).hint("rebalance", "archive_day").write.mode(mode).options(**TIMES).partitionBy("archive_day").json(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).json(path).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).options(**TIMES).json(path).select(*ARCHIVE_COLUMNS)
 
 
 def retention_window(ts_col: str, as_of: str, days: int):

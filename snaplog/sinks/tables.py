@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,7 +21,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
     Rerunning with the same input appends nothing. The anti-join reads only the
     key columns of the existing table; a null in the key equals a null.
     """
-    if _exists(spark, path):
+    if exists(spark, path):
         existing = spark.read.parquet(path).select(*[F.col(k).alias(f"_old_{k}") for k in key])
         same = reduce(Column.__and__, [rows[k].eqNullSafe(existing[f"_old_{k}"]) for k in key])
         rows = rows.join(existing, same, "left_anti")

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_null_safe
 from ..operators.sequence import link_neighbours, running_count
 from ..schemas import CALL_FIELDS, CALL_SCHEMA, DOCUMENTS_SCHEMA
 
@@ -72,8 +73,25 @@ def parse_documents(feed_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def documents_listed(docs: DataFrame) -> DataFrame:
+    """A light row for each document: its feed, identity, validity and number of calls."""
+    valid = F.col("body").isNotNull()
+    return docs.select(
+        "feed",
+        "object_key",
+        "snapshot_ts",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("broken")).alias("state"),
+        F.when(valid, F.size("body")).alias("n_calls"),
+    ).distinct()
+
+
 def manifest_from_documents(docs: DataFrame) -> DataFrame:
-    """Every document with its validity, size and order, plus links between snapshots.
+    """The manifest of parsed documents (see :func:`ordered_manifest`)."""
+    return ordered_manifest(documents_listed(docs))
+
+
+def ordered_manifest(light: DataFrame) -> DataFrame:
+    """Every listed document with its order, plus links between snapshots.
 
     Valid snapshots of a feed are numbered 1, 2, ... by fetch time (then object
     key). Each valid row also carries the previous valid snapshot
@@ -83,14 +101,6 @@ def manifest_from_documents(docs: DataFrame) -> DataFrame:
     is range-partitioned, so a feed with very many documents is not numbered by
     one task.
     """
-    valid = F.col("body").isNotNull()
-    light = docs.select(
-        "feed",
-        "object_key",
-        "snapshot_ts",
-        F.when(valid, F.lit("valid")).otherwise(F.lit("broken")).alias("state"),
-        F.when(valid, F.size("body")).alias("n_calls"),
-    ).distinct()
     is_valid = F.col("state") == "valid"
     numbered = running_count(light, "feed", ["snapshot_ts", "object_key"], is_valid, "_valid_upto")
     valid_rows = link_neighbours(
@@ -190,9 +200,7 @@ def entries_from_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         "snapshot_seq",
         ["snapshot_ts"],
     ).select("feed", "snapshot_seq", "snapshot_ts", "next_snapshot_ts")
-    joined = rows.withColumn("snapshot_seq", F.col("snapshot_seq").cast("int")).join(
-        linked, ["feed", "snapshot_seq"], "inner"
-    )
+    joined = join_null_safe(rows.withColumn("snapshot_seq", F.col("snapshot_seq").cast("int")), linked, ["feed", "snapshot_seq"])
     return joined.select(
         "feed",
         F.concat_ws("/", F.lit("rows"), F.col("feed"), F.col("snapshot_seq").cast("string")).alias("object_key"),

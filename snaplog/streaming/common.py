@@ -2,17 +2,15 @@
 
 Tables arrive as file streams. Stateful jobs that need a whole snapshot as
 state (a key that vanishes from a snapshot gets no input row, so per-key state
-cannot notice it) use ``foreachBatch``: each batch reads the newest state
-written by an earlier batch, writes its output and its new state under its own
-batch id, and a retried batch overwrites its own folders. Together with the
+cannot notice it) use ``foreachBatch``: each batch reads the state that the
+batch before it left, writes its output and its new state under its own batch
+id, and a retried batch overwrites its own folders. Together with the
 stream checkpoint this gives each output row once across restarts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +19,11 @@ from ..operators.sequence import max_before
 from ..sources.snapshots import feed_of
 
 
+#: States kept of each job: the newest, the one being written, and some for readers that are slow.
+STATES_KEPT = 8
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<table>.parquet`` or files under ``<table>/``)."""
@@ -38,61 +41,51 @@ def run_to_end(query: StreamingQuery) -> None:
         raise err
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows; a retry of the same batch replaces them."""
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a committed folder ``batch_id=<n>`` under ``root``."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def write_state(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write the state that a batch leaves, over that of a batch long done."""
+    df.write.mode("overwrite").parquet(f"{root}/slot={batch_id % STATES_KEPT}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows; a retry of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def read_state(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
+    """The state that a batch has left, None if there was no such batch.
+
+    Batches are numbered without gaps, so nothing needs to be listed or searched.
+    """
+    return spark.read.schema(schema).parquet(f"{root}/slot={batch_id % STATES_KEPT}") if batch_id >= 0 else None
+
 
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last committed batch of a stream, -1 if there is none.
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """The newest state folder with an id below ``before`` (any id when None)."""
-    ids = [i for i in batch_ids(spark, root) if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/batch_id={ids[-1]}")
+    Spark keeps only the newest entries of its commit log, so this takes the same time
+    after years as on the first day.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """Every committed batch folder under ``root``, up to the id ``upto`` if given."""
-    ids = [i for i in batch_ids(spark, root) if upto is None or i <= upto]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/batch_id={i}" for i in ids])
+def latest_state(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """The newest committed state ``name`` of the job in ``folder``; empty if it has never run."""
+    state = read_state(spark, f"{folder}/{name}", schema, last_batch(spark, f"{folder}/checkpoint"))
+    return spark.createDataFrame([], schema) if state is None else state
 
 
-def first_seen(spark: SparkSession, batch: DataFrame, key: list[str], folder: str, batch_id: int) -> DataFrame:
-    """The rows of a batch whose key no earlier batch had, one for each key.
+def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a stream whose key didn't come before, however long ago.
 
-    Keys are kept for good in a table under ``folder``, so neither a row nor a copy
-    can come too late. A retried batch ignores and replaces the keys that it wrote
-    itself. Nulls in a key are equal.
+    Keys stay for good in a state store on disk, split by hash. A batch looks up its
+    own keys there, and doesn't read the others. Nulls in a key are equal.
     """
-    path = f"{folder}/seen"
-    earlier = [i for i in batch_ids(spark, path) if i < batch_id]
-    fresh = batch.dropDuplicates(key)
-    if earlier:
-        seen = spark.read.parquet(*[f"{path}/batch_id={i}" for i in earlier]).select(*[F.col(k).alias(f"_seen_{k}") for k in key])
-        fresh = fresh.join(seen, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in key]), "left_anti")
-    write_batch(fresh.select(*key), path, batch_id)
-    return fresh
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return stream.dropDuplicates(key)
 
 
 FEED_MAX_SCHEMA = T.StructType(

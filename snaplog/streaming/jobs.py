@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.address import address_id
 from ..operators import diff as diff_ops
 from ..operators import messages as msg_ops
+from ..operators.joins import join_null_safe
 from ..schemas import (
-    ADDRESS_CACHE_SCHEMA,
     CALL_FIELDS,
-    CANDIDATES,
     CHANGE_COLUMNS,
     FEED_SNAPSHOTS_SCHEMA,
     OBJECT_NOTICES_SCHEMA,
     STORE_CHANGES_SCHEMA,
 )
+from ..sinks.change_log import changes_of, compared_snapshots
 from ..sinks.text import write_pipe_text
 from ..sources import notifications as notes
 from ..sources import snapshots as snap
@@ -32,13 +31,13 @@ from .common import (
     first_seen,
     in_stored_order,
     newest_by_feed,
-    read_all,
-    read_latest,
+    read_state,
     run_to_end,
     split_late,
     table_stream,
     with_newest_seen,
     write_batch,
+    write_state,
 )
 
 
@@ -66,11 +65,10 @@ def stream_snapshots(spark: SparkSession, source: str, folder: str,
         own = f"{folder}/{name}"
 
         def deliver(batch: DataFrame, batch_id: int, own: str = own) -> None:
-            fresh = first_seen(spark, batch, ["object_key", "fetched_at"], own, batch_id)
-            write_batch(scan_batch(fresh), f"{own}/rows", batch_id)
+            write_batch(scan_batch(batch), f"{own}/rows", batch_id)
 
         q = (
-            table_stream(spark, source, "feed_snapshots", FEED_SNAPSHOTS_SCHEMA)
+            first_seen(table_stream(spark, source, "feed_snapshots", FEED_SNAPSHOTS_SCHEMA), ["object_key", "fetched_at"])
             .writeStream.foreachBatch(deliver)
             .option("checkpointLocation", f"{own}/checkpoint")
             .trigger(availableNow=True)
@@ -92,7 +90,7 @@ STATE_ENTRY_SCHEMA = T.StructType(
     ]
 )
 LAST_SNAPSHOT_SCHEMA = T.StructType(
-    [T.StructField("feed", T.StringType()), T.StructField("snapshot_ts", T.TimestampType())]
+    [T.StructField("feed", T.StringType()), T.StructField("object_key", T.StringType()), T.StructField("snapshot_ts", T.TimestampType())]
 )
 
 
@@ -104,35 +102,45 @@ def _batch_snapshots(on_time: DataFrame):
 
 def change_log_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
                      spec: FeedSpec = CALL_FEED) -> None:
-    """One batch of the streaming diff: late rows aside, diff against the stored snapshot."""
-    prior_entries = read_latest(spark, f"{folder}/state/entries", STATE_ENTRY_SCHEMA, batch_id)
-    prior_last = read_latest(spark, f"{folder}/state/last", LAST_SNAPSHOT_SCHEMA, batch_id)
-    prior_max = read_latest(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id)
+    """One batch of the streaming diff: late rows aside, diff against the stored snapshot.
+
+    Changes are stored as a change log, so that a later update can put late documents in their place.
+    """
+    prior_entries = read_state(spark, f"{folder}/state/entries", STATE_ENTRY_SCHEMA, batch_id - 1)
+    prior_last = read_state(spark, f"{folder}/state/last", LAST_SNAPSHOT_SCHEMA, batch_id - 1)
+    prior_max = read_state(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id - 1)
     on_time, late, maxima = split_late(batch, prior_max)
     write_batch(late, f"{folder}/late", batch_id)
     docs, manifest, entries = _batch_snapshots(on_time)
     valid = manifest.where(F.col("state") == "valid")
     first = valid.where(F.col("snapshot_seq") == 1).select("feed", F.col("snapshot_ts").alias("_first"))
     if prior_entries is not None:
-        carried = prior_entries.join(first, "feed", "left").select(
+        carried = join_null_safe(prior_entries, first, ["feed"], "left").select(
             "feed", "object_key", "snapshot_ts", F.lit(0).alias("snapshot_seq"),
             F.col("_first").alias("next_snapshot_ts"), "pos", *CALL_FIELDS,
         )
         entries = entries.select(*_ENTRY_COLUMNS).unionByName(carried)
-    diff = diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries, spec), spec).where(F.col("snapshot_seq") > 0)
-    write_batch(diff_ops.change_log(diff, spec), f"{folder}/changes", batch_id)
+    diff = diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries, spec), spec)
+    write_batch(changes_of(diff, valid, 0, spec), f"{folder}/changes", batch_id)
+    if prior_last is not None:  # a feed's first snapshot of the batch follows the stored one
+        stored = prior_last.select("feed", F.struct("object_key", "snapshot_ts").alias("_stored"))
+        follows = (F.col("snapshot_seq") == 1) & F.col("_stored").isNotNull()
+        manifest = join_null_safe(manifest, stored, ["feed"], "left").withColumns({
+            "prev_object_key": F.when(follows, F.col("_stored.object_key")).otherwise(F.col("prev_object_key")),
+            "prev_snapshot_ts": F.when(follows, F.col("_stored.snapshot_ts")).otherwise(F.col("prev_snapshot_ts"))})
+    write_batch(compared_snapshots(manifest, 0), f"{folder}/snapshots", batch_id)
     # New state: each feed's last valid snapshot, or the stored one if the batch had none.
     last = valid.groupBy("feed").agg(F.max("snapshot_seq").alias("snapshot_seq"))
-    newest = entries.join(last, ["feed", "snapshot_seq"]).select(*STATE_ENTRY_SCHEMA.fieldNames())
-    newest_last = valid.join(last, ["feed", "snapshot_seq"]).select("feed", "snapshot_ts")
+    newest = join_null_safe(entries, last, ["feed", "snapshot_seq"]).select(*STATE_ENTRY_SCHEMA.fieldNames())
+    newest_last = join_null_safe(valid, last, ["feed", "snapshot_seq"]).select(*LAST_SNAPSHOT_SCHEMA.fieldNames())
     if prior_entries is not None:
-        newest = newest.unionByName(prior_entries.join(last, "feed", "left_anti"))
+        newest = newest.unionByName(join_null_safe(prior_entries, last, ["feed"], "left_anti"))
     if prior_last is not None:
-        newest_last = newest_last.unionByName(prior_last.join(last, "feed", "left_anti"))
-    write_batch(newest.where(F.col("incident_number").isNotNull() & F.col("unit_number").isNotNull()),
+        newest_last = newest_last.unionByName(join_null_safe(prior_last, last, ["feed"], "left_anti"))
+    write_state(newest.where(F.col("incident_number").isNotNull() & F.col("unit_number").isNotNull()),
                 f"{folder}/state/entries", batch_id)
-    write_batch(newest_last, f"{folder}/state/last", batch_id)
-    write_batch(maxima, f"{folder}/state/max", batch_id)
+    write_state(newest_last, f"{folder}/state/last", batch_id)
+    write_state(maxima, f"{folder}/state/max", batch_id)
 
 
 def stream_change_log(spark: SparkSession, source: str, folder: str, spec: FeedSpec = CALL_FEED,
@@ -159,12 +167,12 @@ LATE_SCHEMA = "feed string, object_key string, fetched_at timestamp, newest_seen
 
 
 def late_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
-    prior_max = read_latest(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id)
+    prior_max = read_state(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id - 1)
     rows = in_stored_order(batch).drop("payload")
     late = with_newest_seen(rows, prior_max).where(F.col("fetched_at") <= F.col("newest_seen"))
     behind = F.floor((F.unix_micros("newest_seen") - F.unix_micros("fetched_at")) / 1_000_000).cast("long")
     write_batch(late.select("feed", "object_key", "fetched_at", "newest_seen", behind.alias("behind_seconds")), f"{folder}/late", batch_id)
-    write_batch(newest_by_feed(rows, prior_max), f"{folder}/state/max", batch_id)
+    write_state(newest_by_feed(rows, prior_max), f"{folder}/state/max", batch_id)
 
 
 def stream_late_snapshots(spark: SparkSession, source: str, folder: str, table: str = "feed_snapshots",
@@ -194,20 +202,19 @@ DIVISION_SCHEMA = T.StructType(
 
 def open_calls_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
                      spec: FeedSpec = CALL_FEED) -> None:
-    prior = read_latest(spark, f"{folder}/state/counts", DIVISION_SCHEMA, batch_id)
-    prior_max = read_latest(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id)
+    prior = read_state(spark, f"{folder}/state/counts", DIVISION_SCHEMA, batch_id - 1)
+    prior_max = read_state(spark, f"{folder}/state/max", FEED_MAX_SCHEMA, batch_id - 1)
     on_time, late, maxima = split_late(batch, prior_max)
     write_batch(late, f"{folder}/late", batch_id)
     docs, manifest, entries = _batch_snapshots(on_time)
     valid = manifest.where(F.col("state") == "valid")
     last = valid.groupBy("feed").agg(F.max("snapshot_seq").alias("snapshot_seq"))
-    newest = diff_ops.dedup_entries(entries.join(last.select("feed", "snapshot_seq"), ["feed", "snapshot_seq"]),
-                                    spec)
+    newest = diff_ops.dedup_entries(join_null_safe(entries, last, ["feed", "snapshot_seq"]), spec)
     counts = newest.groupBy("feed", "division").agg(F.count("*").alias("open_calls"))
     if prior is not None:
-        counts = counts.unionByName(prior.join(last.select("feed"), "feed", "left_anti"))
-    write_batch(counts, f"{folder}/state/counts", batch_id)
-    write_batch(maxima, f"{folder}/state/max", batch_id)
+        counts = counts.unionByName(join_null_safe(prior, last, ["feed"], "left_anti"))
+    write_state(counts, f"{folder}/state/counts", batch_id)
+    write_state(maxima, f"{folder}/state/max", batch_id)
 
 
 def stream_open_calls_by_division(spark: SparkSession, source: str, folder: str, spec: FeedSpec = CALL_FEED,
@@ -223,84 +230,6 @@ def stream_open_calls_by_division(spark: SparkSession, source: str, folder: str,
     run_to_end(q)
 
 
-# --- the geocode cache kept current ------------------------------------------------
-
-VISIT_SCHEMA = T.StructType(
-    [T.StructField("address_id", T.StringType()), T.StructField("last_seen", T.LongType())]
-)
-
-
-def candidates_by_address(gazetteer: DataFrame) -> DataFrame:
-    """Each gazetteer address's candidates ordered by rank."""
-    cands = gazetteer.select("address_id", "candidate_rank", "label", "latitude", "longitude").distinct()
-    ranked = F.sort_array(F.collect_list(F.struct("candidate_rank", "label", "latitude", "longitude")))
-    return cands.groupBy("address_id").agg(
-        F.transform(ranked, lambda c: F.struct(c["label"].alias("label"), c["latitude"].alias("latitude"),
-                                               c["longitude"].alias("longitude"))).alias("candidates")
-    )
-
-
-def address_cache_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, initial_cache: DataFrame,
-                        gazetteer: DataFrame, spec: FeedSpec = CALL_FEED) -> None:
-    """Refresh cache entries that have expired by the time their address is seen.
-
-    Sighting times are kept. For every address in the batch all of them are folded in
-    time order from its initial entry: an entry expired at a sighting (``expires_on``
-    not after it) is refetched and lives for the time to live from that sighting. So
-    the cache is the same whatever order the documents arrive in.
-    """
-    start_cache = initial_cache.select("address_id", "addresses", "expires_on")
-    cache = read_latest(spark, f"{folder}/cache", ADDRESS_CACHE_SCHEMA, batch_id)
-    cache = start_cache if cache is None else cache
-    _, _, entries = _batch_snapshots(batch.select("object_key", "fetched_at", "payload"))
-    seen = diff_ops.dedup_entries(entries, spec).select(
-        address_id(F.col("block"), F.col("location"), spec.city, spec.state).alias("address_id"),
-        F.unix_seconds("snapshot_ts").alias("last_seen"),
-    )
-    write_batch(seen.where(F.col("address_id").isNotNull()).distinct(), f"{folder}/state/visits", batch_id)
-    visits = read_all(spark, f"{folder}/state/visits", VISIT_SCHEMA, batch_id)
-    touched = spark.read.schema(VISIT_SCHEMA).parquet(f"{folder}/state/visits/batch_id={batch_id}").select("address_id").distinct()
-    per_addr = visits.join(touched, "address_id", "left_semi").groupBy("address_id").agg(
-        F.sort_array(F.collect_set("last_seen")).alias("_times"))
-    per_addr = per_addr.join(start_cache.select("address_id", "expires_on"), "address_id", "left")
-    ttl = F.lit(spec.ttl_seconds).cast("long")
-    start = F.struct(F.col("expires_on").alias("e"), F.lit(None).cast("long").alias("r"))
-    folded = F.aggregate(
-        "_times",
-        start,
-        lambda acc, s: F.when(acc["e"].isNull() | (acc["e"] <= s), F.struct((s + ttl).alias("e"), s.alias("r")))
-        .otherwise(acc),
-    )
-    refreshed = per_addr.select("address_id", folded["r"].alias("_r"))
-    updates = (
-        refreshed.where(F.col("_r").isNotNull())
-        .join(candidates_by_address(gazetteer), "address_id", "left")
-        .select(
-            "address_id",
-            F.coalesce(F.col("candidates"), F.array().cast(CANDIDATES)).alias("addresses"),
-            (F.col("_r") + ttl).alias("expires_on"),
-        )
-    )
-    untouched = cache.join(touched, "address_id", "left_anti")
-    still_live = start_cache.join(refreshed.where(F.col("_r").isNull()), "address_id", "left_semi")
-    write_batch(untouched.unionByName(updates).unionByName(still_live), f"{folder}/cache", batch_id)
-
-
-def stream_address_cache(spark: SparkSession, source: str, folder: str, initial_cache: DataFrame,
-                         gazetteer: DataFrame, spec: FeedSpec = CALL_FEED,
-                         max_files_per_trigger: int | None = None) -> None:
-    fetches = table_stream(spark, source, "feed_snapshots", FEED_SNAPSHOTS_SCHEMA, max_files_per_trigger)
-    q = (
-        fetches.writeStream.foreachBatch(
-            lambda df, bid: address_cache_batch(spark, df, bid, folder, initial_cache, gazetteer, spec)
-        )
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-
-
 # --- the change stream routed to archives and the outbox ---------------------------
 
 UNMATCHED_SCHEMA = T.StructType([T.StructField("unmatched", T.LongType())])
@@ -335,8 +264,8 @@ def stream_change_export(spark: SparkSession, source: str, folder: str,
     """
     records = table_stream(spark, source, "store_changes", STORE_CHANGES_SCHEMA, max_files_per_trigger)
     q = (
-        records.writeStream.foreachBatch(
-            lambda df, bid: change_export_batch(first_seen(spark, df, ["event_id"], folder, bid), bid, folder))
+        first_seen(records, ["event_id"])
+        .writeStream.foreachBatch(lambda df, bid: change_export_batch(df, bid, folder))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -353,11 +282,10 @@ def stream_notifications(spark: SparkSession, source: str, folder: str,
     notices = table_stream(spark, source, "object_notices", OBJECT_NOTICES_SCHEMA, max_files_per_trigger)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_seen(spark, batch, ["message_id"], folder, batch_id)
-        write_batch(notes.raw_object_filter(notes.unnest_messages(fresh)), f"{folder}/rows", batch_id)
+        write_batch(notes.raw_object_filter(notes.unnest_messages(batch)), f"{folder}/rows", batch_id)
 
     q = (
-        notices.writeStream.foreachBatch(announce)
+        first_seen(notices, ["message_id"]).writeStream.foreachBatch(announce)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -378,13 +306,13 @@ RATE_SCHEMA = T.StructType(
 
 
 def rate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
-    prior = read_latest(spark, f"{folder}/counts", RATE_SCHEMA, batch_id)
+    prior = read_state(spark, f"{folder}/counts", RATE_SCHEMA, batch_id - 1)
     keys = ["window_start", "route", "event_name"]
     updated = batch.select(F.col("window.start").alias("window_start"), "route", "event_name",
                            F.col("count").alias("records"))
     if prior is not None:
         updated = prior.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-    write_batch(updated, f"{folder}/counts", batch_id)
+    write_state(updated, f"{folder}/counts", batch_id)
 
 
 def stream_change_rate_windows(spark: SparkSession, source: str, folder: str, delay: str = "30 minutes",

@@ -13,7 +13,8 @@ from statistics import median
 import pytest
 
 from snaplog.functions.clock import epoch_of
-from snaplog.operators.diff import CHANGE_LOG_COLUMNS, log_repair, repaired_log
+from snaplog.operators.diff import CHANGE_LOG_COLUMNS, log_repair
+from snaplog.sinks.change_log import read_change_log
 from snaplog.plans import archive_reports as R
 from snaplog.plans import history as H
 from snaplog.plans import streams as S
@@ -127,11 +128,12 @@ def test_late_snapshots(spark, small_root):
 def test_change_log_repair(spark, small_root, tmp_path):
     folder = str(tmp_path / "repair")
     repair = rows_of(S.change_log_repair(spark, small_root, folder))
-    read = lambda name: spark.read.parquet(f"{folder}/{name}").select(*CHANGE_LOG_COLUMNS)
-    streamed, repaired = set(map(tuple, read("changes").collect())), [tuple(r) for r in read("repaired").collect()]
+    streamed = set(map(tuple, spark.read.parquet(f"{folder}/changes").where("revision = 0").select(*CHANGE_LOG_COLUMNS).collect()))
+    repaired = [tuple(r) for r in read_change_log(spark, folder).select(*CHANGE_LOG_COLUMNS).collect()]
     removed, inserted = ({r[1:] for r in repair if r[0] == action} for action in ("remove", "insert"))
     assert removed and inserted and removed <= streamed and not inserted & streamed
     assert len(repaired) == len(set(repaired)) and set(repaired) == streamed - removed | inserted
+    assert S.change_log_repair(spark, small_root, folder).isEmpty()
 
     # The same archive without a late document needs no repair.
     ordered = str(tmp_path / "ordered")
@@ -148,7 +150,6 @@ def test_log_repair(spark):
     old, new = rows((1, "a"), (2, None), (3, "c"), (3, "c")), rows((2, None), (3, "d"), (1, "a"), (4, None))
     repair = log_repair(old, new)
     assert rows_of(repair) == sorted([("remove", 3, "c"), ("insert", 3, "d"), ("insert", 4, None)], key=repr)
-    assert rows_of(repaired_log(old, repair)) == rows_of(new)
     assert log_repair(new, new).isEmpty()
 
 

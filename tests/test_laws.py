@@ -27,10 +27,10 @@ def test_replay_rebuilds_every_snapshot(spark, medium_root):
 
 def test_change_log_rerun_adds_nothing(spark, medium_root):
     folder = job_dir(spark, "rerun")
-    P.run_change_log(FeedFrames.load(spark, medium_root), f"{folder}/changes", f"{folder}/rejects")
-    first = spark.read.parquet(f"{folder}/changes").count()
-    P.run_change_log(FeedFrames.load(spark, medium_root), f"{folder}/changes", f"{folder}/rejects")
-    assert spark.read.parquet(f"{folder}/changes").count() == first
+    first = P.snapshot_change_log(spark, medium_root, folder).count()
+    stored = spark.read.parquet(f"{folder}/changes").count()
+    assert P.snapshot_change_log(spark, medium_root, folder).count() == first == stored
+    assert spark.read.parquet(f"{folder}/changes").count() == stored
     assert spark.read.parquet(f"{folder}/rejects").count() > 0
 
 

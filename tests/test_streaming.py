@@ -13,7 +13,7 @@ from snaplog.plans import feed as P
 from snaplog.plans import messages as M
 from snaplog.plans.feed import FeedFrames
 from snaplog.streaming import jobs
-from snaplog.streaming.common import read_latest
+from snaplog.streaming.common import latest_state
 
 from .compare import assert_same
 
@@ -118,7 +118,7 @@ def test_stream_open_calls_by_division(spark, medium_root, tmp_path):
     release(n)
     folder = str(tmp_path / "job")
     jobs.stream_open_calls_by_division(spark, source, folder, max_files_per_trigger=1)
-    got = read_latest(spark, f"{folder}/state/counts", jobs.DIVISION_SCHEMA)
+    got = latest_state(spark, folder, "state/counts", jobs.DIVISION_SCHEMA)
     frames = FeedFrames.load(spark, medium_root)
     last = frames.manifest.where("state = 'valid'").groupBy("feed").agg(F.max("snapshot_seq").alias("snapshot_seq"))
     want = frames.dedup.join(last, ["feed", "snapshot_seq"]).groupBy("feed", "division").count()
@@ -127,15 +127,15 @@ def test_stream_open_calls_by_division(spark, medium_root, tmp_path):
 
 def test_stream_address_cache_split_equals_one_batch(spark, medium_root, tmp_path):
     from snaplog.plans import streams as ST
-    from snaplog.schemas import ADDRESS_CACHE_SCHEMA
+    from snaplog.streaming.address_cache import read_cache, stream_address_cache
 
     source, release, n = staged(medium_root, "feed_snapshots", tmp_path, 4)
     folder = str(tmp_path / "job")
     cache = spark.read.parquet(f"{medium_root}/address_cache.parquet")
     gazetteer = spark.read.parquet(f"{medium_root}/gazetteer.parquet")
     release(2)
-    jobs.stream_address_cache(spark, source, folder, cache, gazetteer, max_files_per_trigger=1)
+    stream_address_cache(spark, source, folder, cache, gazetteer, max_files_per_trigger=1)
     release(n)
-    jobs.stream_address_cache(spark, source, folder, cache, gazetteer, max_files_per_trigger=1)
-    got = read_latest(spark, f"{folder}/cache", ADDRESS_CACHE_SCHEMA)
+    stream_address_cache(spark, source, folder, cache, gazetteer, max_files_per_trigger=1)
+    got = read_cache(spark, folder, cache)
     assert_same(got, [tuple(r) for r in ST.stream_address_cache(spark, medium_root).collect()])
