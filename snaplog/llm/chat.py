@@ -27,8 +27,10 @@ FOLLOWS = {"": ("system", "user"), "system": ("user",), "user": ("assistant",),
 MERGE, INSERT, NAME, RELABEL = 1, 2, 1, 3
 #: Turns in one stretch of a conversation; a stretch is repaired by one task.
 STRETCH = 1024
-#: Characters by which texts are ordered in long conversations.
+#: Characters by which turns with the same number and role are ordered, before a hash of the text.
 START = 32
+#: Conversations up to this number are sent to every task.
+BROADCAST_CONVERSATIONS = 500_000
 
 
 def _step(state: str, role: str) -> tuple[float, str]:
@@ -134,23 +136,24 @@ def format_chats(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
     Returns ``conv_id, stretch, n_turns, n_changes, chat``, a row for each conversation;
     one of more than ``stretch`` turns has a row for every so many, numbered from 0, and
     its chat is theirs in order, repaired as a whole. In ``chat`` each turn is a line
-    with its role, as ``<|user|>``, and its text. Turns go by number, then role and text,
-    in long conversations by the start of the text; those without a number come last.
+    with its role, as ``<|user|>``, and its text. Turns go by number, then role and the start
+    of the text; those without a number come last.
     Null texts are empty, unknown and null roles are given the role that fits best, rows
     without ``conv_id`` form a conversation, and repeated rows count once. Other columns
     are ignored.
     """
     rows = turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     shared_dir(turns.sparkSession)
-    # At most one in ``stretch`` rows, so light enough for every task.
     long = rows.groupBy("conv_id").count().where(F.col("count") > stretch).select(F.col("conv_id").alias("_long")).checkpoint()
+    n_long = long.count()
+    long = F.broadcast(long) if n_long <= BROADCAST_CONVERSATIONS else long
     is_long = F.col("conv_id").eqNullSafe(F.col("_long"))
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
-    fitted = rows.join(F.broadcast(long), is_long, "left_anti").groupBy("conv_id").agg(F.sort_array(F.collect_set(turn)).alias("turns")).select(
+    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", F.substring("text", 1, START).alias("start"), F.xxhash64("text").alias("hash"), "text")
+    fitted = rows.join(long, is_long, "left_anti").groupBy("conv_id").agg(F.sort_array(F.collect_set(turn)).alias("turns")).select(
         "conv_id", F.lit(0).cast("long").alias("stretch"), F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
         F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
-    if not long.isEmpty():
-        fitted = fitted.unionByName(_stretches(rows.join(F.broadcast(long), is_long, "left_semi"), stretch))
+    if n_long:
+        fitted = fitted.unionByName(_stretches(rows.join(long, is_long, "left_semi"), stretch))
     repaired = fitted.select("conv_id", "stretch", "turns", _repaired("turns.role", "start", "end").alias("roles"))
 
     def rendered(turn: Column, i: Column) -> Column:

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .text import shingles
+from .bloom import maybe_among
+from .text import SHORT_TERM, shingles
 
 #: Candidate lists up to this many texts are sent to every task; longer ones are joined by a shuffle.
 BROADCAST_TEXTS = 500_000
+#: Items of fewer terms are too common to tell anything.
+LEAST_TERMS = 3
 
 
 def sketches(items: DataFrame, sketch: int) -> DataFrame:
@@ -35,9 +38,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
     """Pairs ``doc_id, item_id, n_shared, containment`` of a document and a test item in it.
 
     ``containment`` is the share of the item's distinct shingles that the document
-    has, ``threshold`` at least; case and punctuation don't count. Texts, null ones
-    among them, and items of fewer terms than a shingle are in no pair. Repeated rows
-    of either side give repeated pairs, and null ids are kept. Other columns are ignored.
+    has, ``threshold`` at least; case and punctuation don't count. An item shorter than a
+    shingle is one shingle of its own length. In scripts that don't part words each
+    character is a term. Texts and items of fewer than three terms, null ones among them,
+    are in no pair. Repeated rows of either side give repeated pairs, and null ids are
+    kept. Other columns are ignored.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("doc"))
     found = leaking_texts(docs, items, threshold, shingle, sketch, text)
@@ -48,19 +53,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
 def leaking_texts(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle: int = 5, sketch: int = 8, text: str = "text") -> DataFrame:
     """Pairs ``doc, item, n_shared, containment`` of different texts, each named by its ``xxhash64``."""
     shared_dir(docs.sparkSession)
-    tests = items.select(F.xxhash64(F.col(text)).alias("item"), shingles(F.col(text), shingle).alias("shingles")).where(
-        F.size("shingles") > 0).dropDuplicates(["item"]).checkpoint()
+    sized = [(size, shingles(F.col(text), size, SHORT_TERM)) for size in range(shingle, min(shingle, LEAST_TERMS) - 1, -1)]
+    own = F.coalesce(*[F.when(F.size(runs) > 0, F.struct(F.lit(size).alias("size"), runs.alias("shingles"))) for size, runs in sized])
+    tests = items.select(F.xxhash64(F.col(text)).alias("item"), own.alias("own")).where("own is not null").select(
+        "item", "own.*").dropDuplicates(["item"]).checkpoint()
     least = sketches(tests, sketch).checkpoint()
-    cut = least.agg(F.max("cut")).first()[0]
-    if cut is None:
+    cut, n_least = least.agg(F.max("cut"), F.count("*")).first()
+    if not n_least:
         return docs.select(F.lit(0).cast("long").alias("doc"), F.lit(0).cast("long").alias("item"), F.lit(0).alias("n_shared"), F.lit(0.0).alias("containment")).limit(0)
-    hashed = docs.select(F.xxhash64(F.col(text)).alias("doc"), F.explode(F.filter(shingles(F.col(text), shingle), lambda h: h <= cut)).alias("hash"))
-    candidates = hashed.join(least, "hash").groupBy("doc", "item", "needed").agg(F.count_distinct("hash").alias("n")).where(
+    sizes = sorted(r[0] for r in tests.select("size").distinct().collect())
+    whole_text = F.flatten(F.array(*[shingles(F.col(text), size, SHORT_TERM) for size in sizes]))
+    hashed = docs.select(F.xxhash64(F.col(text)).alias("doc"), F.explode(F.filter(whole_text, lambda h: h <= cut)).alias("hash"))
+    # Either way, only shingles of some sketch leave the task that reads them.
+    hashed = hashed.join(F.broadcast(least), "hash") if n_least <= BROADCAST_TEXTS else maybe_among(hashed, least, "hash", n_least).join(least, "hash")
+    candidates = hashed.groupBy("doc", "item", "needed").agg(F.count_distinct("hash").alias("n")).where(
         F.col("n") >= F.col("needed")).select("doc", "item").checkpoint()
     texts = candidates.select("doc").distinct()
     texts = F.broadcast(texts) if candidates.count() <= BROADCAST_TEXTS else texts
     whole = docs.select(F.xxhash64(F.col(text)).alias("doc"), F.col(text).alias("text")).join(texts, "doc", "left_semi")
-    whole = whole.select("doc", shingles(F.col("text"), shingle).alias("has")).distinct()
+    whole = whole.select("doc", F.flatten(F.array(*[shingles(F.col("text"), size, SHORT_TERM) for size in sizes])).alias("has")).dropDuplicates(["doc"])
     return (
         whole.join(candidates, "doc").join(tests, "item")
         .withColumn("n_shared", F.size(F.array_intersect("shingles", "has")))

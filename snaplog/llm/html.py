@@ -3,14 +3,16 @@
 The first pass decides blocks that speak for themselves: those in a menu, footer or
 the like and those made of links are boilerplate, long ones with the function words
 of running prose are text. Short and odd blocks then follow their nearest decided
-neighbour. A name like "sidebar" is a hint only, since wrappers of the whole page
+neighbour. Pages in languages without a list of function words are judged by length
+and links alone. A name like "sidebar" is a hint only, since wrappers of the whole page
 have such names too: it doesn't count for elements that hold the main text.
 """
 
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,6 +35,31 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose content is no markup.
+RAW = frozenset("script style textarea title iframe xmp noembed noframes".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
+#: Elements that end an open paragraph.
+END_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr main menu nav ol p pre section summary table ul".split())
+#: Open elements that the start of one ends, unless a container was opened since.
+IMPLIED_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+}
+CELLS = ("table", "td", "th", "caption", "object")
+
+#: Each place of a page begins one of these, and none is read twice, however broken the page is.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>=]++|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>?"""
+    r"""|<[!?/][^>]*>?"""
+    r"""|(?P<text>[^<]+|<)""", re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+#: Characters of scripts that don't part words; two count as a word.
+UNPARTED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 
 
 class Rules(NamedTuple):
@@ -44,6 +71,7 @@ class Rules(NamedTuple):
 class Block(NamedTuple):
     text: str
     linked: int
+    paragraph: bool
     section: int
     kind: str
     part: int
@@ -57,34 +85,82 @@ class Part(NamedTuple):
     hinted: bool
 
 
-class Blocks(HTMLParser):
-    """Splits a page into blocks of text, each with the section and the part it stands in."""
+class Open(NamedTuple):
+    """An element that hasn't ended yet."""
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+    tag: str
+    section: int
+    kind: str
+    part: int
+
+
+class Page:
+    """Splits a page into blocks of text, each with the section and the part it stands in, in linear time."""
+
+    def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.parts = [Part(0, "", False)]
-        self._open: list[tuple[str, int, str, int]] = [("", 0, "page", 0)]  # element, section, kind, part
-        self._sections, self._text, self._linked, self._links = 0, [], 0, 0
+        self._open = [Open("", 0, "page", 0)]
+        self._places: dict[str, list[int]] = defaultdict(lambda: [0])  # of the open elements, by tag
+        self._sections, self._text, self._linked = 0, [], 0
+        self._link = 0  # how many elements were open where the present link began; 0 outside of links
+        at = 0
+        while at < len(html):
+            token = MARKUP.match(html, at)
+            at = token.end()
+            if token["text"]:
+                self._add(unescape(token["text"]))
+            elif token["tag"]:
+                tag = token["tag"].lower()
+                if token["end"]:
+                    self._end(tag)
+                else:
+                    self._start(tag, token["attrs"])
+                    if tag in RAW:
+                        end = re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE).search(html, at)
+                        at = end.start() if end else len(html)
+        self._end_block()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append(Block(text, self._linked, *self._open[-1][1:]))
+            self.blocks.append(Block(text, self._linked, self._open[-1].tag == "p", *self._open[-1][1:]))
         self._text, self._linked = [], 0
 
-    def handle_starttag(self, tag, attrs):
+    def _add(self, text: str) -> None:
+        if self._open[-1].kind != "hidden":
+            self._text.append(text)
+            if self._link:
+                self._linked += len(text.strip())
+
+    def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
+        """End the innermost open ``tag`` and what it holds, if it was opened since all of ``within``."""
+        place = self._places[tag][-1]
+        if place > max((self._places[t][-1] for t in within), default=0):
+            for element in self._open[place:]:
+                self._places[element.tag].pop()
+            del self._open[place:]
+            if self._link > place:
+                self._link = 0
+
+    def _start(self, tag: str, attrs: str) -> None:
         if tag == "a":
-            self._links += 1
+            self._link = len(self._open)
         if tag == "br":
-            self._text.append(" ")
+            self._add(" ")
         if tag in INLINE:
             return
         self._end_block()
+        if tag not in IN_HEAD:
+            self._close("head")
+        if tag in END_PARAGRAPH:
+            self._close("p", CELLS)
+        ended, within = IMPLIED_ENDS.get(tag, ((), ()))
+        for other in ended:
+            self._close(other, within)
         if tag in VOID:
             return
-        _, _, kind, part = self._open[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        _, section, kind, part = self._open[-1]
         if tag in HIDDEN:
             own = "hidden"
         elif kind in ("hidden", "around"):
@@ -93,46 +169,47 @@ class Blocks(HTMLParser):
             own = "around"
         else:
             own = "article" if tag in ARTICLE else kind
-        hinted = own in ("page", "article") and (tag == "form" or tag not in ("html", "body") and bool(AROUND_NAME.search(names)))
+        hinted = own in ("page", "article") and (tag == "form" or tag not in ("html", "body") and self._named_around(attrs))
         if own != kind or tag in ARTICLE or hinted:
             if hinted or own == "article" and tag in ARTICLE:
                 self.parts.append(Part(part, tag, hinted))
                 part = len(self.parts) - 1
             self._sections += 1
-            self._open.append((tag, self._sections, own, part))
-        elif any(tag == t for t, *_ in self._open):
-            self._open.append((tag, *self._open[-1][1:]))  # so that its end tag doesn't close the outer one
+            section = self._sections
+        self._places[tag].append(len(self._open))
+        self._open.append(Open(tag, section, own, part))
+
+    def _named_around(self, attrs: str) -> bool:
+        values = [unescape(a or b or c) for name, a, b, c in ATTRIBUTE.findall(attrs) if name.lower() in ("class", "id", "role")]
+        return bool(AROUND_NAME.search(" ".join(values)))
 
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         if tag == "a":
-            self._links = max(0, self._links - 1)
-        if tag in INLINE:
-            return
-        self._end_block()
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                self._links = 0
-                break
-
-    def handle_data(self, data):
-        if self._open[-1][2] != "hidden":
-            self._text.append(data)
-            if self._links:
-                self._linked += len(data.strip())
-
-    def close(self):
-        super().close()
-        self._end_block()
+            self._link = 0
+        if tag not in INLINE:
+            self._end_block()
+            self._close(tag)
 
 
-def decide(block: Block, rules: Rules, stop_words: frozenset[str]) -> bool | None:
-    """First pass: True for text, False for boilerplate, None if the block alone doesn't tell."""
-    if block.kind == "around" or block.linked > rules.link_density * len(block.text):
+def count_words(text: str) -> int:
+    return len(text.split()) + len(UNPARTED.findall(text)) // 2
+
+
+def decide(block: Block, rules: Rules, stop_words: frozenset[str] | None) -> bool | None:
+    """First pass: True for text, False for boilerplate, None if the block alone doesn't tell.
+
+    Without ``stop_words``, any long block is text.
+    """
+    if block.kind == "around":
         return False
+    if block.linked > rules.link_density * len(block.text):
+        return None if block.kind == "article" and block.paragraph else False
+    if count_words(block.text) < rules.long_words:
+        return None
     words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in stop_words for w in words)
-    return True if len(words) >= rules.long_words and stops >= rules.stop_density * len(words) else None
+    if stop_words is None or sum(w.strip(".,;:!?\"'()") in stop_words for w in words) >= rules.stop_density * len(words):
+        return True
+    return None
 
 
 def main_parts(parts: list[Part], blocks: list[Block], first: list[bool | None]) -> list[bool]:
@@ -146,7 +223,7 @@ def main_parts(parts: list[Part], blocks: list[Block], first: list[bool | None])
     texts, prose = [0] * len(parts), [0] * len(parts)
     for block, keep in zip(blocks, first, strict=True):
         if keep is not False:
-            n = len(block.text.split())
+            n = count_words(block.text)
             texts[block.part] += n
             prose[block.part] += n * bool(keep)
     own = prose if any(prose) else texts  # pages of short blocks only
@@ -225,12 +302,13 @@ def extract(html: str | None, rules: Rules = Rules(), stop_words: frozenset[str]
     """The main text of one page, a line a block; empty if it has none."""
     if not html:
         return ""
-    page = Blocks()
-    page.feed(html)
-    page.close()
-    first = [decide(b, rules, stop_words) for b in page.blocks]
-    main = main_parts(page.parts, page.blocks, first)
-    first = [keep if main[b.part] else False for b, keep in zip(page.blocks, first, strict=True)]
+    page = Page(html)
+    for known in (stop_words, None):
+        first = [decide(b, rules, known) for b in page.blocks]
+        main = main_parts(page.parts, page.blocks, first)
+        first = [keep if main[b.part] else False for b, keep in zip(page.blocks, first, strict=True)]
+        if True in first:
+            break
     return "\n".join(b.text for b, keep in zip(page.blocks, inherit(page.blocks, first), strict=True) if keep)
 
 

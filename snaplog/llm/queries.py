@@ -51,7 +51,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts over each document and the verdict of the quality rules."""
-    return rules.apply_rules(read_table(spark, root, "documents")).select(
+    return rules.apply_rules(read_table(spark, root, "documents"), lang="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from .text import let, words
 
-#: Frequent function words of the supported languages, English, French, German and Spanish.
+#: Languages whose function words are listed.
+LISTED_LANGUAGES = ("en", "fr", "de", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was were with "
     "au aux avec ce dans de des du elle en est et la le les ne par pas pour que qui sur un une "
@@ -78,7 +80,7 @@ def measure(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
 
 
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str = "text", min_words: int = 50,
-                max_repeat_percent: int = 50, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+                max_repeat_percent: int = 50, stop_words: Sequence[str] = STOP_WORDS, lang: str | None = None) -> DataFrame:
     """Measure every document and decide whether it stays.
 
     Returns the columns of ``docs`` that don't clash with the result's own, and
@@ -86,8 +88,11 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str
     ``base_failed`` (fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows),
     ``failed_rules`` (names) and ``kept``. Null and empty texts have no words
-    and fail. Rows are judged one by one: repeated rows get the same verdict.
+    and fail. Rows are judged one by one: repeated rows get the same verdict. With ``lang``,
+    a column of language codes, function words don't matter in languages that have no list.
     """
+    listed = F.lit(True) if lang is None else F.coalesce(F.col(lang).isin(*LISTED_LANGUAGES), F.lit(True))
+
     def verdict(m: Column) -> Column:
         per_word = lambda count: count / F.greatest(m["n_words"], F.lit(1))
         measures = {
@@ -100,7 +105,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str
         def broken(rule: Rule) -> Column:
             value = measures[rule.measure]
             low = F.lit(False) if rule.least is None else value < rule.least
-            return low if rule.most is None else low | (value > rule.most)
+            out = low if rule.most is None else low | (value > rule.most)
+            return out & listed if rule.measure == "stop_word_ratio" else out
 
         failed = F.filter(F.array(*[F.when(broken(r), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
         base = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])

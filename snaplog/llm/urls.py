@@ -6,17 +6,10 @@ be listed to an exact join, which removes false hits. Built-in functions only.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Filters up to this many 64-bit blocks (16 MB of rows) are sent to every task.
-BROADCAST_BLOCKS = 1_000_000
-#: Listed addresses per 64-bit block: about 16 bits each.
-PER_BLOCK = 4
-#: Bits that an address sets within its block.
-BITS = 5
+from .bloom import maybe_among
 
 
 def host_of(url: Column) -> Column:
@@ -30,15 +23,9 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _mask(key: Column) -> Column:
-    """The bits of an address within its block, each from six bits of its hash."""
-    places = [F.shiftright(key, 6 * k + 20).bitwiseAND(63).cast("int") for k in range(BITS)]
-    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
-
-
-def bloom_filter(keys: DataFrame, key: str, blocks: int) -> DataFrame:
-    """One row ``block, bits`` for each block of the filter that has a key."""
-    return keys.groupBy(F.pmod(F.col(key), F.lit(blocks)).alias("block")).agg(F.bit_or(_mask(F.col(key))).alias("bits"))
+def _labels(host: str) -> Column:
+    """How many parts a host has between its dots."""
+    return F.length(host) - F.length(F.replace(F.col(host), F.lit("."), F.lit(""))) + 1
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
@@ -54,26 +41,20 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", default: s
     own = ("host", "path", "rule", "verdict")
     parsed = pages.select(*[c for c in pages.columns if c not in own], host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     entries = listed.select("host", "path", "verdict").dropna().withColumn("key", F.xxhash64("host", "path"))
-    # The distinct lengths of listed paths: as many as the longest path has characters, at most.
-    n, lengths = entries.agg(F.count("*"), F.collect_set(F.length("path"))).first()
+    # An address is tried with as many labels of its host and characters of its path as some entry has.
+    n, labels, lengths = entries.agg(F.count("*"), F.collect_set(_labels("host")), F.collect_set(F.length("path"))).first()
     if not n:
         return parsed.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    blocks = -(-n // PER_BLOCK)
-    bloom = bloom_filter(entries, "key", blocks)
-    if blocks <= BROADCAST_BLOCKS:
-        bloom = F.broadcast(bloom)
-
-    labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    above = F.transform(
+        F.filter(F.array(*[F.lit(k) for k in sorted(labels)]), lambda k: k <= _labels("host")), lambda k: F.call_function("substring_index", F.col("host"), F.lit("."), -k))
     starts = F.transform(
         F.filter(F.array(*[F.lit(x) for x in sorted(lengths)]), lambda x: x <= F.length("path")), lambda x: F.substring(F.col("path"), F.lit(1), x))
     tried = (
         parsed.select("host", "path", F.explode(above).alias("listed_host"), starts.alias("starts"))
         .select("host", "path", "listed_host", F.explode("starts").alias("listed_path"))
         .withColumn("key", F.xxhash64("listed_host", "listed_path"))
-        .withColumn("block", F.pmod("key", F.lit(blocks)))
     )
-    possible = tried.join(bloom, "block").where(F.col("bits").bitwiseAND(_mask(F.col("key"))) == _mask(F.col("key")))
+    possible = maybe_among(tried, entries, "key", n)
     exact = entries.select(F.col("host").alias("listed_host"), F.col("path").alias("listed_path"), "verdict")
     found = possible.join(exact, ["listed_host", "listed_path"]).groupBy("host", "path").agg(F.max(F.struct(
         F.length(F.concat("listed_host", "listed_path")).alias("length"),

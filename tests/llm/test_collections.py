@@ -92,6 +92,31 @@ def test_leaks(spark):
     assert contamination.without_leaks(docs, items.limit(0)).count() == len(texts)
 
 
+def test_short_and_unspaced_items(spark, monkeypatch):
+    """Items shorter than a shingle, and one without spaces, by either join."""
+    tests = ["Quite short, really", "no more", "北京是中国的首都", "a b c d"]
+    items = spark.createDataFrame(list(enumerate(tests)), "item_id long, text string")
+    docs = _docs(spark, ["It was quite SHORT really.", "quite really short no more", "我们知道北京是中国的首都，对吗", "x a b c d e f", "a b c e d"])
+    for limit in (contamination.BROADCAST_TEXTS, 0):
+        monkeypatch.setattr(contamination, "BROADCAST_TEXTS", limit)
+        found = contamination.find_leaks(docs, items).collect()
+        assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(0, 0, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
+def test_leaks_near_the_threshold_by_brute_force(spark):
+    """Documents that have a growing part of an item: all of 0.8 or more are found, and none below."""
+    rng = random.Random(12)
+    items, docs = [_prose(rng, 60) for _ in range(12)], []
+    for item in items:
+        words = item.split()
+        docs += [_prose(rng, 30) + " " + " ".join(words[:n]) + " " + _prose(rng, 30) for n in range(40, 61)]
+    runs = lambda text: {tuple(t) for w in [re.findall(r"\w+", text.lower())] for t in zip(*[w[k:] for k in range(5)], strict=False)}
+    own = [runs(i) for i in items]
+    expected = {(d, i) for d, text in enumerate(docs) for has in [runs(text)] for i, r in enumerate(own) if len(r & has) >= 0.8 * len(r)}
+    found = contamination.find_leaks(_docs(spark, docs), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 100
+
+
 def test_highest_quotients(spark):
     rng = random.Random(4)
     for seats in (0, 1, 7, 100, 1000):
@@ -148,6 +173,12 @@ def test_urls(spark):
     assert {r.verdict for r in urls.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_a_very_long_host(spark):
+    pages = spark.createDataFrame([(0, "http://" + "a." * 500_000 + "net/x"), (1, "http://" + "a" * 1_000_000 + "/x")], "page_id int, url string")
+    rules = spark.createDataFrame([("net", "/", "block"), ("b.c.net", "/", "allow")], "host string, path string, verdict string")
+    assert {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).select("page_id", "verdict").collect()} == {0: "block", 1: "allow"}
+
+
 def _cost(roles):
     """The cheapest repair by trying every role for every turn."""
     best = float("inf")
@@ -198,6 +229,14 @@ def test_stretches_are_bounded_without_usable_turn_numbers(spark):
     assert set(got) == {None, 1, 2}
 
 
+def test_tied_turns_keep_their_order_in_long_conversations(spark):
+    """A made-up conversation whose turns share one number and a long beginning, just below and above the limit."""
+    rows = [(1, 0, "user", "same words at the start of every single turn " + str(i)) for i in range(9)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    chats = ["".join(r.chat for r in chat.format_chats(turns, stretch=n).orderBy("stretch").collect()) for n in (9, 8)]
+    assert chats[0] == chats[1]
+
+
 def test_the_pipeline_drops_what_is_predicted_as_bad(spark, monkeypatch):
     class Fixed:
         def score(self, text):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -55,6 +56,12 @@ def test_prose_passes_the_rules(spark):
     assert rules.apply_rules(docs, max_repeat_percent=100).where("kept").select("doc_id").collect()[0][0] == 1
 
 
+def test_function_words_matter_in_listed_languages_only(spark):
+    text = " ".join(f"gatto{i} cane{i * 7} finestra{i * 3}" for i in range(40))
+    docs = spark.createDataFrame([("en", text), ("it", text), (None, text)], "lang string, text string")
+    assert {r.lang: r.failed_rules for r in rules.apply_rules(docs, lang="lang").collect()} == {"en": ["stop_words"], "it": [], None: ["stop_words"]}
+
+
 def test_token_counts_are_the_library_s(spark):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
@@ -103,6 +110,31 @@ def test_comments_are_no_article():
     assert extract(f'<div class="ad">{text}</div><article><p>Short news.</p></article>') == extract("<article><p>Short news.</p></article>")
 
 
+ENGLISH = "The cat sat on the mat and looked at the dog in the garden of the house."
+ITALIAN = "Il gatto siede sul tappeto e guarda il cane che dorme vicino alla finestra della cucina mentre fuori piove."
+CHINESE = "北京今天天气晴朗，市民纷纷走出家门，到公园里散步、锻炼身体，享受难得的好天气。"
+
+
+@pytest.mark.parametrize("text", [ITALIAN, CHINESE])
+def test_languages_without_function_words_keep_their_text(text):
+    assert extract(f"<nav><a href=/>Home</a></nav><div><a href=/>Home</a></div><div>{text}</div><div>{text}</div>") == f"{text}\n{text}"
+
+
+def test_links_in_an_article_and_implied_ends():
+    link = "<p><a href=x>The report of the committee</a> is out."
+    assert extract(f"<article><p>{ENGLISH}{link}<p>{ENGLISH}</article>").split("\n")[1] == "The report of the committee is out."
+    assert extract(f"<p class=ad>Buy shoes now<p>{ENGLISH}<p>{ENGLISH}") == f"{ENGLISH}\n{ENGLISH}"
+    assert extract(f"<html><head><title>T<title></title><body><ul><li class=ad>Buy<li>{ENGLISH}</ul>") == ENGLISH
+    assert extract(f"<table><tr><td class=ad>Buy<table><tr><td>now</table><td>{ENGLISH}</table>") == ENGLISH
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!--", '<a x="', "<li><div>", "</p ", "<", "<script>", "<a = ", "&"])
+def test_broken_pages_take_linear_time(broken):
+    start = time.process_time()
+    extract(f"<p>{ENGLISH}</p>" + broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 10
+
+
 def test_short_blocks_follow_their_neighbours():
     long = "<p>It was the best of days in the town and all of the people were out on the streets.</p>"
     links = "<p><a href=/>one link</a> <a href=/>two links</a></p>"
@@ -121,9 +153,9 @@ def test_languages(spark):
     rows += [(500, None, "en"), (501, "x", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = LanguageModel.learn(docs)
-    held = _sentences(english, 3, 30) + _sentences(german, 4, 30) + [None, "", "12 %"]
+    held = _sentences(english, 3, 30) + _sentences(german, 4, 30) + [None, "", "12 %", "½ ② 10²"]
     got = spark.createDataFrame(list(enumerate(held)), "i int, text string").select("i", model.predict(F.col("text")).alias("p")).orderBy("i").collect()
-    assert [r.p.lang for r in got] == ["en"] * 30 + ["de"] * 30 + ["und"] * 3
+    assert [r.p.lang for r in got] == ["en"] * 30 + ["de"] * 30 + ["und"] * 4
     assert all(0 <= r.p.score <= 1 for r in got)
     assert LanguageModel.learn(docs.limit(0)).contents == {}
 
