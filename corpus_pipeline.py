@@ -23,7 +23,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def within_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that satisfy the quality rules."""
-    return rules.apply_rules(docs.withColumn("_row", F.struct(*docs.columns))).where("kept").select("_row.*")
+    return rules.apply_rules(docs.withColumn("_row", F.struct(*docs.columns)), lang="lang").where("kept").select("_row.*")
 
 
 def different(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
