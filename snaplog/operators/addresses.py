@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.address import address_columns, geocode_query
+from ..functions.text import strip_blanks
 from ..schemas import ADDRESS_COLUMNS, CANDIDATES
 from ..spec import CALL_FEED, FeedSpec
 
@@ -161,3 +162,23 @@ def upsert_by_key(table: DataFrame, writes: DataFrame, key: str, flag: str, labe
     )
     kept = table.join(writes.select(key), key, "left_anti").select(*cols, F.lit(labels[2]).cast(kind).alias(flag))
     return kept.unionByName(written)
+
+
+def address_aliases(addresses: DataFrame, cache: DataFrame) -> DataFrame:
+    """Addresses that name one place differently, each with a geocode that any of them has.
+
+    ``addresses`` are normalised. Two of them are one place if they have the same block and
+    the same streets in any order, however they are spaced. An address without an own,
+    non-empty list of candidates borrows the one of its place that expires last.
+    """
+    tidy = lambda text: F.regexp_replace(strip_blanks(text), r"(?U)\s+", " ")
+    streets = F.array_sort(F.array_distinct(F.array_remove(F.transform(F.split("location", ",", -1), tidy), "")))
+    placed = addresses.select("address_id", tidy(F.col("block")).alias("_block"), streets.alias("_streets")).where(F.size("_streets") > 0).distinct()
+    own = cache.where(F.size("addresses") > 0).groupBy("address_id").agg(F.max_by(F.struct("addresses", "expires_on"), "expires_on").alias("_own"))
+    known = placed.join(own, "address_id", "left")
+    lender = F.when(F.col("_own").isNotNull(), F.struct((-F.col("_own.expires_on")).alias("e"), "address_id"))
+    places = known.groupBy("_block", "_streets").agg(
+        F.min("address_id").alias("place_id"), F.count("*").alias("_ids"), F.min_by("_own", lender).alias("_lent")).where("_ids > 1")
+    return known.join(places, ["_block", "_streets"]).select(
+        "address_id", "place_id", F.coalesce("_own.addresses", "_lent.addresses", F.array().cast(CANDIDATES)).alias("addresses"),
+        (F.col("_own").isNull() & F.col("_lent").isNotNull()).alias("borrowed"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import DOWNLOAD_FORMAT, local_wall_clock
-from ..operators import staging, timelines
+from ..operators import incidents, staging, timelines
 from ..schemas import LATEST_COLUMNS, LATEST_SCHEMA, STAGE_COLUMNS
 from ..session import job_dir, use_utc
 from ..sources.tables import read_table
@@ -53,3 +53,13 @@ def latest_from_snapshots(spark: SparkSession, root: str, folder: str | None = N
         *keys, *[F.col("_r")[c].alias(c) for c in others]).withColumn("partition_key", F.to_date("download_datetime"))
     newest.hint("rebalance", "partition_key").write.mode("overwrite").partitionBy("partition_key").parquet(f"{folder}/latest")
     return spark.read.schema(f"feed STRING, {LATEST_SCHEMA.toDDL()}").parquet(f"{folder}/latest").select("feed", *LATEST_COLUMNS)
+
+
+def incident_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The analysts' table: one row per incident, from its report through the first arrival to its close."""
+    return incidents.incident_facts(whole_archive(spark, root).dedup, read_table(spark, root, "gazetteer"))
+
+
+def feed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that each feed's entries carry, to notice when a publisher adds, renames or drops one."""
+    return incidents.feed_fields(whole_archive(spark, root).docs)

@@ -7,12 +7,16 @@ another value to report at a different time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.address import address_columns
 from ..functions.clock import epoch_of
+from ..operators import addresses as addr_ops
 from ..operators import history as ops
 from ..session import job_dir, use_utc
 from ..sources import text_tables
 from ..sources.tables import read_table
+from ..spec import CALL_FEED
 
 # Instant at which the live views and expiry reports are evaluated (UTC).
 REPORT_AS_OF = "2024-11-04 12:00:00"
@@ -71,6 +75,13 @@ def current_calls_enriched(spark: SparkSession, root: str, as_of: str = REPORT_A
     return ops.current_calls_enriched(_changes(spark, root), cache, epoch_of(as_of))
 
 
+def address_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Places known under several address ids, each id with a geocode that any of them has."""
+    changes = read_table(spark, root, "change_history").where("location is not null").select("block", "location").distinct()
+    normal = address_columns(F.col("block"), F.col("location"), CALL_FEED.city, CALL_FEED.state)
+    return addr_ops.address_aliases(changes.select(*[normal[c].alias(c) for c in ("address_id", "block", "location")]), read_table(spark, root, "address_cache"))
+
+
 def geocode_coverage(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return ops.geocode_coverage(_changes(spark, root), read_table(spark, root, "address_cache"), epoch_of(as_of))
 

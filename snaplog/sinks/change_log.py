@@ -26,6 +26,8 @@ SNAPSHOT_COLUMNS = ["feed", *DOCUMENT, "state", "n_calls", *COMPARED, "revision"
 SNAPSHOT_SCHEMA = ("feed string, object_key string, snapshot_ts timestamp, state string, n_calls int, "
                    "compared_key string, compared_ts timestamp, revision int")
 
+CHANGES_SCHEMA = ", ".join(f"`{c}` {'bigint' if c == 'expires_on' else 'string'}" for c in diff_ops.CHANGE_LOG_COLUMNS) + ", object_key string, snapshot_ts timestamp, revision int"
+
 
 def compared_snapshots(manifest: DataFrame, revision: int) -> DataFrame:
     """Manifest rows as rows of ``snapshots``, each compared with its predecessor."""
@@ -55,7 +57,9 @@ def read_change_log(spark: SparkSession, folder: str, before: int | None = None)
 
     With ``before``, only what revision ``before`` replaced: the earlier changes of its snapshots.
     """
-    changes, newest = spark.read.parquet(f"{folder}/changes"), known_snapshots(spark, folder).where("state = 'valid'")
+    stored = exists(spark, f"{folder}/changes")
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{folder}/changes") if stored else spark.createDataFrame([], CHANGES_SCHEMA)
+    newest = known_snapshots(spark, folder).where("state = 'valid'")
     if before is not None:
         newest = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{folder}/snapshots").where(F.col("revision") < before)
         again = known_snapshots(spark, folder).where(F.col("revision") == before)

@@ -9,15 +9,23 @@ import re
 import shutil
 from collections import defaultdict
 from statistics import median
+from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaplog.functions.clock import epoch_of
+from snaplog.operators.addresses import address_aliases
 from snaplog.operators.diff import CHANGE_LOG_COLUMNS, log_repair
-from snaplog.sinks.change_log import read_change_log
+from snaplog.operators.incidents import local_instant
 from snaplog.plans import archive_reports as R
 from snaplog.plans import history as H
 from snaplog.plans import streams as S
+from snaplog.plans.feed import FeedFrames
+from snaplog.plans.live import live_calls_refresh
+from snaplog.plans.messages import notification_ingest
+from snaplog.schemas import ADDRESS_CACHE_SCHEMA
+from snaplog.sinks.change_log import read_change_log
 
 from .compare import duck
 
@@ -170,3 +178,87 @@ def test_geocode_coverage(spark, medium_root):
                 calls[call] = calls.get(call, False) or address in cached
     want = sorted(((*k, len(v), sum(v.values()), round(sum(v.values()) / len(v), 5)) for k, v in groups.items()), key=repr)
     assert want and rows_of(H.geocode_coverage(spark, medium_root)) == want
+
+
+CHICAGO = ZoneInfo("America/Chicago")
+
+
+def reported(call, listed):
+    try:
+        wall = dt.datetime.strptime(f"{call['date'][:10]} {call['time']}", "%Y-%m-%d %H:%M:%S")
+    except (TypeError, ValueError, KeyError):
+        return None
+    instants = {int(wall.replace(tzinfo=CHICAGO, fold=f).timestamp()) for f in (0, 1)}
+    instants = {t for t in instants if dt.datetime.fromtimestamp(t, CHICAGO).replace(tzinfo=None) == wall}
+    return max((t for t in instants if t * 1_000_000 <= listed), default=min(instants, default=None))
+
+
+def test_incident_facts(spark, small_root, feeds):
+    want = {}
+    for feed, snapshots in feeds.items():
+        for n, (at, calls) in enumerate(snapshots):
+            for (incident, unit), call in sorted(calls.items(), key=lambda c: c[0][1].encode()):
+                fact = want.setdefault((feed, incident), [call.get("division"), reported(call, at), at, None, None, set()])
+                fact[5].add(unit)
+                if fact[3] is None and (call.get("status") or "").lower() in ("at scene", "report writing"):
+                    fact[3] = at
+                fact[4] = snapshots[n + 1][0] if n + 1 < len(snapshots) else None
+    micros = lambda c: F.unix_micros(c)
+    got = R.incident_facts(spark, small_root).select(
+        "feed", "incident_number", "division", F.unix_seconds("reported_at"), micros("first_listed"), micros("arrived_at"), micros("closed_at"), "units")
+    assert want and rows_of(got) == sorted(((*k, *v[:5], len(v[5])) for k, v in want.items()), key=repr)
+    assert R.incident_facts(spark, small_root).where("latitude is not null").count() > 0
+
+
+def test_repeated_and_skipped_hours(spark):
+    cases = [("2024-11-03 01:30:00", "2024-11-03 12:00:00", "2024-11-03 07:30:00"), ("2024-11-03 01:30:00", "2024-11-03 07:00:00", "2024-11-03 06:30:00"),
+             ("2024-03-10 02:30:00", "2024-11-03 07:00:00", None), ("2024-07-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 05:00:00"), ("x", "2024-01-01 00:00:00", None)]
+    rows = spark.createDataFrame(cases, "wall string, listed string, want string")
+    got = rows.select("want", F.date_format(local_instant(F.col("wall"), F.to_timestamp("listed"), "America/Chicago"), "yyyy-MM-dd HH:mm:ss").alias("got"))
+    assert all(r.want == r.got for r in got.collect())
+
+
+def test_feed_fields(spark, tmp_path):
+    """Made-up documents with renamed, repeated and missing fields."""
+    at = lambda minute: dt.datetime(2024, 5, 1, 12, minute)
+    docs = [("raw/a/1.json", at(0), '{"body": [{"x": "1", "y": null}, {"x": " ", "X": "v", "x": "2"}, "text", {}]}'),
+            ("raw/a/2.json", at(2), '{"body": [{"z": {"k": 1}, "y": "\\u00a0"}]}'), ("raw/a/3.json", at(4), '{"body": []}'), ("raw/a/4.json", at(6), '{"body"'),
+            ("b", at(1), '{"body": [{"x": 3}]}')]
+    schema = "object_key string, fetched_at timestamp, payload string"
+    spark.createDataFrame(docs + docs[:1], schema).write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/feed_backlog.parquet")
+    assert rows_of(R.feed_fields(spark, str(tmp_path))) == sorted([
+        ("a", "x", 2, 2, at(0), at(0), False), ("a", "X", 1, 1, at(0), at(0), False), ("a", "y", 2, 0, at(0), at(2), True),
+        ("a", "z", 1, 1, at(2), at(2), True), (None, "x", 1, 1, at(1), at(1), True)], key=repr)
+
+
+def test_address_aliases(spark):
+    cached = lambda name: [(name, 1.0, 2.0)]
+    addresses = [("1", "", "elm st,oak ave"), ("2", "", "oak  ave,elm st,"), ("3", " ", "elm st,oak ave,elm st"), ("4", "", ","), ("5", "", " ,"), ("6", "7", "elm st"), ("7", "8", "elm st")]
+    cache = [("1", [], 9), ("2", cached("two"), 5), ("3", cached("three"), 5), ("6", cached("six"), 5)]
+    found = address_aliases(spark.createDataFrame(addresses, "address_id string, block string, location string"), spark.createDataFrame(cache, ADDRESS_CACHE_SCHEMA))
+    assert sorted((r.address_id, r.place_id, [a.label for a in r.addresses], r.borrowed) for r in found.collect()) == [
+        ("1", "1", ["two"], True), ("2", "1", ["two"], False), ("3", "1", ["three"], False)]
+
+
+def test_live_calls_refresh(spark, small_root, tmp_path):
+    folder = str(tmp_path / "live")
+    live = live_calls_refresh(spark, small_root, folder)
+    rows = {(r.feed, r.call_id): r for r in live.collect()}
+    announced = {r[0] for r in notification_ingest(spark, small_root).select("object_key").collect()}
+    docs = spark.read.parquet(f"{small_root}/feed_snapshots.parquet").where(F.col("object_key").isin(announced))
+    frames = FeedFrames(docs)
+    last = frames.manifest.where("state = 'valid'").groupBy("feed").agg(F.max("snapshot_seq").alias("snapshot_seq"))
+    listed = frames.dedup.join(last, ["feed", "snapshot_seq"]).select("feed", F.sha1(F.concat_ws("|", "incident_number", "unit_number")))
+    assert {k for k, r in rows.items() if r.is_open} == {tuple(r) for r in listed.collect()}
+    assert any(not r.is_open for r in rows.values()) and all((r.address is None) == (r.address_id is None) for r in rows.values())
+    changes = read_change_log(spark, folder).where("change_type != 'delete'")
+    newest = {(r.feed, r.call_id): r.u for r in changes.groupBy("feed", "call_id").agg(F.max("update_date").alias("u")).collect()}
+    assert {k: r.update_date for k, r in rows.items()}.items() <= newest.items()
+
+    sizes = lambda: [spark.read.parquet(f"{folder}/{name}").count() for name in ("changes", "resolved", "outbox")]
+    before = sizes()
+    assert {(r.feed, r.call_id): r for r in live_calls_refresh(spark, small_root, folder).collect()} == rows
+    assert min(before) > 0 and sizes() == before
+    sent = sum(len(json.loads(r.payload)["data"]) for r in spark.read.parquet(f"{folder}/outbox").collect())
+    assert sent == before[0] + before[1]
