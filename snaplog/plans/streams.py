@@ -16,7 +16,7 @@ from ..sinks.change_log import read_change_log, update_change_log
 from ..sinks.text import read_pipe_text
 from ..sources.snapshots import SCAN_COLUMNS
 from ..sources.tables import read_table
-from ..streaming import address_cache, jobs
+from ..streaming import address_cache, alerts, jobs
 from ..streaming.common import latest_state
 
 
@@ -71,6 +71,14 @@ def stream_open_calls_by_division(spark: SparkSession, root: str, folder: str |
     return latest_state(spark, folder, "state/counts", jobs.DIVISION_SCHEMA)
 
 
+def stream_waiting_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One alert for each incident still without a unit on scene after five minutes."""
+    use_utc(spark)
+    folder = folder or job_dir(spark, "stream_waiting_alerts")
+    alerts.stream_waiting_alerts(spark, root, folder)
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{folder}/alerts")
+
+
 def stream_address_cache(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     use_utc(spark)
     folder = folder or job_dir(spark, "stream_address_cache")
