@@ -16,10 +16,11 @@ from ..operators import addresses as addr_ops
 from ..operators import diff as diff_ops
 from ..schemas import CALL_FIELDS, DIFF_COLUMNS
 from ..session import job_dir, use_utc
-from ..sinks.archive import apply_retention, archive_by_minute, read_archive, write_archive
+from ..sinks.archive import apply_retention, archive_by_minute, write_archive
 from ..sinks.change_log import read_change_log, update_change_log
 from ..sinks.tables import append_new
 from ..sources import snapshots as snap
+from ..sources.catalog import run_database
 from ..sources.snapshots import feed_of, local_label_of
 from ..sources.tables import read_table
 from ..spec import CALL_FEED, FeedSpec
@@ -175,8 +176,9 @@ def snapshot_archive(spark: SparkSession, root: str, out: str | None = None) ->
     """Archive every fetch under its feed and UTC minute, partitioned by UTC day."""
     use_utc(spark)
     out = out or job_dir(spark, "snapshot_archive")
-    write_archive(archive_by_minute(read_table(spark, root, "feed_snapshots")), out)
-    return read_archive(spark, out).select(
+    name = f"{run_database(spark, out)}.archive"
+    write_archive(archive_by_minute(read_table(spark, root, "feed_snapshots")), name, f"{out}/archive")
+    return spark.table(name).select(
         "feed", "minute_utc", "local_label", "archive_day", "fetched_at", "payload"
     )
 
@@ -185,8 +187,8 @@ def snapshot_retention(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF
                        folder: str | None = None) -> DataFrame:
     """Keep the archive's last ``days`` days before ``as_of``; expired days are removed.
 
-    Distinct fetches are archived by fetch day, then the archive is rewritten
-    with only the rows inside the window.
+    Distinct fetches are archived by fetch day, then whole days are dropped and only
+    the days at both ends are written anew.
     """
     use_utc(spark)
     folder = folder or job_dir(spark, "snapshot_retention")
@@ -200,9 +202,10 @@ def snapshot_retention(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF
         "payload",
         F.to_date("fetched_at").alias("archive_day"),
     )
-    write_archive(by_day, f"{folder}/archive")
-    kept = apply_retention(spark, f"{folder}/archive", as_of, days, f"{folder}/staging")
-    return kept.select("object_key", "fetched_at", "payload")
+    name = f"{run_database(spark, folder)}.archive"
+    write_archive(by_day, name, f"{folder}/archive")
+    apply_retention(spark, name, as_of, days)
+    return spark.table(name).select("object_key", "fetched_at", "payload")
 
 
 def change_log_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:

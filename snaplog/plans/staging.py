@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ..schemas import CHANGE_SCHEMA, LATEST_COLUMNS, LATEST_SCHEMA, STAGE_SCHEMA
 from ..session import job_dir, use_utc
 from ..sinks import latest_table as latest
 from ..sources import text_tables
-from ..sources.catalog import register_external
+from ..sources.catalog import register_external, run_database
 from ..sources.tables import read_table, table_path
 
 # Day whose merge window (that day and the one before) the packaged reports use.
@@ -108,19 +107,10 @@ def coalesce_merge(spark: SparkSession, root: str) -> DataFrame:
     return latest.coalesce_merge(old, new)
 
 
-def _run_database(spark: SparkSession, folder: str) -> str:
-    """A database of this run's own, so its table names cannot meet another run's."""
-    name = "snaplog_" + uuid.uuid4().hex[:12]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{folder}/warehouse'")
-    return name
-
-
 def _existing_latest_table(spark: SparkSession, root: str, folder: str) -> str:
     """The latest-version table as earlier runs left it, registered by name."""
-    location = f"{folder}/transformed"
-    latest.write_partitioned(read_table(spark, root, "latest_calls"), location)
-    name = f"{_run_database(spark, folder)}.transformed"
-    latest.register_latest_table(spark, name, location)
+    name = f"{run_database(spark, folder)}.transformed"
+    latest.create_latest_table(spark, name, f"{folder}/transformed", read_table(spark, root, "latest_calls"))
     return name
 
 
@@ -129,8 +119,8 @@ def stage_incremental_merge(spark: SparkSession, root: str, run_date: str = RUN_
     """The latest-version job: merge recent staged versions, or rebuild with ``full_refresh``.
 
     Incremental runs take staged latest versions from the day before
-    ``run_date`` on and rewrite only the partitions they touch; a full refresh
-    overwrites the whole table. Returns the table as it is afterwards.
+    ``run_date`` on and write only the days they touch; a full refresh replaces
+    the whole table. Returns the table as it is afterwards.
     """
     folder = folder or job_dir(spark, "stage_incremental_merge")
     name = _existing_latest_table(spark, root, folder)
@@ -139,7 +129,7 @@ def stage_incremental_merge(spark: SparkSession, root: str, run_date: str = RUN_
         latest.full_refresh(spark, name, versions)
     else:
         recent = ops.recent_updates(versions, run_date)
-        latest.incremental_merge(spark, name, recent, f"{folder}/staging/{uuid.uuid4().hex}")
+        latest.incremental_merge(spark, name, recent)
     return spark.table(name).select(*LATEST_COLUMNS)
 
 
@@ -167,7 +157,7 @@ def stage_scan(spark: SparkSession, root: str) -> DataFrame:
 def external_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Register stage, change_history and transformed by name (if absent) and count through the names."""
     folder = folder or job_dir(spark, "external_tables")
-    db = _run_database(spark, folder)
+    db = run_database(spark, folder)
     location = f"{folder}/transformed"
     latest.write_partitioned(read_table(spark, root, "latest_calls"), location)
     specs = [

@@ -7,6 +7,8 @@ beside the UTC minute as a label but never used as a key.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 from ..functions.clock import local_wall_clock
 from ..sources.snapshots import feed_of
 from ..spec import CALL_FEED, FeedSpec
+from .day_table import change_days, create_day_table, days_of
 
 ARCHIVE_SCHEMA = T.StructType(
     [
@@ -27,10 +30,6 @@ ARCHIVE_SCHEMA = T.StructType(
     ]
 )
 
-# Fetch times are kept to the microsecond.
-TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-ARCHIVE_COLUMNS = ["feed", "object_key", "minute_utc", "local_label", "archive_day", "fetched_at", "payload"]
-
 
 def archive_by_minute(fetches: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """The last fetch per feed and UTC minute, with its local label and UTC day."""
@@ -56,35 +55,24 @@ def archive_by_minute(fetches: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFra
     )
 
 
-def write_archive(archive: DataFrame, path: str, mode: str = "append") -> None:
-    """Write archive rows as JSON lines partitioned by ``archive_day``."""
-    archive.select(*ARCHIVE_COLUMNS).hint("rebalance", "archive_day").write.mode(mode).options(**TIMES).partitionBy("archive_day").json(path)
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).options(**TIMES).json(path).select(*ARCHIVE_COLUMNS)
+def write_archive(archive: DataFrame, name: str, location: str) -> None:
+    """Add rows to the archive table ``name``, which is made with files under ``location`` if absent."""
+    spark = archive.sparkSession
+    if not spark.catalog.tableExists(name):
+        create_day_table(spark, name, ARCHIVE_SCHEMA, "archive_day", location)
+    change_days(spark, name, archive)
 
 
-def retention_window(ts_col: str, as_of: str, days: int):
-    """Rows later than ``as_of`` minus ``days`` and not later than ``as_of`` (UTC)."""
-    end = F.to_timestamp(F.lit(as_of))
-    start = end - F.expr(f"INTERVAL {int(days) * 24} HOURS")
-    return (F.col(ts_col) > start) & (F.col(ts_col) <= end)
+def apply_retention(spark: SparkSession, name: str, as_of: str, days: int) -> None:
+    """Keep what was fetched in the ``days`` days up to ``as_of`` (UTC, ``yyyy-MM-dd HH:mm:ss``).
 
-
-def apply_retention(spark: SparkSession, path: str, as_of: str, days: int, staging: str) -> DataFrame:
-    """Keep the last ``days`` days before ``as_of`` in the archive at ``path``.
-
-    The kept rows are staged, then written back over the archive with a static
-    overwrite, so Spark replaces every day partition and expired ones are gone.
-    Only the kept days' partitions are read (the filter prunes by day).
+    Days outside that time leave the table without being read, and days inside it stay as
+    they are. Only the first and the last day are written anew.
     """
-    end = F.to_timestamp(F.lit(as_of))
-    first_day = F.to_date(end - F.expr(f"INTERVAL {int(days) * 24} HOURS"))
-    kept = read_archive(spark, path).where(F.col("archive_day") >= first_day).where(
-        retention_window("fetched_at", as_of, days)
-    )
-    kept.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    write_archive(staged, path, mode="overwrite")
-    return read_archive(spark, path)
+    end = datetime.fromisoformat(as_of)
+    start = end - timedelta(days=days)
+    edges = [start.date(), end.date()]
+    kept = spark.table(name).where(F.col("archive_day").isin(edges)).where(
+        (F.col("fetched_at") > F.lit(str(start)).cast("timestamp")) & (F.col("fetched_at") <= F.lit(str(end)).cast("timestamp")))
+    inside = lambda day: str(edges[0]) < day < str(edges[1])
+    change_days(spark, name, kept, dropped=[day for day in days_of(spark, name) if not inside(day)])

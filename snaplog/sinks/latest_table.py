@@ -1,54 +1,31 @@
-"""The typed latest-version table, partitioned by ``partition_key`` (download day).
-
-The table is a catalog table over Parquet with ``partition_key`` declared as its
-partition column. Two refresh modes exist:
-
-* **full refresh** overwrites the whole table statically, so days that no
-  longer occur disappear;
-* **incremental merge** merges recent versions column by column into the
-  existing rows and rewrites only the partitions it touches: those of the new
-  rows and those holding older copies of the merged keys. Partitions whose rows
-  all moved elsewhere are overwritten with nothing, which also removes them from
-  the catalog. Merged rows are staged before the overwrite because Spark cannot
-  overwrite a table it is reading in the same job.
-
-A merge is not atomic across partitions: run one writer per table; a rerun
-with the same input converges to the same table.
+"""The typed latest-version table, kept by ``partition_key`` (download day).
+
+Two refresh modes exist:
+
+* **full refresh** puts new rows in place of all days, so days that no longer occur disappear;
+* **incremental merge** merges recent versions column by column into the existing rows and
+  writes only the days it touches: those of the new rows and those holding older copies of
+  the merged keys. Days whose rows all moved elsewhere disappear.
+
+Readers see either refresh whole or not at all (see :mod:`snaplog.sinks.day_table`). A rerun
+with the same input gives the same table.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import LATEST_COLUMNS, LATEST_SCHEMA
+from ..session import shared_dir
 from ..spec import CALL_FEED, FeedSpec
+from .day_table import change_days, create_day_table, days_of
 
 
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _ddl_columns() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LATEST_SCHEMA.fields)
-
-
-def register_latest_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the table over ``location`` if absent, then discover its partitions."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}) USING parquet "
-        f"PARTITIONED BY (partition_key) LOCATION '{location}'"
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+def create_latest_table(spark: SparkSession, name: str, location: str, rows: DataFrame) -> None:
+    """A new table ``name`` with files under ``location`` that holds ``rows``."""
+    create_day_table(spark, name, LATEST_SCHEMA, "partition_key", location)
+    change_days(spark, name, rows)
 
 
 def write_partitioned(rows: DataFrame, location: str) -> None:
@@ -59,10 +36,8 @@ def write_partitioned(rows: DataFrame, location: str) -> None:
 
 
 def full_refresh(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Replace the whole table with ``rows`` (static overwrite of every partition)."""
-    ordered = rows.select(*LATEST_COLUMNS).hint("rebalance", "partition_key")
-    with _overwrite_mode(spark, "static"):
-        ordered.write.mode("overwrite").insertInto(name)
+    """Replace the whole table with ``rows``."""
+    change_days(spark, name, rows, dropped=days_of(spark, name))
 
 
 def one_per_key(rows: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
@@ -90,44 +65,21 @@ def coalesce_merge(old: DataFrame, new: DataFrame, spec: FeedSpec = CALL_FEED) -
     ).select(*LATEST_COLUMNS)
 
 
-def incremental_merge(spark: SparkSession, name: str, recent: DataFrame, staging: str,
-                      spec: FeedSpec = CALL_FEED) -> None:
-    """Merge ``recent`` latest-version rows into table ``name``, touching only needed partitions.
+def incremental_merge(spark: SparkSession, name: str, recent: DataFrame, spec: FeedSpec = CALL_FEED) -> None:
+    """Merge ``recent`` latest-version rows into table ``name``, touching only needed days.
 
-    ``recent`` may hold ties; one row per key is kept. ``staging`` is a fresh
-    folder for the merged partitions.
+    ``recent`` may hold ties; one row per key is kept.
     """
     keys = list(spec.keys)
-    new = one_per_key(recent, spec).cache()
+    shared_dir(spark)
+    new = one_per_key(recent, spec).checkpoint()
     table = spark.table(name)
-    # Partitions holding older copies of the new keys: a scan of the key columns only.
+    # Days holding older copies of the new keys: a scan of the key columns only.
     holding = table.select(*keys, "partition_key").join(new.select(*keys), keys, "left_semi")
-    touched = {r[0] for r in holding.select("partition_key").distinct().collect()}
-    touched |= {r[0] for r in new.select("partition_key").distinct().collect()}
-    touched.discard(None)
-    if not touched:
-        return
-    affected = table.where(F.col("partition_key").isin(sorted(touched)))
+    touched = sorted(r[0] for r in holding.select("partition_key").distinct().collect())
+    affected = table.where(F.col("partition_key").isin(touched)) if touched else table.limit(0)
     old = one_per_key(affected.join(new.select(*keys), keys, "left_semi"), spec)
     stays = affected.join(new.select(*keys), keys, "left_anti")
     # New rows never lack partition_key or download_datetime, so both come from them.
     merged = coalesce_merge(old, new, spec)
-    out = stays.select(*LATEST_COLUMNS).unionByName(merged.select(*LATEST_COLUMNS))
-    out.hint("rebalance", "partition_key").write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(LATEST_SCHEMA).parquet(staging)
-    written = {r[0] for r in staged.select("partition_key").distinct().collect()}
-    with _overwrite_mode(spark, "dynamic"):
-        staged.select(*LATEST_COLUMNS).write.mode("overwrite").insertInto(name)
-    # Emptied partitions: a static overwrite with no rows removes their files and catalog entries.
-    nothing = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in LATEST_SCHEMA.fields
-        if f.name != "partition_key"
-    )
-    with _overwrite_mode(spark, "static"):
-        for day in sorted(touched - written):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (partition_key = DATE'{day.isoformat()}') "
-                f"SELECT {nothing} WHERE false"
-            )
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (partition_key = DATE'{day.isoformat()}')")
-    new.unpersist()
+    change_days(spark, name, stays.select(*LATEST_COLUMNS).unionByName(merged), dropped=[day.isoformat() for day in touched])

@@ -15,9 +15,10 @@ from snaplog.operators.diff import CHANGE_LOG_COLUMNS
 from snaplog.plans import feed
 from snaplog.plans.feed import FeedFrames
 from snaplog.schemas import ADDRESS_CACHE_SCHEMA
-from snaplog.sinks.archive import archive_by_minute, read_archive, write_archive
+from snaplog.sinks.archive import archive_by_minute, write_archive
 from snaplog.sinks.change_log import documents_to_read, known_snapshots, out_of_date, read_change_log, update_change_log
 from snaplog.sources import snapshots as snap
+from snaplog.sources.catalog import run_database
 from snaplog.streaming import jobs
 from snaplog.streaming.address_cache import read_cache, stream_address_cache
 from snaplog.streaming.common import last_batch, latest_state
@@ -135,5 +136,6 @@ def test_the_cache_is_the_same_in_any_order_of_arrival(spark, tmp_path):
 
 def test_the_archive_keeps_microseconds(spark, tmp_path):
     docs = spark.createDataFrame(archive(random.Random(7), ["raw/north/"], 5), SCHEMA)
-    write_archive(archive_by_minute(docs), str(tmp_path / "archive"))
-    assert_same(read_archive(spark, str(tmp_path / "archive")).select("object_key", "fetched_at", "payload"), tuples(docs))
+    name = f"{run_database(spark, str(tmp_path))}.archive"
+    write_archive(archive_by_minute(docs), name, str(tmp_path / "archive"))
+    assert_same(spark.table(name).select("object_key", "fetched_at", "payload"), tuples(docs))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import uuid
 
 from pyspark.sql import functions as F
 
@@ -15,7 +14,9 @@ from snaplog.plans import staging as S
 from snaplog.schemas import CHANGE_COLUMNS, LATEST_SCHEMA
 from snaplog.session import job_dir
 from snaplog.sinks import latest_table as latest
+from snaplog.sinks.day_table import days_of
 from snaplog.sinks.text import read_pipe_text, write_pipe_text
+from snaplog.sources.catalog import run_database
 
 from .compare import assert_same
 
@@ -97,9 +98,9 @@ def test_incremental_merge_laws(spark, medium_root):
     name = S._existing_latest_table(spark, medium_root, folder)
     versions = S.ops.latest_version(S.ops.stage_clean(S._stage(spark, medium_root)))
     recent = S.ops.recent_updates(versions, S.RUN_DATE)
-    latest.incremental_merge(spark, name, recent, f"{folder}/staging/{uuid.uuid4().hex}")
+    latest.incremental_merge(spark, name, recent)
     once = _table_rows(spark, name)
-    latest.incremental_merge(spark, name, recent, f"{folder}/staging/{uuid.uuid4().hex}")
+    latest.incremental_merge(spark, name, recent)
     assert _table_rows(spark, name) == once
     table = spark.table(name)
     new_keys = latest.one_per_key(recent).select("incident_number", "unit_number")
@@ -113,21 +114,17 @@ def test_emptied_partition_disappears(spark):
     old = spark.createDataFrame(
         [("i1", None, None, 1, "u1", None, "L", None, None, "Old", None, dt.datetime(2024, 11, 1, 10, 0),
           dt.date(2024, 11, 1))], LATEST_SCHEMA)
-    latest.write_partitioned(old, f"{folder}/t")
-    name = f"{S._run_database(spark, folder)}.transformed"
-    latest.register_latest_table(spark, name, f"{folder}/t")
+    name = f"{run_database(spark, folder)}.transformed"
+    latest.create_latest_table(spark, name, f"{folder}/t", old)
     new = spark.createDataFrame(
         [("i1", None, None, None, "u1", None, None, None, None, "New", None, dt.datetime(2024, 11, 4, 9, 0),
           dt.date(2024, 11, 4))], LATEST_SCHEMA)
-    latest.incremental_merge(spark, name, new, f"{folder}/staging")
+    latest.incremental_merge(spark, name, new)
     rows = spark.table(name).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r["status"], r["priority"], r["location"], r["partition_key"]) == ("New", 1, "L", dt.date(2024, 11, 4))
-    parts = [p[0] for p in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    assert parts == ["partition_key=2024-11-04"]
-    gone = f"{folder}/t/partition_key=2024-11-01".removeprefix("file:")
-    assert not os.path.exists(gone) or not any(f.endswith(".parquet") for f in os.listdir(gone))
+    assert days_of(spark, name) == {"2024-11-04"}
 
 
 def test_full_refresh_leaves_no_stale_partition(spark, medium_root):
