@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import DOWNLOAD_FORMAT, local_wall_clock
-from ..operators import incidents, staging, timelines
+from ..operators import incidents, linked, staging, timelines
 from ..schemas import LATEST_COLUMNS, LATEST_SCHEMA, STAGE_COLUMNS
 from ..session import job_dir, use_utc
 from ..sources.tables import read_table
@@ -60,6 +60,11 @@ def incident_facts(spark: SparkSession, root: str) -> DataFrame:
     return incidents.incident_facts(whole_archive(spark, root).dedup, read_table(spark, root, "gazetteer"))
 
 
+def linked_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents that are probably one event, reported several times or to several feeds."""
+    return linked.linked_incidents(incident_facts(spark, root))
+
+
 def feed_fields(spark: SparkSession, root: str) -> DataFrame:
     """The fields that each feed's entries carry, to notice when a publisher adds, renames or drops one."""
     return incidents.feed_fields(whole_archive(spark, root).docs)
