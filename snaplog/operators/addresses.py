@@ -146,24 +146,6 @@ def geocode_with_resolver(requests: DataFrame, resolver: Callable[[str], list[di
     return src.mapInPandas(resolve, GEOCODE_SCHEMA)
 
 
-def upsert_by_key(table: DataFrame, writes: DataFrame, key: str, flag: str, labels: tuple) -> DataFrame:
-    """Replace or add whole rows of ``table`` by ``key``.
-
-    ``flag`` names a column labelling each written row: ``labels[0]`` for a key
-    new to the table, ``labels[1]`` for a replaced one, ``labels[2]`` for rows
-    left untouched.
-    """
-    cols = list(table.columns)
-    kind = "boolean" if isinstance(labels[0], bool) else "string"
-    existing = table.select(key).distinct().withColumn("_existed", F.lit(True))
-    written = writes.select(*cols).join(existing, key, "left").select(
-        *cols,
-        F.when(F.col("_existed"), F.lit(labels[1])).otherwise(F.lit(labels[0])).cast(kind).alias(flag),
-    )
-    kept = table.join(writes.select(key), key, "left_anti").select(*cols, F.lit(labels[2]).cast(kind).alias(flag))
-    return kept.unionByName(written)
-
-
 def address_aliases(addresses: DataFrame, cache: DataFrame) -> DataFrame:
     """Addresses that name one place differently, each with a geocode that any of them has.
 

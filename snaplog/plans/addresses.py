@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import epoch_of
 from ..operators import addresses as ops
 from ..session import job_dir
+from ..sinks.keyed_table import create_keyed_table, read_keyed_table, upsert
 from ..sources.tables import read_table
 from .feed import DISTINCT_ADDRESSES_SQL, FeedFrames
 from .history import REPORT_AS_OF
@@ -47,10 +48,11 @@ def address_cache_refresh(spark: SparkSession, root: str, resolved_at: str = REP
     resolved.write.mode("overwrite").parquet(f"{out}/resolved")
     resolved = spark.read.parquet(f"{out}/resolved")
     good = resolved.where(~F.col("failed")).select("address_id", "addresses", "expires_on")
-    cache = read_table(spark, root, "address_cache").select("address_id", "addresses", "expires_on")
-    result = ops.upsert_by_key(cache, good, "address_id", "inserted", (True, False, False))
-    result.write.mode("overwrite").parquet(f"{out}/cache")
-    return spark.read.parquet(f"{out}/cache")
+    cache = f"{out}/cache"
+    create_keyed_table(read_table(spark, root, "address_cache").select("address_id", "addresses", "expires_on"), cache)
+    written = upsert(good, cache, "address_id")
+    return read_keyed_table(spark, cache, "address_id").join(written, "address_id", "left").select(
+        "address_id", "addresses", "expires_on", F.coalesce(~F.col("replaced"), F.lit(False)).alias("inserted"))
 
 
 # The same results stated in DuckDB SQL over tables registered under their names.

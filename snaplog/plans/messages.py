@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import addresses as addr_ops
 from ..operators import messages as ops
 from ..schemas import CHANGE_COLUMNS
 from ..session import job_dir, use_utc
+from ..sinks.keyed_table import create_keyed_table, read_keyed_table, upsert
 from ..sinks.text import read_json_lines, read_pipe_text, write_json_lines, write_pipe_text
 from ..sources import notifications as notes
 from ..sources.tables import read_table
@@ -77,7 +77,10 @@ def event_outbox(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def keyed_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply cache images (inserts and modifies) to the cache table by address id."""
+    """Apply cache images (inserts and modifies) to the cache table in ``out`` by address id.
+
+    The table starts with the stored cache. Only the changed rows are written.
+    """
     out = out or job_dir(spark, "keyed_upsert")
     records = ops.unique_records(_records(spark, root)).where(F.col("event_name").isin("INSERT", "MODIFY"))
     routed = records.select("event_id", "sequence_number", ops.route_of(F.col("event_source_arn")).alias("route"),
@@ -86,10 +89,11 @@ def keyed_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
     newest = decoded.groupBy("address_id").agg(
         F.max_by(F.struct("addresses", "expires_on"), "sequence_number").alias("_w")
     ).select("address_id", "_w.addresses", "_w.expires_on")
-    cache = read_table(spark, root, "address_cache").select("address_id", "addresses", "expires_on")
-    result = addr_ops.upsert_by_key(cache, newest, "address_id", "op", ("INSERT", "MODIFY", None))
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    create_keyed_table(read_table(spark, root, "address_cache").select("address_id", "addresses", "expires_on"), out)
+    written = upsert(newest, out, "address_id")
+    op = F.when(F.col("replaced"), "MODIFY").when(~F.col("replaced"), "INSERT")
+    return read_keyed_table(spark, out, "address_id").join(written, "address_id", "left").select(
+        "address_id", "addresses", "expires_on", op.alias("op"))
 
 
 def _notices(spark: SparkSession, root: str) -> DataFrame:

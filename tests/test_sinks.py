@@ -139,17 +139,3 @@ def test_change_export_appends(spark, medium_root):
     twice = M.change_export(spark, medium_root, out=path).count()
     once = M.tagged_item_import(spark, medium_root).count()
     assert twice == 2 * once
-
-
-def test_upsert_keeps_every_written_row(spark):
-    from snaplog.operators.addresses import upsert_by_key
-
-    schema = "address_id string, addresses array<struct<label:string,latitude:double,longitude:double>>, expires_on bigint"
-    table = spark.createDataFrame([(f"a{i}", [], 1) for i in range(10)], schema)
-    for n in (25, 50):
-        writes = spark.createDataFrame([(f"a{i}", [], 2) for i in range(n)], schema)
-        out = upsert_by_key(table, writes, "address_id", "op", ("INSERT", "MODIFY", None))
-        ops = {r["address_id"]: (r["op"], r["expires_on"]) for r in out.collect()}
-        assert len(ops) == n
-        assert sum(1 for o, _ in ops.values() if o == "MODIFY") == 10
-        assert all(e == 2 for _, e in ops.values())
