@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.graph import connected_components
 from ..session import shared_dir
-from .components import connected_components
 from .text import shingles
 
 #: Tokens of a sketch.

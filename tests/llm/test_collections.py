@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snaplog.llm import chat, contamination, mixing, similarity, urls
-from snaplog.llm.components import connected_components
+from snaplog.operators.graph import connected_components
 
 SCHEMA = "doc_id long, text string, source string, component long, size string"
 
