@@ -26,11 +26,14 @@ DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePr
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or files under ``<table>/``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of ``table``, as they arrive in ``folder``.
+
+    Files and folders named ``<table>*.parquet`` belong to the table; of a folder, every file in it.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(query: StreamingQuery) -> None:
