@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from snaplog.plans import streams
-from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA
+from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA, STORE_CHANGES_SCHEMA
 
 from .scenario import utc
 
@@ -15,3 +16,11 @@ def test_late_snapshots_of_a_folder(spark, tmp_path):
     spark.createDataFrame(rows, FEED_SNAPSHOTS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed_backlog.parquet")
     got = streams.late_snapshots(spark, str(tmp_path)).select("object_key", "behind_seconds").collect()
     assert [tuple(r) for r in got] == [(rows[2][0], 3600)]
+
+
+def test_change_export_of_a_folder(spark, tmp_path):
+    at = utc(dt.datetime(2024, 9, 1))
+    rows = [(f"e{i}", "INSERT", "table/active_calls", i, at, json.dumps({"call_id": {"S": f"c{i}"}})) for i in range(4)]
+    spark.createDataFrame(rows, STORE_CHANGES_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/store_changes.parquet")
+    got = streams.stream_change_export(spark, str(tmp_path)).select("call_id").collect()
+    assert sorted(r[0] for r in got) == ["c0", "c1", "c2", "c3"]
