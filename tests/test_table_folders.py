@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from snaplog.plans import streams
+from snaplog.plans import feed, streams
 from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA, STORE_CHANGES_SCHEMA
 
-from .scenario import utc
+from .compare import assert_same
+from .scenario import feed_frame, snapshot_rows, utc
 
 
 def test_late_snapshots_of_a_folder(spark, tmp_path):
@@ -24,3 +25,10 @@ def test_change_export_of_a_folder(spark, tmp_path):
     spark.createDataFrame(rows, STORE_CHANGES_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/store_changes.parquet")
     got = streams.stream_change_export(spark, str(tmp_path)).select("call_id").collect()
     assert sorted(r[0] for r in got) == ["c0", "c1", "c2", "c3"]
+
+
+def test_change_log_of_a_folder(spark, tmp_path):
+    feed_frame(spark, snapshot_rows()).coalesce(1).write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    want = feed.snapshot_change_log(spark, str(tmp_path)).collect()
+    assert want
+    assert_same(streams.stream_change_log(spark, str(tmp_path)), [tuple(r) for r in want])
