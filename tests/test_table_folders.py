@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from snaplog.plans import feed, streams
-from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA, STORE_CHANGES_SCHEMA
+from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA, OBJECT_NOTICES_SCHEMA, STORE_CHANGES_SCHEMA
 
 from .compare import assert_same
 from .scenario import feed_frame, snapshot_rows, utc
@@ -32,3 +32,15 @@ def test_change_log_of_a_folder(spark, tmp_path):
     want = feed.snapshot_change_log(spark, str(tmp_path)).collect()
     assert want
     assert_same(streams.stream_change_log(spark, str(tmp_path)), [tuple(r) for r in want])
+
+
+def test_notifications_of_a_folder(spark, tmp_path):
+    def body(key):
+        record = {"eventName": "ObjectCreated:Put", "eventTime": "2024-09-01T10:00:00.000Z",
+                  "s3": {"bucket": {"name": "b"}, "object": {"key": key}}}
+        return json.dumps({"Message": json.dumps({"Records": [record]})})
+
+    rows = [(f"m{i}", utc(dt.datetime(2024, 9, 1)), body(f"raw/f/{i}.json")) for i in range(4)]
+    spark.createDataFrame(rows, OBJECT_NOTICES_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/object_notices.parquet")
+    got = streams.stream_notifications(spark, str(tmp_path)).select("object_key").collect()
+    assert sorted(r[0] for r in got) == [f"raw/f/{i}.json" for i in range(4)]
