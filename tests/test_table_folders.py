@@ -44,3 +44,10 @@ def test_notifications_of_a_folder(spark, tmp_path):
     spark.createDataFrame(rows, OBJECT_NOTICES_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/object_notices.parquet")
     got = streams.stream_notifications(spark, str(tmp_path)).select("object_key").collect()
     assert sorted(r[0] for r in got) == [f"raw/f/{i}.json" for i in range(4)]
+
+
+def test_snapshots_of_a_folder(spark, tmp_path):
+    feed_frame(spark, snapshot_rows()).repartition(2).write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    want = [tuple(r) for r in feed.snapshot_scan(spark, str(tmp_path)).collect()]
+    assert len(want) == 10
+    assert_same(streams.stream_snapshots(spark, str(tmp_path)), [(name, *r) for name in ("changes", "addresses") for r in want])
