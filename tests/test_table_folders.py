@@ -9,7 +9,7 @@ from snaplog.plans import feed, streams
 from snaplog.schemas import FEED_SNAPSHOTS_SCHEMA, OBJECT_NOTICES_SCHEMA, STORE_CHANGES_SCHEMA
 
 from .compare import assert_same
-from .scenario import feed_frame, snapshot_rows, utc
+from .scenario import A, call, feed_frame, snapshot_rows, utc
 
 
 def test_late_snapshots_of_a_folder(spark, tmp_path):
@@ -51,3 +51,11 @@ def test_snapshots_of_a_folder(spark, tmp_path):
     want = [tuple(r) for r in feed.snapshot_scan(spark, str(tmp_path)).collect()]
     assert len(want) == 10
     assert_same(streams.stream_snapshots(spark, str(tmp_path)), [(name, *r) for name in ("changes", "addresses") for r in want])
+
+
+def test_waiting_alerts_of_a_folder(spark, tmp_path):
+    start = dt.datetime(2024, 9, 1, 15)
+    snapshots = [(f"raw/f/active_calls_2024090110{m:02d}.json", start + dt.timedelta(minutes=m), [call(*A)]) for m in (0, 3, 6)]
+    feed_frame(spark, snapshot_rows(snapshots)).coalesce(1).write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    got = streams.stream_waiting_alerts(spark, str(tmp_path)).selectExpr("incident_number", "minute(alerted_at)", "units").collect()
+    assert [tuple(r) for r in got] == [(A[0], 6, 1)]
