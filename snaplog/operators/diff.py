@@ -59,7 +59,11 @@ def _differs(cur: str, prev: str, spec: FeedSpec) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
+#: Entries that one task pairs: twice as many rows, some hundred MB.
+ENTRIES_PER_TASK = 250_000
+
+
+def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED, n_entries: int | None = None) -> DataFrame:
     """Each key's entry in a snapshot beside its entry in the previous valid snapshot.
 
     One pass: every entry is emitted for its own snapshot (as ``cur``) and, when
@@ -67,6 +71,10 @@ def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     ``(feed, snapshot_seq, key)`` then keeps the last entry in array order of
     each role. Columns: feed, snapshot_seq, key, ``cur`` and ``prev`` structs of
     the value fields (null when absent), and ``_ts``, the snapshot's time.
+
+    Aggregates of structs sort their rows, so rows are dealt out by key first and
+    sorted once, not before the shuffle, too. If the number of entries is known,
+    ``n_entries`` keeps the rows of a task few, however many there are in all.
     """
     vals = F.struct(*spec.value_fields)
     # Role 0: the entry in its own snapshot; role 1: the same entry as the previous
@@ -77,11 +85,20 @@ def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
         F.struct("pos", vals.alias("v")).alias("_e"), F.explode(roles).alias("_role"),
     ).where(F.col("_role").isNotNull())
     is_cur = F.col("_role") == 0
+    rows = rows.select(
+        "feed", (F.col("snapshot_seq") + F.col("_role")).alias("snapshot_seq"), *spec.keys, "_e", "_role",
+        F.when(is_cur, F.col("snapshot_ts")).otherwise(F.col("next_snapshot_ts")).alias("_ts"),
+    )
+    group = ["feed", "snapshot_seq", *spec.keys]
+    least = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = -(-(n_entries or 0) // ENTRIES_PER_TASK)
+    # Without the feed: Spark drops a constant one from the groups and would then shuffle again.
+    rows = rows.repartition(tasks, *group[1:]) if tasks > least else rows.repartition(*group[1:])
     # The largest (pos, values) wins: the last entry in array order, ties told apart by values.
-    paired = rows.groupBy("feed", (F.col("snapshot_seq") + F.col("_role")).alias("snapshot_seq"), *spec.keys).agg(
+    paired = rows.groupBy(*group).agg(
         F.max(F.when(is_cur, F.col("_e"))).alias("_cur"),
         F.max(F.when(~is_cur, F.col("_e"))).alias("_prev"),
-        F.max(F.when(is_cur, F.col("snapshot_ts")).otherwise(F.col("next_snapshot_ts"))).alias("_ts"),
+        F.max("_ts").alias("_ts"),
     )
     return paired.select(
         "feed", "snapshot_seq", *spec.keys, F.col("_cur.v").alias("cur"), F.col("_prev.v").alias("prev"), "_ts"

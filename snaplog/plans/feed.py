@@ -211,7 +211,8 @@ def snapshot_retention(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF
 def change_log_from_rows(rows: DataFrame, manifest: DataFrame, spec: FeedSpec = CALL_FEED) -> DataFrame:
     """Stamped changes of a feed given as snapshot rows plus a manifest of snapshots."""
     entries = snap.entries_from_rows(rows, manifest)
-    return diff_ops.change_log(diff_ops.snapshot_diff(diff_ops.pair_snapshots(entries, spec), spec), spec)
+    pairs = diff_ops.pair_snapshots(entries, spec, n_entries=rows.count())
+    return diff_ops.change_log(diff_ops.snapshot_diff(pairs, spec), spec)
 
 
 def active_calls_from_rows(rows: DataFrame, manifest: DataFrame, folder: str,
