@@ -1,11 +1,11 @@
 """Snapshot diffs: adds, updates and deletes between consecutive valid snapshots.
 
-Consecutive snapshots are paired in a single aggregate: each entry is emitted
-for its own snapshot and, shifted by one sequence number, for the next one, and
-the aggregate by ``(feed, snapshot_seq, key)`` keeps the last entry in array
-order of each side. That is one shuffle of the entries (twice their rows) with
-map-side merging, instead of a self-join that would parse and reduce the
-snapshots twice. Keys include the snapshot *and* the call, so neither a
+Consecutive snapshots are paired in a single shuffle of the entries, instead of
+a self-join that would parse and reduce the snapshots twice. The snapshots of a
+feed are cut into short spans. A task gets a call's entries of one span, keeps
+the last in array order for each snapshot, and sets each beside the one before
+it. Only entries at the end of a span are sent twice, as the next span starts
+with a comparison to them. Keys include the span *and* the call, so neither a
 long-lived call nor a huge snapshot concentrates rows in one task. Adds,
 deletes and updates are filters of the same pairs.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.address import address_columns
@@ -59,49 +59,57 @@ def _differs(cur: str, prev: str, spec: FeedSpec) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-#: Entries that one task pairs: twice as many rows, some hundred MB.
+#: Entries that one task pairs: some hundred MB.
 ENTRIES_PER_TASK = 250_000
 
+#: Consecutive snapshots whose comparisons share a task for each call. One entry in so many is
+#: shuffled twice; a call's rows in a task grow with it.
+SNAPSHOTS_PER_SPAN = 16
+
+
+def _span(snapshot_seq: Column) -> Column:
+    """The span that the comparison of a snapshot with the previous one belongs to."""
+    return F.floor(snapshot_seq / SNAPSHOTS_PER_SPAN)
+
 
 def pair_snapshots(entries: DataFrame, spec: FeedSpec = CALL_FEED, n_entries: int | None = None) -> DataFrame:
     """Each key's entry in a snapshot beside its entry in the previous valid snapshot.
 
-    One pass: every entry is emitted for its own snapshot (as ``cur``) and, when
-    a next snapshot exists, for that one (as ``prev``); a single aggregate by
-    ``(feed, snapshot_seq, key)`` then keeps the last entry in array order of
-    each role. Columns: feed, snapshot_seq, key, ``cur`` and ``prev`` structs of
-    the value fields (null when absent), and ``_ts``, the snapshot's time.
+    Columns: feed, snapshot_seq, key, ``cur`` and ``prev`` structs of the value
+    fields (null when absent), and ``_ts``, the snapshot's time. A key that is
+    missing from the next snapshot has a row there without ``cur``.
 
-    Aggregates of structs sort their rows, so rows are dealt out by key first and
-    sorted once, not before the shuffle, too. If the number of entries is known,
-    ``n_entries`` keeps the rows of a task few, however many there are in all.
+    If the number of entries is known, ``n_entries`` keeps the rows of a task few,
+    however many there are in all.
     """
-    vals = F.struct(*spec.value_fields)
-    # Role 0: the entry in its own snapshot; role 1: the same entry as the previous
-    # one of the next snapshot (only when there is a next snapshot).
-    roles = F.array(F.lit(0), F.when(F.col("next_snapshot_ts").isNotNull(), F.lit(1)))
+    seq, has_next = F.col("snapshot_seq"), F.col("next_snapshot_ts").isNotNull()
+    # An entry takes part in its own snapshot's comparison and, when there is a next snapshot, in that one's.
+    spans = F.when(has_next, F.array_distinct(F.array(_span(seq), _span(seq + 1)))).otherwise(F.array(_span(seq)))
     rows = entries.where(_keys_present(spec)).select(
         "feed", *spec.keys, "snapshot_seq", "snapshot_ts", "next_snapshot_ts",
-        F.struct("pos", vals.alias("v")).alias("_e"), F.explode(roles).alias("_role"),
-    ).where(F.col("_role").isNotNull())
-    is_cur = F.col("_role") == 0
-    rows = rows.select(
-        "feed", (F.col("snapshot_seq") + F.col("_role")).alias("snapshot_seq"), *spec.keys, "_e", "_role",
-        F.when(is_cur, F.col("snapshot_ts")).otherwise(F.col("next_snapshot_ts")).alias("_ts"),
+        F.struct("pos", F.struct(*spec.value_fields).alias("v")).alias("_e"), F.explode(spans).alias("_span"),
     )
-    group = ["feed", "snapshot_seq", *spec.keys]
     least = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = -(-(n_entries or 0) // ENTRIES_PER_TASK)
     # Without the feed: Spark drops a constant one from the groups and would then shuffle again.
-    rows = rows.repartition(tasks, *group[1:]) if tasks > least else rows.repartition(*group[1:])
-    # The largest (pos, values) wins: the last entry in array order, ties told apart by values.
-    paired = rows.groupBy(*group).agg(
-        F.max(F.when(is_cur, F.col("_e"))).alias("_cur"),
-        F.max(F.when(~is_cur, F.col("_e"))).alias("_prev"),
-        F.max("_ts").alias("_ts"),
-    )
-    return paired.select(
-        "feed", "snapshot_seq", *spec.keys, F.col("_cur.v").alias("cur"), F.col("_prev.v").alias("prev"), "_ts"
+    dealt = [*spec.keys, "_span"]
+    rows = rows.repartition(tasks, *dealt) if tasks > least else rows.repartition(*dealt)
+
+    calls = Window.partitionBy("feed", *dealt)
+    # The largest (pos, values) of a snapshot wins: the last entry in array order, ties told apart by values.
+    after = F.lead("snapshot_seq").over(calls.orderBy("snapshot_seq", "_e"))
+    listed = rows.withColumn("_after", after).where(~F.col("_after").eqNullSafe(seq))
+    before = F.lag(F.struct("snapshot_seq", "next_snapshot_ts", "_e")).over(calls.orderBy("snapshot_seq"))
+    # An entry stands in its own snapshot (0) and, if its key is missing from the next one, there, too (1).
+    placed = listed.withColumn("_before", before).withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1))))
+    is_cur = F.col("_later") == 0
+    is_gone = has_next & ~F.col("_after").eqNullSafe(seq + 1)
+    follows = (F.col("_before.snapshot_seq") == seq - 1) & F.col("_before.next_snapshot_ts").isNotNull()
+    return placed.where((is_cur | is_gone) & (_span(seq + F.col("_later")) == F.col("_span"))).select(
+        "feed", (seq + F.col("_later")).alias("snapshot_seq"), *spec.keys,
+        F.when(is_cur, F.col("_e.v")).alias("cur"),
+        F.when(~is_cur, F.col("_e.v")).when(follows, F.col("_before._e.v")).alias("prev"),
+        F.when(is_cur, F.col("snapshot_ts")).otherwise(F.col("next_snapshot_ts")).alias("_ts"),
     )
 
 
