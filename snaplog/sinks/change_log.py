snapshot_change_log: keep document payloads out of the shuffle

Symptom: An update of the change log wrote and read 123 MB of shuffle data for 4 MB of documents.
Evidence: About 60 MB were the documents themselves: each of three joins with the list of documents to read shuffled all payloads (21 MB each); the rest were entries.
Fix: Send the list to the scan while it has at most 250,000 documents, the limit that the manifest already has; a longer list is joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 484 s, shuffle 1.37 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 219 -> 144 MB; at 6 GB of input CPU 1565 -> 1551 s, shuffle 8.57 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 151 -> 570 MB; with hot keys, at 1 GB of input CPU 524 -> 469 s, shuffle 1.37 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 219 -> 144 MB.

@@ -82,9 +82,13 @@ def documents_to_read(stale: DataFrame) -> DataFrame:
 
 
 def _fetched(archive: DataFrame, documents: DataFrame) -> DataFrame:
-    """The archive's rows of some documents; the span of their times prunes the scan."""
-    first, last = documents.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+    """The archive's rows of some documents; the span of their times prunes the scan.
+
+    A short list goes to where the archive is read, so that no payload is shuffled.
+    """
+    first, last, n_documents = documents.agg(F.min("snapshot_ts"), F.max("snapshot_ts"), F.count("*")).first()
     wanted = documents.withColumnRenamed("snapshot_ts", "fetched_at")
+    wanted = F.broadcast(wanted) if n_documents <= snap.BROADCAST_SNAPSHOTS else wanted
     return join_null_safe(archive.where(F.col("fetched_at").between(F.lit(first), F.lit(last))), wanted, ["object_key", "fetched_at"], "left_semi")
 
 

@@ -15,6 +15,7 @@ from snaplog.operators.diff import CHANGE_LOG_COLUMNS
 from snaplog.plans import feed
 from snaplog.plans.feed import FeedFrames
 from snaplog.schemas import ADDRESS_CACHE_SCHEMA
+from snaplog.sinks import change_log
 from snaplog.sinks.archive import archive_by_minute, write_archive
 from snaplog.sinks.change_log import documents_to_read, known_snapshots, out_of_date, read_change_log, update_change_log
 from snaplog.sources import snapshots as snap
@@ -139,3 +140,16 @@ def test_the_archive_keeps_microseconds(spark, tmp_path):
     name = f"{run_database(spark, str(tmp_path))}.archive"
     write_archive(archive_by_minute(docs), name, str(tmp_path / "archive"))
     assert_same(spark.table(name).select("object_key", "fetched_at", "payload"), tuples(docs))
+
+
+def test_payloads_of_few_documents_are_not_shuffled(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = [document("raw/f/", 2 * i, {"u": "a"}) for i in range(6)]
+    stored = session.createDataFrame([*docs, docs[2]], SCHEMA)  # one document is there twice
+    wanted = session.createDataFrame([d[:2] for d in docs[1:4]], "object_key string, snapshot_ts timestamp")
+    for limit, shuffled in ((3, False), (2, True)):
+        monkeypatch.setattr(snap, "BROADCAST_SNAPSHOTS", limit)
+        found = change_log._fetched(stored, wanted)
+        assert ("Exchange hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert sorted(r.object_key for r in found.collect()) == sorted(d[0] for d in [*docs[1:4], docs[2]])
